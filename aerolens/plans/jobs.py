@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.config import DEFAULT_CONFIG
-from aerolens.operators import marts
+from aerolens.operators import marts, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.session import use_utc
 from aerolens.sources.tables import read_table
 
 # Reference time of the live-map jobs: the end of the recorded span.
 SPAN_END = "2025-04-28 00:00:00"
+# First hour mark of the live-map replay (one hour after the span starts).
+REPLAY_START = "2025-03-03 01:00:00"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +60,133 @@ def active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     recent = _stage(raw, DEFAULT_CONFIG, prefilter=marts.seen_since(SPAN_END, DEFAULT_CONFIG))
     return marts.active_aircraft(recent, SPAN_END, DEFAULT_CONFIG)
+
+
+def _holds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.holding_events(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.hourly_traffic(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per day: aircraft, observations, countries, holds and busiest hour."""
+    staged = _staged(spark, tables_dir)
+    return reports.daily_traffic_summary(staged, marts.holding_events(staged, DEFAULT_CONFIG),
+                                         DEFAULT_CONFIG)
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical aircraft counts per weekday and hour."""
+    return reports.weekday_hour_profile(_hourly(spark, tables_dir))
+
+
+def hourly_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations and aircraft per hour and altitude band."""
+    return reports.hourly_band_counts(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def traffic_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic by peak period."""
+    return reports.traffic_period_summary(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def holding_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily holds by class."""
+    return reports.holding_daily_summary(_holds(spark, tables_dir))
+
+
+def hourly_holding_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holds started per traffic hour against aircraft present."""
+    staged = _staged(spark, tables_dir)
+    return reports.hourly_holding_pressure(marts.hourly_traffic(staged, DEFAULT_CONFIG),
+                                           marts.holding_events(staged, DEFAULT_CONFIG))
+
+
+def holding_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each country's daily aircraft that held."""
+    staged = _staged(spark, tables_dir)
+    return reports.holding_share_by_country(marts.country_distribution(staged, DEFAULT_CONFIG),
+                                            marts.holding_events(staged, DEFAULT_CONFIG))
+
+
+def aircraft_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aircraft and day activity at any distance."""
+    return reports.aircraft_daily_activity(_staged(spark, tables_dir))
+
+
+def top_aircraft_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most observed aircraft per day near the airport."""
+    return reports.top_aircraft_daily(_staged(spark, tables_dir), 10, DEFAULT_CONFIG)
+
+
+def last_known_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest report of every aircraft ever seen."""
+    return reports.last_known_positions(_staged(spark, tables_dir))
+
+
+def new_aircraft_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft seen for the first time per day."""
+    return reports.new_aircraft_daily(_staged(spark, tables_dir))
+
+
+def rejected_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows rejected by validation per ingest day."""
+    return reports.rejected_rows_report(_raw(spark, tables_dir))
+
+
+def duplicate_poll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered rows and repeated aircraft-poll keys per ingest day."""
+    return reports.duplicate_poll_report(_raw(spark, tables_dir))
+
+
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poll-to-ingest delay per ingest day."""
+    return reports.ingest_lag_report(_raw(spark, tables_dir))
+
+
+def active_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and airborne aircraft at every hour mark of the span."""
+    return reports.active_count_by_hour(_staged(spark, tables_dir), REPLAY_START, SPAN_END,
+                                        DEFAULT_CONFIG)
+
+
+def active_holding_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active aircraft at the end of the span that are holding."""
+    return reports.active_holding_aircraft(active_aircraft(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def staged_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feet, peak-hour flag and three-place distance per staged row."""
+    return reports.staged_units(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def weekly_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of distinct aircraft by origin country."""
+    return reports.weekly_country_share(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def hourly_country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly aircraft and observations per origin country."""
+    return reports.hourly_country_traffic(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def aircraft_holding_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold days, holds and minutes per aircraft over the whole period."""
+    return reports.aircraft_holding_history(_holds(spark, tables_dir))
+
+
+def approx_hourly_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based hourly distinct aircraft."""
+    return reports.approx_hourly_aircraft(_staged(spark, tables_dir), 0.01, DEFAULT_CONFIG)
+
+
+def approx_daily_country_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based daily distinct aircraft per country."""
+    return reports.approx_daily_country_aircraft(_staged(spark, tables_dir), 0.01, DEFAULT_CONFIG)
+
+
+def approx_altitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based hourly altitude median and 90th percentile."""
+    return reports.approx_altitude_quantiles(_staged(spark, tables_dir), 10000, DEFAULT_CONFIG)

@@ -8,12 +8,17 @@ their files in a fresh folder below the session's shared ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolens.config import DEFAULT_CONFIG
-from aerolens.operators import marts, reports
+from aerolens.operators import marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
-from aerolens.session import use_utc
+from aerolens.plans import build, loads
+from aerolens.session import new_run_dir, use_utc
+from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table
 
 # Reference time of the live-map jobs: the end of the recorded span.
@@ -190,3 +195,116 @@ def approx_daily_country_aircraft(spark: SparkSession, tables_dir: str) -> DataF
 def approx_altitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based hourly altitude median and 90th percentile."""
     return reports.approx_altitude_quantiles(_staged(spark, tables_dir), 10000, DEFAULT_CONFIG)
+
+
+# ---------------------------------------------------------------- sources
+
+def decode_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed state row per vector of the stored poll responses."""
+    use_utc(spark)
+    return snapshots.decode_snapshots(read_table(spark, tables_dir, "state_snapshots"))
+
+
+def preview_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server time, vector count and first three aircraft of each stored response."""
+    use_utc(spark)
+    return snapshots.preview_snapshots(read_table(spark, tables_dir, "state_snapshots"), 3)
+
+
+def poll_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the in-box vectors of stored responses as keyed messages, then read them back.
+
+    The messages go to a file sink in the run folder (the Kafka sink takes the
+    same ``key``/``value`` columns); unparseable payloads are quarantined next
+    to it.  The result is the published messages decoded again.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "poll_to_messages")
+    stored = read_table(spark, tables_dir, "state_snapshots")
+    published = publish.publish_snapshots(stored, f"{run}/topic", f"{run}/quarantine",
+                                          DEFAULT_CONFIG)
+    return published
+
+
+def bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the state topic that cannot be decoded, with the reason."""
+    use_utc(spark)
+    return messages.bad_messages(read_table(spark, tables_dir, "state_messages"))
+
+
+def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published more than once."""
+    use_utc(spark)
+    return messages.message_replays(read_table(spark, tables_dir, "state_messages"))
+
+
+def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish hour counters of the state topic."""
+    use_utc(spark)
+    return messages.ingest_metrics(read_table(spark, tables_dir, "state_messages"))
+
+
+def misfiled_lake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake rows stored under another hour than their own ingest hour."""
+    use_utc(spark)
+    return lake.misfiled_lake_rows(read_table(spark, tables_dir, "lake_states"))
+
+
+# Day reloaded by the single-day load and the incremental refreshes.
+RELOAD_DAY = dt.date(2025, 3, 17)
+# Backfill range, inclusive.
+BACKFILL_START = dt.date(2025, 3, 3)
+BACKFILL_END = dt.date(2025, 4, 29)
+
+
+def load_lake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load one day of lake folders into a raw table and return that day's partition."""
+    use_utc(spark)
+    run = new_run_dir(spark, "load_lake_day")
+    raw_path = f"{run}/raw"
+    result = lake.load_day(read_table(spark, tables_dir, "lake_states"), RELOAD_DAY, raw_path,
+                           f"{run}/quarantine")
+    if result.status == "skipped_no_files":
+        return spark.createDataFrame([], lake.RAW_PARTITIONED_SCHEMA)
+    return (lake.read_raw(spark, raw_path).where(F.col("ingested_date") == F.lit(RELOAD_DAY))
+            .select(*lake.RAW_PARTITIONED_SCHEMA.fieldNames()))
+
+
+def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload a range of lake days into a raw table, then run the gated build once."""
+    use_utc(spark)
+    run = new_run_dir(spark, "backfill_days")
+    raw_path = f"{run}/raw"
+    status = loads.backfill_days(read_table(spark, tables_dir, "lake_states"), raw_path,
+                                 BACKFILL_START, BACKFILL_END, f"{run}/quarantine")
+    status = status.checkpoint(eager=True)
+    if status.where(F.col("status") == "loaded").limit(1).count():
+        build.run_build(lake.read_raw(spark, raw_path).select(*lake.RAW_SCHEMA.fieldNames()),
+                        quality.declared_checks(read_table(spark, tables_dir, "declared_checks")),
+                        f"{run}/work", SPAN_END, DEFAULT_CONFIG, gate=True,
+                        publish_dir=f"{run}/marts")
+    return status
+
+
+# ---------------------------------------------------------------- quality
+
+def checked_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality-gated build of staging and the marts; returns the check report.
+
+    Marts that pass are published under the run folder; the report lists
+    skipped checks downstream of a failure.
+    """
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, "checked_build")
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    return build.run_build(raw, checks, f"{run}/work", SPAN_END, DEFAULT_CONFIG, gate=True,
+                           publish_dir=f"{run}/marts").report
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every declared check on every relation, without gating."""
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, "quality_report")
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    return build.run_build(raw, checks, f"{run}/work", SPAN_END, DEFAULT_CONFIG,
+                           gate=False).report

@@ -20,6 +20,7 @@ from aerolens.plans import build, loads
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table
+from aerolens.streaming import drain, live, topic
 
 # Reference time of the live-map jobs: the end of the recorded span.
 SPAN_END = "2025-04-28 00:00:00"
@@ -308,3 +309,34 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
     return build.run_build(raw, checks, f"{run}/work", SPAN_END, DEFAULT_CONFIG,
                            gate=False).report
+
+
+# ---------------------------------------------------------------- streaming
+
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return topic.file_topic_stream(spark, tables_dir, "state_messages.parquet")
+
+
+def drain_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the state topic into hour lake folders and read the lake back."""
+    run = new_run_dir(spark, "drain_to_lake")
+    paths = drain.DrainPaths(f"{run}/lake", f"{run}/quarantine", f"{run}/checkpoints")
+    drain.drain_to_lake(_topic(spark, tables_dir), paths)
+    return lake.read_lake(spark, paths.lake)
+
+
+def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live refresh over the whole topic and return the final raw table."""
+    stream = _topic(spark, tables_dir)
+    run = new_run_dir(spark, "live_refresh")
+    paths = live.LivePaths(f"{run}/lake", f"{run}/raw", f"{run}/marts", f"{run}/quarantine",
+                           f"{run}/work", f"{run}/checkpoint")
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    q = live.start_live_refresh(stream, paths, checks, SPAN_END, DEFAULT_CONFIG,
+                                available_now=True)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return (lake.read_raw(spark, paths.raw)
+            .select(*lake.RAW_PARTITIONED_SCHEMA.fieldNames()))

@@ -50,7 +50,9 @@ def iso_utc(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
 
 
-def _classified(df: DataFrame, value_col: str) -> DataFrame:
+def classify_messages(df: DataFrame, value_col: str) -> DataFrame:
+    """Adds the value as text (``__text``), its all-string parse (``__doc``) and
+    the quarantine reason (``__reason``, NULL for decodable messages)."""
     text = F.col(value_col).cast("string")
     utf8 = F.is_valid_utf8(text)
     parsed = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)
@@ -89,14 +91,14 @@ def _typed_fields(doc: Column, text: Column) -> list[Column]:
 def decode_messages(messages: DataFrame, value_col: str = "msg_value",
                     keep: list[str] | None = None) -> DataFrame:
     """Decodable messages as 19 typed lake fields (plus the ``keep`` columns)."""
-    c = _classified(messages, value_col)
+    c = classify_messages(messages, value_col)
     return (c.where(F.col("__reason").isNull())
             .select(*(keep or []), *_typed_fields(F.col("__doc"), F.col("__text"))))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Quarantine: messages that are not valid UTF-8 or not a complete JSON object."""
-    c = _classified(messages, "msg_value")
+    c = classify_messages(messages, "msg_value")
     return (c.where(F.col("__reason").isNotNull())
             .select("msg_partition", "msg_offset",
                     F.col("msg_key").cast("string").alias("msg_key"),
@@ -115,7 +117,7 @@ def message_replays(messages: DataFrame) -> DataFrame:
 
 def ingest_metrics(messages: DataFrame) -> DataFrame:
     """Per publish hour: messages, undecodable ones, unknown keys and distinct aircraft keys."""
-    c = _classified(messages.select("msg_key", "msg_value", "published_at"), "msg_value")
+    c = classify_messages(messages.select("msg_key", "msg_value", "published_at"), "msg_value")
     key = F.col("msg_key").cast("string")
     return (c.groupBy(F.date_trunc("hour", "published_at").alias("publish_hour"))
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -20,7 +20,7 @@ from aerolens.plans import build, loads
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table
-from aerolens.streaming import drain, live, topic
+from aerolens.streaming import drain, live, state, topic
 
 # Reference time of the live-map jobs: the end of the recorded span.
 SPAN_END = "2025-04-28 00:00:00"
@@ -340,3 +340,53 @@ def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise q.exception()
     return (lake.read_raw(spark, paths.raw)
             .select(*lake.RAW_PARTITIONED_SCHEMA.fieldNames()))
+
+
+def _state_run(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]):
+    stream = _topic(spark, tables_dir)
+    run = new_run_dir(spark, name)
+    paths = state.StatePaths(f"{run}/store", f"{run}/hourly_counts",
+                             f"{run}/country_distribution", f"{run}/holding_events",
+                             f"{run}/positions", f"{run}/metrics", f"{run}/checkpoint")
+    q = state.start_state_stream(stream, paths, outputs, DEFAULT_CONFIG, available_now=True)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return paths
+
+
+def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly aircraft and observation counts kept current from the state topic."""
+    paths = _state_run(spark, tables_dir, "stream_hourly_counts", ("hourly_counts",))
+    return state.read_hourly_counts(spark, paths.hourly_counts)
+
+
+def stream_active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live map at the end of the span, fed by the state topic."""
+    paths = _state_run(spark, tables_dir, "stream_active_aircraft", ("active",))
+    return state.active_from_store(spark, paths.store, SPAN_END, DEFAULT_CONFIG)
+
+
+def stream_holding_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holding events kept current from the state topic."""
+    paths = _state_run(spark, tables_dir, "stream_holding_events", ("holding_events",))
+    return state.read_day_mart(spark, "holding_events", paths.holding_events)
+
+
+def stream_country_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily country distribution kept current from the state topic."""
+    paths = _state_run(spark, tables_dir, "stream_country_distribution",
+                       ("country_distribution",))
+    return state.read_day_mart(spark, "country_distribution", paths.country_distribution)
+
+
+def upsert_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid report per aircraft, merged batch by batch from the state topic."""
+    paths = _state_run(spark, tables_dir, "upsert_latest_positions", ("positions",))
+    return state.read_positions(spark, paths.positions)
+
+
+def stream_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish hour topic counters kept current from the stream."""
+    paths = _state_run(spark, tables_dir, "stream_ingest_metrics", ("metrics",))
+    return state.read_metrics(spark, paths.metrics)

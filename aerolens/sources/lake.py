@@ -72,12 +72,9 @@ def folder_date(lake: DataFrame) -> Column:
                        F.col("day").cast("int"))
 
 
-def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
-    """Lake rows as raw rows: parsed ingest time, '' squawk and sensors to NULL.
-
-    ``ingested_date`` is the folder day.  Rows whose time does not parse get a
-    NULL ``ingested_at`` here; loaders split them off into quarantine.
-    """
+def to_raw_rows(rows: DataFrame, *keep: Column) -> DataFrame:
+    """Decoded lake fields as raw-table columns (plus ``keep``): parsed ingest time,
+    '' squawk and sensors to NULL.  A time that does not parse becomes NULL."""
     cols = []
     for name in RAW_COLUMNS:
         if name == "ingested_at":
@@ -86,7 +83,16 @@ def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
             cols.append(empty_to_null(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
-    return lake_rows.select(*cols, folder_date(lake_rows).alias("ingested_date"))
+    return rows.select(*cols, *keep)
+
+
+def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
+    """Lake rows as raw rows with ``ingested_date`` taken from the folder day.
+
+    Rows whose time does not parse get a NULL ``ingested_at`` here; loaders
+    split them off into quarantine.
+    """
+    return to_raw_rows(lake_rows, folder_date(lake_rows).alias("ingested_date"))
 
 
 def misfiled_lake_rows(lake: DataFrame) -> DataFrame:

@@ -39,13 +39,9 @@ def within_radius(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> Dat
     return staged.where(F.col("distance_km") <= cfg.radius_km)
 
 
-def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per non-empty UTC hour of ingest near the airport.
-
-    Counts, exact rounded averages, band shares, the peak period and a centred
-    five-row mean of aircraft counts among hours of the same weekday (which
-    skips empty hours and reaches into neighbouring weeks).
-    """
+def hourly_aggregates(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The hourly mart without its rolling average: every column that depends
+    only on the rows of its own hour."""
     alt = ExactMean(F.col("baro_altitude"), "avg_baro_altitude_m", 1)
     kn = ExactMean(F.col("velocity_knots"), "avg_velocity_knots", 1, quantum=1)
     dist = ExactMean(F.col("distance_km"), "avg_distance_km", 2, quantum=2)
@@ -64,7 +60,6 @@ def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> Da
               F.count_if(band == "ground").alias("__n_ground")))
     hour = hour_of_day(F.col("traffic_hour"))
     total = F.col("total_observations")
-    weekday = Window.partitionBy("day_of_week").orderBy("traffic_hour").rowsBetween(-2, 2)
     return (g.select(
         "traffic_hour",
         F.to_date("traffic_hour").alias("ingested_date"),
@@ -76,9 +71,29 @@ def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> Da
         rounded_ratio(F.col("__n_ad") * 100, total, 1).alias("pct_approach_departure"),
         rounded_ratio(F.col("__n_cruise") * 100, total, 1).alias("pct_cruise"),
         rounded_ratio(F.col("__n_ground") * 100, total, 1).alias("pct_ground"),
-        traffic_period(hour, cfg).alias("traffic_period"))
-        .withColumn("rolling_5h_avg_aircraft",
-                    F.avg(F.col("unique_aircraft_count").cast("double")).over(weekday)))
+        traffic_period(hour, cfg).alias("traffic_period")))
+
+
+def add_rolling_average(hourly: DataFrame) -> DataFrame:
+    """``rolling_5h_avg_aircraft``: centred five-row mean of aircraft counts among
+    hours of the same weekday ordered by time (empty hours are skipped).
+
+    The window runs over the hourly rows, whose number is bounded by the hours
+    of the span, not by the observations.
+    """
+    weekday = Window.partitionBy("day_of_week").orderBy("traffic_hour").rowsBetween(-2, 2)
+    return hourly.withColumn("rolling_5h_avg_aircraft",
+                             F.avg(F.col("unique_aircraft_count").cast("double")).over(weekday))
+
+
+def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per non-empty UTC hour of ingest near the airport.
+
+    Counts, exact rounded averages, band shares, the peak period and a centred
+    five-row mean of aircraft counts among hours of the same weekday (which
+    skips empty hours and reaches into neighbouring weeks).
+    """
+    return add_rolling_average(hourly_aggregates(staged, cfg))
 
 
 def country_distribution(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerolens.config import DEFAULT_CONFIG
 from aerolens.operators import marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
-from aerolens.plans import build, loads
+from aerolens.plans import build, incremental, loads
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table
@@ -390,3 +390,42 @@ def stream_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish hour topic counters kept current from the stream."""
     paths = _state_run(spark, tables_dir, "stream_ingest_metrics", ("metrics",))
     return state.read_metrics(spark, paths.metrics)
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+def _reload_setup(spark: SparkSession, tables_dir: str, name: str, mart: str):
+    """A raw table from raw_states, its full mart, then one day reloaded from the lake.
+
+    Returns the paths and the keys of the replaced and the reloaded rows.
+    """
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, name)
+    raw_path, mart_path = f"{run}/raw", f"{run}/{mart}"
+    lake.init_raw_table(raw, raw_path)
+    table = lake.read_raw(spark, raw_path)
+    staged = _stage(table.select(*lake.RAW_SCHEMA.fieldNames()), DEFAULT_CONFIG)
+    build.publish_mart(mart, build.build_mart(mart, staged, SPAN_END, DEFAULT_CONFIG), mart_path)
+    old_keys = incremental.keys_of_days(table, [RELOAD_DAY]).checkpoint(eager=True)
+    lake.load_day(read_table(spark, tables_dir, "lake_states"), RELOAD_DAY, raw_path,
+                  f"{run}/quarantine")
+    new_keys = incremental.keys_of_days(lake.read_raw(spark, raw_path), [RELOAD_DAY])
+    return raw_path, mart_path, old_keys.unionByName(new_keys).distinct()
+
+
+def incremental_holding_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holding mart after a one-day reload, refreshed only where it changed."""
+    raw_path, mart_path, keys = _reload_setup(spark, tables_dir, "incremental_holding_refresh",
+                                              "holding_events")
+    incremental.refresh_holding_mart(spark, raw_path, mart_path, keys, [RELOAD_DAY],
+                                     DEFAULT_CONFIG)
+    return build.read_mart(spark, "holding_events", mart_path)
+
+
+def incremental_hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mart after a one-day reload, refreshed only where it changed."""
+    raw_path, mart_path, keys = _reload_setup(spark, tables_dir, "incremental_hourly_refresh",
+                                              "hourly_traffic")
+    incremental.refresh_hourly_mart(spark, raw_path, mart_path, keys, [RELOAD_DAY],
+                                    DEFAULT_CONFIG)
+    return build.read_mart(spark, "hourly_traffic", mart_path)

@@ -36,6 +36,24 @@ def _struct(fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+_SIMPLE_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+                 "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+                 "timestamp": T.TimestampType(), "binary": T.BinaryType()}
+
+
+def columns(spec: str) -> T.StructType:
+    """A flat schema from ``"name type, name type, ..."`` (simple types only).
+
+    Unlike ``StructType.fromDDL`` this needs no running Spark session, so
+    schemas can be module constants.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ], True))
+    return T.StructType(fields)
+
+
 # A landed message batch: the state fields plus the ISO-8601 ingest time.
 MESSAGE_SCHEMA = _struct(STATE_FIELDS + [("ingested_at", T.StringType())])
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
@@ -64,28 +82,28 @@ STAGING_COLUMNS = [
     "velocity_knots", "hour_utc", "day_of_week",
 ]
 
-HOURLY_TRAFFIC_SCHEMA = T.StructType.fromDDL(
+HOURLY_TRAFFIC_SCHEMA = columns(
     "traffic_hour timestamp, ingested_date date, hour_utc bigint, day_of_week bigint, "
     "unique_aircraft_count bigint, total_observations bigint, ground_aircraft_count bigint, "
     "airborne_aircraft_count bigint, avg_baro_altitude_m double, avg_velocity_knots double, "
     "avg_distance_km double, min_distance_km double, unique_countries_count bigint, "
     "pct_approach_departure double, pct_cruise double, pct_ground double, traffic_period string, "
     "rolling_5h_avg_aircraft double")
-COUNTRY_DISTRIBUTION_SCHEMA = T.StructType.fromDDL(
+COUNTRY_DISTRIBUTION_SCHEMA = columns(
     "ingested_date date, origin_country string, unique_aircraft bigint, total_observations bigint, "
     "avg_altitude_m double, avg_velocity_knots double, avg_distance_km double, "
     "ground_observations bigint, airborne_observations bigint, country_rank_by_aircraft bigint, "
     "pct_of_daily_traffic double")
-HOLDING_EVENTS_SCHEMA = T.StructType.fromDDL(
+HOLDING_EVENTS_SCHEMA = columns(
     "icao24 string, callsign_clean string, origin_country string, ingested_date date, "
     "holding_start timestamp, holding_end timestamp, holding_duration_minutes bigint, "
     "observation_count bigint, avg_altitude_m double, avg_velocity_knots double, "
     "avg_distance_km double, avg_abs_vertical_rate double, hold_classification string")
-ACTIVE_AIRCRAFT_SCHEMA = T.StructType.fromDDL(
+ACTIVE_AIRCRAFT_SCHEMA = columns(
     "icao24 string, callsign string, origin_country string, latitude double, longitude double, "
     "baro_altitude double, geo_altitude double, velocity_knots double, true_track double, "
     "vertical_rate double, on_ground boolean, altitude_band string, distance_km double, "
     "squawk string, last_seen_at timestamp, staleness_seconds bigint, vertical_trend string")
-CHECK_REPORT_SCHEMA = T.StructType.fromDDL(
+CHECK_REPORT_SCHEMA = columns(
     "check_id bigint, relation string, column_name string, check_kind string, "
     "failures bigint, status string")

@@ -35,6 +35,7 @@ from aerolens.operators.staging import (
     latest_per_key,
 )
 from aerolens.schemas import (
+    columns,
     COUNTRY_DISTRIBUTION_SCHEMA,
     HOLDING_EVENTS_SCHEMA,
     RAW_SCHEMA,
@@ -46,17 +47,17 @@ from aerolens.streaming.tables import read_table_or_empty, replace_partitions
 STORE_PARTS = ["ingested_date", "ingest_hour"]
 STORE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
     T.StructField("ingested_date", T.DateType()), T.StructField("ingest_hour", T.IntegerType())])
-HOURLY_COUNTS_SCHEMA = T.StructType.fromDDL(
+HOURLY_COUNTS_SCHEMA = columns(
     "traffic_hour timestamp, unique_aircraft_count bigint, total_observations bigint, "
     "traffic_date date")
-POSITIONS_SCHEMA = T.StructType.fromDDL(
+POSITIONS_SCHEMA = columns(
     "icao24 string, callsign string, origin_country string, latitude double, "
     "longitude double, baro_altitude double, on_ground boolean, velocity_knots double, "
     "altitude_band string, distance_km double, poll_timestamp bigint, last_seen_at timestamp, "
     "last_contact bigint, time_position bigint, velocity double, true_track double, "
     "vertical_rate double, geo_altitude double, squawk string, spi boolean, "
     "position_source bigint, bucket int")
-METRIC_PARTIALS_SCHEMA = T.StructType.fromDDL(
+METRIC_PARTIALS_SCHEMA = columns(
     "publish_hour timestamp, msg_key string, messages bigint, corrupt bigint, batch_id bigint")
 
 

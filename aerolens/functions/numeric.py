@@ -27,7 +27,7 @@ def round_half_away(c: Column, scale: int) -> Column:
     """
     factor = float(10**scale)
     magnitude = F.floor(F.abs(c) * factor + F.lit(0.5)).cast("double") / F.lit(factor)
-    return F.when(c.isNull() | ~_finite(c), c).otherwise(F.signum(c) * magnitude)
+    return F.when(_finite(c), F.signum(c) * magnitude).otherwise(c)
 
 
 def quantize(c: Column, places: int) -> Column:

@@ -18,9 +18,10 @@ from aerolens.functions import (
     altitude_band,
     clean_callsign,
     day_of_week,
-    distance_km,
+    great_circle_km,
     hour_of_day,
     ms_to_knots,
+    round_half_away,
     trim_text,
     valid_position,
 )
@@ -66,7 +67,12 @@ def enrich(deduped: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame
     """Trimmed text, time parts, altitude band, distance and knots; 26 columns."""
     callsign = trim_text(F.col("callsign"))
     ts = F.col("ingested_at")
-    out = deduped.select(
+    # The unrounded distance is its own projection, so the rounding (which reads
+    # its input several times) does not repeat the trigonometry.
+    with_distance = deduped.withColumn(
+        "__distance", great_circle_km(F.col("latitude"), F.col("longitude"), cfg.airport_lat,
+                                      cfg.airport_lon, cfg.earth_radius_km))
+    out = with_distance.select(
         "icao24",
         callsign.alias("callsign"),
         trim_text(F.col("origin_country")).alias("origin_country"),
@@ -77,8 +83,7 @@ def enrich(deduped: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame
         F.timestamp_seconds(F.col("poll_timestamp")).alias("polled_at_ts"),
         clean_callsign(callsign).alias("callsign_clean"),
         altitude_band(F.col("on_ground"), F.col("baro_altitude"), cfg).alias("altitude_band"),
-        distance_km(F.col("latitude"), F.col("longitude"), cfg.airport_lat, cfg.airport_lon,
-                    cfg.earth_radius_km, 2).alias("distance_km"),
+        round_half_away(F.col("__distance"), 2).alias("distance_km"),
         ms_to_knots(F.col("velocity"), cfg.knots_per_ms).alias("velocity_knots"),
         hour_of_day(ts).alias("hour_utc"),
         day_of_week(ts).alias("day_of_week"),

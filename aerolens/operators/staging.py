@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
@@ -39,17 +39,14 @@ STAGED_TIE_ORDER = [c for c in RAW_TIE_ORDER if c != "sensors"]
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (descending, NULLs last).
 
-    Implemented as ``max`` over a struct whose leading fields are the order
-    columns.  Unlike a ``row_number`` window this is an aggregate, so Spark
-    reduces each key inside every map task before the shuffle: a hot key (one
-    aircraft with a third of all rows) arrives at its reducer as one row per
-    task instead of all of its rows.
+    A ``row_number() = 1`` filter over a window.  Spark plans it as a partial
+    top-1 (``WindowGroupLimit``) inside every map task, one shuffle on the key
+    and a final top-1, so a hot key (one aircraft with a third of all rows)
+    reaches its reducer as one row per map task, not as all of its rows.
     """
-    rest = [c for c in df.columns if c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    return (df.groupBy(*keys)
-            .agg(F.max(packed).alias("__latest"))
-            .select(*[F.col(f"__latest.{c}").alias(c) for c in df.columns]))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return (df.withColumn("__rank", F.row_number().over(w))
+            .where(F.col("__rank") == 1).drop("__rank"))
 
 
 def filter_valid(raw: DataFrame) -> DataFrame:

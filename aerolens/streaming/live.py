@@ -17,6 +17,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,7 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[
     """Land one micro-batch in the lake; returns the (year, month, day) folders it touched."""
     landed = (lake_partitions(decode_messages(batch))
               .withColumn("batch_id", F.lit(batch_id).cast("long"))
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
      .parquet(paths.lake))
@@ -56,6 +57,7 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(paths.quarantine))
     days = landed.select("year", "month", "day").distinct().collect()
+    landed.unpersist()
     return [(r["year"], r["month"], r["day"]) for r in days]
 
 
@@ -65,10 +67,8 @@ def reload_days(spark, days: Sequence[tuple[str, str, str]], paths: LivePaths) -
         return
     lake = (spark.read.schema(LIVE_LAKE_SCHEMA).option("basePath", paths.lake)
             .parquet(paths.lake))
-    wanted = F.lit(False)
-    for y, m, d in days:
-        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    rows = normalize_for_load(lake.where(wanted))
+    folder = F.concat_ws("-", "year", "month", "day")
+    rows = normalize_for_load(lake.where(folder.isin([f"{y}-{m}-{d}" for y, m, d in days])))
     write_raw_days(rows.where(F.col("ingested_at").isNotNull()), paths.raw)
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,8 +101,9 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
     when set, only store partitions from that many days before the batch's
     earliest poll are searched for its keys.  ``None`` searches the whole store.
     """
-    winners = dedupe_polls(filter_valid(batch_raw)).checkpoint(eager=True)
+    winners = dedupe_polls(filter_valid(batch_raw)).persist(StorageLevel.MEMORY_AND_DISK)
     if winners.isEmpty():
+        winners.unpersist()
         return []
     keys = winners.select(F.col("icao24").alias("k_icao24"),
                           F.col("poll_timestamp").alias("k_poll")).distinct()
@@ -119,20 +121,32 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
                                         ["ingested_at", "last_contact"]
                                         + [c for c in RAW_COLUMNS
                                            if c not in ("ingested_at", "last_contact")]))
-    merged = merged.checkpoint(eager=True)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     changed = (old.select(*STORE_PARTS).union(merged.select(*STORE_PARTS)).distinct()
                .collect())
     parts = [(r["ingested_date"], r["ingest_hour"]) for r in changed]
-    in_parts = F.lit(False)
-    for d, h in parts:
-        in_parts = in_parts | ((F.col("ingested_date") == F.lit(d)) & (F.col("ingest_hour") == h))
     full = read_store(spark, path)
-    kept = full.where(in_parts).join(keys, _key_match(full, keys), "left_anti")
+    kept = (_in_parts(full, spark, parts)
+            .join(keys, _key_match(full, keys), "left_anti"))
+    # The new partition contents are read from the store, which is about to be
+    # overwritten: checkpointing cuts them loose from it first.
     content = kept.unionByName(merged).select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
+    merged.unpersist()
+    winners.unpersist()
     replace_partitions(content, path, STORE_PARTS, parts)
     return parts
 
 
+def _in_parts(store: DataFrame, spark: SparkSession, parts: list[tuple[dt.date, int]]) -> DataFrame:
+    """Rows of the listed (date, hour) partitions: a partition filter on the dates,
+    then a semi-join with the (small, broadcast) list of partitions."""
+    days = sorted({d for d, _ in parts})
+    wanted = F.broadcast(spark.createDataFrame(parts, "p_date date, p_hour int"))
+    pruned = store.where(F.col("ingested_date").isin(days))
+    return pruned.join(wanted, (pruned["ingested_date"] == wanted["p_date"])
+                       & (pruned["ingest_hour"] == wanted["p_hour"]), "left_semi")
+
+
 def staged_for_days(spark: SparkSession, path: str, days: list[dt.date],
                     cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Staging rows of the given ingest days, straight from the store (pruned scan)."""
@@ -229,17 +243,23 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
                   key_horizon_days: int | None = None) -> None:
     """Apply one micro-batch to the store and the requested outputs."""
     spark = batch.sparkSession
-    batch = batch.checkpoint(eager=True)
+    # The micro-batch is replayable from the source; persisting it only avoids
+    # decoding it once per output.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     if "metrics" in outputs:
         record_metric_partials(batch, batch_id, paths.metrics)
-    rows = raw_rows(batch).checkpoint(eager=True)
+    rows = raw_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
     if "positions" in outputs:
         upsert_positions(spark, rows, paths.positions, cfg=cfg)
     needs_store = {"hourly_counts", "country_distribution", "holding_events", "active"}
     if not needs_store.intersection(outputs):
+        rows.unpersist()
+        batch.unpersist()
         return
     parts = merge_into_store(spark, rows, paths.store, key_horizon_days)
     if not parts:
+        rows.unpersist()
+        batch.unpersist()
         return
     days = sorted({d for d, _ in parts})
     if "hourly_counts" in outputs:
@@ -249,6 +269,8 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
                          days, cfg)
     if "holding_events" in outputs:
         refresh_day_mart(spark, "holding_events", paths.holding_events, paths.store, days, cfg)
+    rows.unpersist()
+    batch.unpersist()
 
 
 def start_state_stream(stream: DataFrame, paths: StatePaths, outputs: tuple[str, ...] = MARTS,

@@ -36,20 +36,27 @@ def replace_partitions(rows: DataFrame, path: str, part_cols: Sequence[str],
     spark = rows.sparkSession
     present = {tuple(r) for r in rows.select(*part_cols).distinct().collect()}
     if present:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Clustering by the partition columns writes each partition from one task.
+        (rows.repartition(*part_cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*part_cols).parquet(path))
     data_schema = T.StructType([f for f in rows.schema.fields if f.name not in part_cols])
     for p in partitions:
-        if tuple(p) not in present:
-            (spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite")
-             .parquet(partition_path(path, part_cols, p)))
+        target = partition_path(path, part_cols, p)
+        if tuple(p) not in present and path_exists(spark, target):
+            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite") \
+                .parquet(target)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table with a fixed schema; empty when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)

@@ -1,42 +1,60 @@
-"""Great-circle distance and box tests on latitude/longitude columns."""
+"""Great-circle distance and box tests as Spark SQL expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerolens.functions.numeric import round_half_away
+from aerolens.functions.numeric import round_half_away_sql
 
 
-def great_circle_km(lat: Column, lon: Column, lat0: float, lon0: float,
-                    radius_km: float = 6371.0088) -> Column:
-    """Haversine distance in km between each point and a fixed point.
+def great_circle_km_sql(lat: str, lon: str, lat0: float, lon0: float,
+                        radius_km: float = 6371.0088) -> str:
+    """Haversine distance in km from each point to a fixed point.
 
     NULL when either coordinate is NULL (``least`` would otherwise skip the
     NULL and return 1).
     """
-    phi = F.radians(lat)
-    phi0 = F.radians(F.lit(lat0))
-    dphi = F.radians(lat - F.lit(lat0))
-    dlmb = F.radians(lon - F.lit(lon0))
-    h = F.pow(F.sin(dphi / 2.0), 2) + F.cos(phi) * F.cos(phi0) * F.pow(F.sin(dlmb / 2.0), 2)
-    d = F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-    return F.when(lat.isNotNull() & lon.isNotNull(), d)
+    h = (f"pow(sin(radians({lat} - ({lat0!r}D)) / 2.0D), 2) + "
+         f"cos(radians({lat})) * cos(radians({lat0!r}D)) * "
+         f"pow(sin(radians({lon} - ({lon0!r}D)) / 2.0D), 2)")
+    return (f"(CASE WHEN {lat} IS NOT NULL AND {lon} IS NOT NULL THEN "
+            f"{2.0 * radius_km!r}D * asin(sqrt(least({h}, 1.0D))) END)")
+
+
+def great_circle_km(lat: str, lon: str, lat0: float, lon0: float,
+                    radius_km: float = 6371.0088) -> Column:
+    return F.expr(great_circle_km_sql(lat, lon, lat0, lon0, radius_km))
+
 
+def distance_km_sql(lat: str, lon: str, lat0: float, lon0: float,
+                    radius_km: float = 6371.0088, scale: int = 2) -> str:
+    """Great-circle distance rounded half away from zero to ``scale`` places."""
+    return round_half_away_sql(great_circle_km_sql(lat, lon, lat0, lon0, radius_km), scale)
 
-def distance_km(lat: Column, lon: Column, lat0: float, lon0: float,
+
+def distance_km(lat: str, lon: str, lat0: float, lon0: float,
                 radius_km: float = 6371.0088, scale: int = 2) -> Column:
-    """Great-circle distance in km, rounded half away from zero to ``scale`` places."""
-    return round_half_away(great_circle_km(lat, lon, lat0, lon0, radius_km), scale)
+    return F.expr(distance_km_sql(lat, lon, lat0, lon0, radius_km, scale))
+
+
+def in_box_sql(lat: str, lon: str, lat_min: float, lat_max: float,
+               lon_min: float, lon_max: float) -> str:
+    """The point lies in the box, edges included; NULL coordinates fail."""
+    return (f"({lat} IS NOT NULL AND {lon} IS NOT NULL "
+            f"AND {lat} BETWEEN {lat_min!r}D AND {lat_max!r}D "
+            f"AND {lon} BETWEEN {lon_min!r}D AND {lon_max!r}D)")
 
 
-def in_box(lat: Column, lon: Column, lat_min: float, lat_max: float,
+def in_box(lat: str, lon: str, lat_min: float, lat_max: float,
            lon_min: float, lon_max: float) -> Column:
-    """True when the point lies in the box, edges included; NULL coordinates fail."""
-    return (lat.isNotNull() & lon.isNotNull()
-            & lat.between(lat_min, lat_max) & lon.between(lon_min, lon_max))
+    return F.expr(in_box_sql(lat, lon, lat_min, lat_max, lon_min, lon_max))
 
 
-def valid_position(lat: Column, lon: Column) -> Column:
+def valid_position_sql(lat: str, lon: str) -> str:
     """Longitude in [-180, 180] and latitude in [-90, 90]; NULL fails."""
-    return in_box(lat, lon, -90.0, 90.0, -180.0, 180.0)
+    return in_box_sql(lat, lon, -90.0, 90.0, -180.0, 180.0)
+
+
+def valid_position(lat: str, lon: str) -> Column:
+    return F.expr(valid_position_sql(lat, lon))

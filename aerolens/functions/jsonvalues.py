@@ -1,4 +1,4 @@
-"""Typed values out of JSON: strict typing for variants, lenient for message text.
+"""Typed values out of JSON, as Spark SQL expressions.
 
 Snapshot vectors are parsed into ``VARIANT`` values, whose JSON type is known,
 so a value of the wrong JSON type can be set to NULL.  Message values are
@@ -8,58 +8,52 @@ never make a whole record unreadable; they are coerced field by field here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_NUMERIC_TYPE = "'^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)'"
 
-_INF = float("inf")
-_NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
-
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def variant_string(v: Column) -> Column:
+def variant_string_sql(v: str) -> str:
     """A JSON string as text; any other JSON type gives NULL."""
-    return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return f"(CASE WHEN schema_of_variant({v}) = 'STRING' THEN try_variant_get({v}, '$', 'string') END)"
 
 
-def variant_double(v: Column) -> Column:
+def variant_double_sql(v: str) -> str:
     """A JSON number as a double; any other JSON type gives NULL."""
-    return F.when(_vtype(v).rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double"))
+    return (f"(CASE WHEN schema_of_variant({v}) RLIKE {_NUMERIC_TYPE} "
+            f"THEN try_variant_get({v}, '$', 'double') END)")
 
 
-def variant_long(v: Column) -> Column:
+def variant_long_sql(v: str) -> str:
     """A JSON number with an integral value as a long; anything else gives NULL."""
-    d = F.try_variant_get(v, "$", "double")
-    integral = _vtype(v).rlike(_NUMERIC_TYPE) & (d == F.floor(d))
-    return F.when(integral, F.try_variant_get(v, "$", "bigint"))
+    d = f"try_variant_get({v}, '$', 'double')"
+    return (f"(CASE WHEN schema_of_variant({v}) RLIKE {_NUMERIC_TYPE} AND {d} = floor({d}) "
+            f"THEN try_variant_get({v}, '$', 'bigint') END)")
 
 
-def variant_bool(v: Column) -> Column:
+def variant_bool_sql(v: str) -> str:
     """A JSON true/false; any other JSON type gives NULL."""
-    return F.when(_vtype(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    return (f"(CASE WHEN schema_of_variant({v}) = 'BOOLEAN' "
+            f"THEN try_variant_get({v}, '$', 'boolean') END)")
 
 
-def variant_list_json(v: Column) -> Column:
+def variant_list_json_sql(v: str) -> str:
     """Compact JSON text of a non-empty JSON list; anything else gives NULL."""
-    items = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(_vtype(v).startswith("ARRAY") & (F.size(items) > 0), F.to_json(v))
+    return (f"(CASE WHEN startswith(schema_of_variant({v}), 'ARRAY') "
+            f"AND size(try_variant_get({v}, '$', 'array<variant>')) > 0 THEN to_json({v}) END)")
 
 
-def text_double(s: Column) -> Column:
+def text_double_sql(s: str) -> str:
     """Numeric text to a finite double; NaN, infinities and non-numbers give NULL."""
-    d = s.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(_INF)), d)
+    d = f"try_cast({s} AS DOUBLE)"
+    return f"(CASE WHEN NOT isnan({d}) AND abs({d}) != double('Infinity') THEN {d} END)"
 
 
-def text_long(s: Column) -> Column:
+def text_long_sql(s: str) -> str:
     """Text of an integral value (``12``, ``"12"``, ``12.0``) to a long; else NULL."""
-    d = text_double(s)
-    via_double = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
-    return F.coalesce(s.try_cast("long"), via_double)
+    d = text_double_sql(s)
+    return (f"coalesce(try_cast({s} AS BIGINT), CASE WHEN {d} = floor({d}) "
+            f"AND abs({d}) < 9.2e18D THEN CAST({d} AS BIGINT) END)")
 
 
-def text_bool(s: Column) -> Column:
+def text_bool_sql(s: str) -> str:
     """'true' / 'false' to a boolean; anything else gives NULL."""
-    return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
+    return f"(CASE WHEN {s} = 'true' THEN true WHEN {s} = 'false' THEN false END)"

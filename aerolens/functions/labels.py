@@ -17,38 +17,57 @@ HOLD_CLASSES = ["brief_hold", "standard_hold", "extended_hold", "significant_del
 VERTICAL_TRENDS = ["climbing", "descending", "level"]
 
 
-def altitude_band(on_ground: Column, baro_altitude: Column, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+def altitude_band_sql(on_ground: str, alt: str, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """ground / unknown / approach_departure / low_altitude / mid_altitude / cruise."""
-    return (F.when(on_ground, "ground")
-            .when(baro_altitude.isNull(), "unknown")
-            .when(baro_altitude < cfg.band_approach_m, "approach_departure")
-            .when(baro_altitude < cfg.band_low_m, "low_altitude")
-            .when(baro_altitude < cfg.band_mid_m, "mid_altitude")
-            .otherwise("cruise"))
+    return (f"(CASE WHEN {on_ground} THEN 'ground' WHEN {alt} IS NULL THEN 'unknown' "
+            f"WHEN {alt} < {cfg.band_approach_m!r}D THEN 'approach_departure' "
+            f"WHEN {alt} < {cfg.band_low_m!r}D THEN 'low_altitude' "
+            f"WHEN {alt} < {cfg.band_mid_m!r}D THEN 'mid_altitude' ELSE 'cruise' END)")
 
 
-def is_peak_hour(hour: Column, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+def altitude_band(on_ground: str, alt: str, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(altitude_band_sql(on_ground, alt, cfg))
+
+
+def is_peak_hour_sql(hour: str, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """True in either peak range (inclusive); NULL for a NULL hour."""
-    return hour.between(*cfg.morning_peak) | hour.between(*cfg.evening_peak)
+    (m0, m1), (e0, e1) = cfg.morning_peak, cfg.evening_peak
+    return f"({hour} BETWEEN {m0} AND {m1} OR {hour} BETWEEN {e0} AND {e1})"
+
 
+def is_peak_hour(hour: str, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(is_peak_hour_sql(hour, cfg))
 
-def traffic_period(hour: Column, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+
+def traffic_period_sql(hour: str, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """morning_peak, evening_peak or off_peak for an hour of the day."""
-    return (F.when(hour.between(*cfg.morning_peak), "morning_peak")
-            .when(hour.between(*cfg.evening_peak), "evening_peak")
-            .otherwise("off_peak"))
+    (m0, m1), (e0, e1) = cfg.morning_peak, cfg.evening_peak
+    return (f"(CASE WHEN {hour} BETWEEN {m0} AND {m1} THEN 'morning_peak' "
+            f"WHEN {hour} BETWEEN {e0} AND {e1} THEN 'evening_peak' ELSE 'off_peak' END)")
+
 
+def traffic_period(hour: str, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(traffic_period_sql(hour, cfg))
 
-def vertical_trend(rate: Column, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+
+def vertical_trend_sql(rate: str, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """climbing above the threshold, descending below its negative, else level (NULL too)."""
-    return (F.when(rate > cfg.trend_threshold, "climbing")
-            .when(rate < -cfg.trend_threshold, "descending")
-            .otherwise("level"))
+    t = cfg.trend_threshold
+    return (f"(CASE WHEN {rate} > {t!r}D THEN 'climbing' WHEN {rate} < {-t!r}D "
+            f"THEN 'descending' ELSE 'level' END)")
+
+
+def vertical_trend(rate: str, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(vertical_trend_sql(rate, cfg))
 
 
-def hold_classification(minutes: Column, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+def hold_classification_sql(minutes: str, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """Class of a hold by its duration in whole minutes."""
-    return (F.when(minutes < cfg.hold_brief_min, "brief_hold")
-            .when(minutes < cfg.hold_standard_min, "standard_hold")
-            .when(minutes < cfg.hold_extended_min, "extended_hold")
-            .otherwise("significant_delay_proxy"))
+    return (f"(CASE WHEN {minutes} < {cfg.hold_brief_min} THEN 'brief_hold' "
+            f"WHEN {minutes} < {cfg.hold_standard_min} THEN 'standard_hold' "
+            f"WHEN {minutes} < {cfg.hold_extended_min} THEN 'extended_hold' "
+            f"ELSE 'significant_delay_proxy' END)")
+
+
+def hold_classification(minutes: str, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    return F.expr(hold_classification_sql(minutes, cfg))

@@ -1,11 +1,15 @@
-"""Rounding and exact averaging as plain column expressions.
+"""Rounding and exact averaging as Spark SQL expressions.
 
 Every reported measure is rounded half away from zero.  Spark's ``round``
 rounds the decimal text of a double while other engines round its binary
 value, so the two disagree on a fraction of inputs; the floor-based form below
-is the same in every engine.  Averages of already rounded inputs often sit on a
-rounding tie, where summation order would decide the last digit, so means are
-computed from integer sums and one final division instead.
+rounds the binary value the same way everywhere.  Averages of already rounded
+inputs often sit on a rounding tie, where summation order would decide the
+last digit, so means are computed from integer sums and one final division.
+
+Each builder takes SQL text (a column name or an expression) and returns SQL
+text; the same-named functions without ``_sql`` wrap it in a ``Column``.
+Building whole projections as text lets Spark parse them in one call.
 """
 
 from __future__ import annotations
@@ -13,89 +17,94 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = float("inf")
 
+def _finite_sql(x: str) -> str:
+    return f"(NOT isnan({x}) AND abs({x}) != double('Infinity'))"
 
-def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
 
+def round_half_away_sql(x: str, scale: int) -> str:
+    """``x`` rounded to ``scale`` places, halves away from zero; NULL, NaN and
+    infinities pass through."""
+    f = f"{float(10**scale)!r}D"
+    return (f"(CASE WHEN {_finite_sql(x)} THEN signum({x}) * "
+            f"(CAST(floor(abs({x}) * {f} + 0.5D) AS DOUBLE) / {f}) ELSE {x} END)")
 
-def round_half_away(c: Column, scale: int) -> Column:
-    """Round a double to ``scale`` places, halves away from zero.
 
-    NULL, NaN and infinite inputs are returned unchanged.
-    """
-    factor = float(10**scale)
-    magnitude = F.floor(F.abs(c) * factor + F.lit(0.5)).cast("double") / F.lit(factor)
-    return F.when(_finite(c), F.signum(c) * magnitude).otherwise(c)
+def round_half_away(x: str, scale: int) -> Column:
+    return F.expr(round_half_away_sql(x, scale))
 
 
-def quantize(c: Column, places: int) -> Column:
+def quantize_sql(x: str, places: int) -> str:
     """A double as a whole number of ``10**-places`` units (NULL for NULL/NaN)."""
-    scaled = c * F.lit(float(10**places))
-    return F.when(c.isNotNull() & _finite(c), round_half_away(scaled, 0).cast("long"))
+    scaled = f"({x}) * {float(10**places)!r}D"
+    return f"(CASE WHEN {_finite_sql(x)} THEN CAST({round_half_away_sql(scaled, 0)} AS BIGINT) END)"
 
 
-def rounded_quotient(num: Column, den: Column) -> Column:
+def rounded_quotient_sql(num: str, den: str) -> str:
     """``num / den`` for integers, rounded half away from zero to a whole number.
 
     Both operands are exact integers, so the one double division is correctly
     rounded and ties are detected exactly.  NULL when ``den`` is NULL or 0.
     """
-    q = F.abs(num).cast("double") / F.abs(den).cast("double")
-    sign = F.signum(num) * F.signum(den)
-    return F.when(den.isNotNull() & (den != 0) & num.isNotNull(),
-                  sign * F.floor(q + F.lit(0.5)).cast("double"))
+    q = f"(CAST(abs({num}) AS DOUBLE) / CAST(abs({den}) AS DOUBLE))"
+    return (f"(CASE WHEN {den} != 0 THEN signum({num}) * signum({den}) * "
+            f"CAST(floor({q} + 0.5D) AS DOUBLE) END)")
 
 
-def rounded_ratio(num: Column, den: Column, scale: int) -> Column:
-    """``num / den`` for integer columns, rounded half away from zero to ``scale`` places."""
+def rounded_ratio_sql(num: str, den: str, scale: int) -> str:
+    """``num / den`` for integer expressions, rounded half away from zero to ``scale`` places."""
     factor = 10**scale
-    return rounded_quotient(num * F.lit(factor), den) / F.lit(float(factor))
+    return f"({rounded_quotient_sql(f'({num}) * {factor}', den)} / {float(factor)!r}D)"
+
+
+def rounded_ratio(num: str, den: str, scale: int) -> Column:
+    return F.expr(rounded_ratio_sql(num, den, scale))
 
 
 class ExactMean:
     """Mean of a column, rounded half away from zero, from an integer sum.
 
     Values are quantised to ``10**-quantum`` units, summed as longs and divided
-    once.  ``parts`` are the aggregate expressions to put in a ``groupBy().agg``;
-    ``result`` turns their output columns into the rounded mean (NULL when every
-    input is NULL).  ``quantum`` must be at least ``scale``.
+    once.  ``parts`` are the aggregate expressions for a ``groupBy().agg``;
+    ``result`` is the SQL of the rounded mean over their output (NULL when
+    every input is NULL).  ``quantum`` must be at least ``scale``.
     """
 
-    def __init__(self, value: Column, name: str, scale: int, quantum: int = 3):
+    def __init__(self, value: str, name: str, scale: int, quantum: int = 3):
         if quantum < scale:
             raise ValueError("quantum must be at least scale")
-        self.value = value
-        self.name = name
-        self.scale = scale
-        self.quantum = quantum
-
-    @property
-    def _sum(self) -> str:
-        return f"__{self.name}_sum"
+        self.value, self.name, self.scale, self.quantum = value, name, scale, quantum
+        self._sum, self._count = f"__{name}_sum", f"__{name}_n"
 
-    @property
-    def _count(self) -> str:
-        return f"__{self.name}_n"
+    def parts_sql(self) -> list[str]:
+        q = quantize_sql(self.value, self.quantum)
+        return [f"sum({q}) AS {self._sum}", f"count({q}) AS {self._count}"]
 
     def parts(self) -> list[Column]:
-        q = quantize(self.value, self.quantum)
-        return [F.sum(q).alias(self._sum), F.count(q).alias(self._count)]
+        return [F.expr(p) for p in self.parts_sql()]
 
-    def result(self) -> Column:
-        den = F.col(self._count) * F.lit(10 ** (self.quantum - self.scale))
-        return (rounded_quotient(F.col(self._sum), den) / F.lit(float(10**self.scale))).alias(self.name)
+    def result_sql(self) -> str:
+        den = f"{self._count} * {10 ** (self.quantum - self.scale)}"
+        return (f"({rounded_quotient_sql(self._sum, den)} / {float(10**self.scale)!r}D) "
+                f"AS {self.name}")
 
-    def helper_columns(self) -> list[str]:
-        return [self._sum, self._count]
+    def result(self) -> Column:
+        return F.expr(self.result_sql())
 
 
-def ms_to_knots(c: Column, factor: float = 1.94384) -> Column:
+def ms_to_knots_sql(x: str, factor: float = 1.94384) -> str:
     """Ground speed in knots from m/s, one decimal place; NULL stays NULL."""
-    return round_half_away(c * F.lit(factor), 1)
+    return round_half_away_sql(f"({x}) * {factor!r}D", 1)
+
+
+def ms_to_knots(x: str, factor: float = 1.94384) -> Column:
+    return F.expr(ms_to_knots_sql(x, factor))
 
 
-def meters_to_feet(c: Column, factor: float = 3.28084) -> Column:
+def meters_to_feet_sql(x: str, factor: float = 3.28084) -> str:
     """Altitude in feet from metres, rounded to a whole number, still a double."""
-    return round_half_away(c * F.lit(factor), 0)
+    return round_half_away_sql(f"({x}) * {factor!r}D", 0)
+
+
+def meters_to_feet(x: str, factor: float = 3.28084) -> Column:
+    return F.expr(meters_to_feet_sql(x, factor))

@@ -13,18 +13,32 @@ UNICODE_WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same set as a Spark SQL string literal (escapes keep the SQL text printable).
+_WS_LITERAL = "'" + "".join(f"\\u{ord(c):04x}" for c in UNICODE_WHITESPACE) + "'"
 
 
-def trim_text(c: Column) -> Column:
+def trim_text_sql(x: str) -> str:
     """Strip leading and trailing Unicode whitespace; inner text and case stay."""
-    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+    return f"btrim({x}, {_WS_LITERAL})"
 
 
-def clean_callsign(trimmed: Column) -> Column:
+def trim_text(x: str) -> Column:
+    return F.expr(trim_text_sql(x))
+
+
+def clean_callsign_sql(trimmed: str) -> str:
     """The trimmed callsign, or NULL when nothing is left."""
-    return F.nullif(trimmed, F.lit(""))
+    return f"nullif({trimmed}, '')"
+
 
+def clean_callsign(trimmed: str) -> Column:
+    return F.expr(clean_callsign_sql(trimmed))
 
-def empty_to_null(c: Column) -> Column:
+
+def empty_to_null_sql(x: str) -> str:
     """'' becomes NULL; anything else is kept."""
-    return F.nullif(c, F.lit(""))
+    return f"nullif({x}, '')"
+
+
+def empty_to_null(x: str) -> Column:
+    return F.expr(empty_to_null_sql(x))

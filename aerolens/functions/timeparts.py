@@ -9,30 +9,54 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hour_floor(ts: Column) -> Column:
+def hour_floor_sql(ts: str) -> str:
     """The timestamp truncated to its hour."""
-    return F.date_trunc("hour", ts)
+    return f"date_trunc('HOUR', {ts})"
 
 
-def hour_of_day(ts: Column) -> Column:
-    return F.hour(ts).cast("long")
+def hour_floor(ts: str) -> Column:
+    return F.expr(hour_floor_sql(ts))
 
 
-def day_of_week(ts: Column) -> Column:
+def hour_of_day_sql(ts: str) -> str:
+    return f"CAST(hour({ts}) AS BIGINT)"
+
+
+def hour_of_day(ts: str) -> Column:
+    return F.expr(hour_of_day_sql(ts))
+
+
+def day_of_week_sql(ts: str) -> str:
     """1 for Sunday to 7 for Saturday."""
-    return F.dayofweek(ts).cast("long")
+    return f"CAST(dayofweek({ts}) AS BIGINT)"
+
+
+def day_of_week(ts: str) -> Column:
+    return F.expr(day_of_week_sql(ts))
 
 
-def elapsed_minutes(start: Column, end: Column) -> Column:
+def elapsed_minutes_sql(start: str, end: str) -> str:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return f"timestampdiff(MINUTE, {start}, {end})"
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
+def elapsed_minutes(start: str, end: str) -> Column:
+    return F.expr(elapsed_minutes_sql(start, end))
+
+
+def elapsed_seconds_sql(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``, truncated toward zero; negative when end is earlier."""
-    return F.timestamp_diff("SECOND", start, end)
+    return f"timestampdiff(SECOND, {start}, {end})"
+
 
+def elapsed_seconds(start: str, end: str) -> Column:
+    return F.expr(elapsed_seconds_sql(start, end))
 
-def week_start(d: Column) -> Column:
+
+def week_start_sql(d: str) -> str:
     """The Monday on or before a date."""
-    return F.date_sub(d, ((F.dayofweek(d) + 5) % 7))
+    return f"date_sub({d}, (dayofweek({d}) + 5) % 7)"
+
+
+def week_start(d: str) -> Column:
+    return F.expr(week_start_sql(d))

@@ -4,74 +4,83 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
 from aerolens.functions import (
     ExactMean,
-    day_of_week,
-    elapsed_minutes,
-    elapsed_seconds,
-    hold_classification,
-    hour_floor,
-    hour_of_day,
-    rounded_ratio,
-    traffic_period,
-    vertical_trend,
+    day_of_week_sql,
+    elapsed_minutes_sql,
+    elapsed_seconds_sql,
+    hold_classification_sql,
+    hour_floor_sql,
+    hour_of_day_sql,
+    rounded_ratio_sql,
+    traffic_period_sql,
+    vertical_trend_sql,
 )
 from aerolens.operators.staging import STAGED_TIE_ORDER, latest_per_key
 
 
-def timestamp_literal(value: str | dt.datetime | None) -> Column:
-    """A UTC timestamp literal; ``None`` means the current time."""
+def timestamp_sql(value: str | dt.datetime | None) -> str:
+    """A UTC timestamp literal as SQL; ``None`` means the current time."""
     if value is None:
-        return F.current_timestamp()
+        return "current_timestamp()"
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(value))
+    return f"TIMESTAMP '{value}'"
+
+
+def timestamp_literal(value: str | dt.datetime | None):
+    return F.expr(timestamp_sql(value))
 
 
 def within_radius(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows whose rounded distance is within the proximity radius."""
-    return staged.where(F.col("distance_km") <= cfg.radius_km)
+    return staged.where(f"distance_km <= {cfg.radius_km!r}D")
+
+
+def _means(prefix_alt: str, cfg: AirportConfig) -> list[ExactMean]:
+    return [ExactMean("baro_altitude", prefix_alt, 1),
+            ExactMean("velocity_knots", "avg_velocity_knots", 1, quantum=1),
+            ExactMean("distance_km", "avg_distance_km", 2, quantum=2)]
+
+
+def _agg(grouped, exprs: list[str]) -> DataFrame:
+    return grouped.agg(*[F.expr(e) for e in exprs])
 
 
 def hourly_aggregates(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The hourly mart without its rolling average: every column that depends
     only on the rows of its own hour."""
-    alt = ExactMean(F.col("baro_altitude"), "avg_baro_altitude_m", 1)
-    kn = ExactMean(F.col("velocity_knots"), "avg_velocity_knots", 1, quantum=1)
-    dist = ExactMean(F.col("distance_km"), "avg_distance_km", 2, quantum=2)
-    band = F.col("altitude_band")
-    g = (within_radius(staged, cfg)
-         .groupBy(hour_floor(F.col("ingested_at")).alias("traffic_hour"))
-         .agg(F.countDistinct("icao24").alias("unique_aircraft_count"),
-              F.count(F.lit(1)).alias("total_observations"),
-              F.count_if(F.col("on_ground")).alias("ground_aircraft_count"),
-              F.count_if(~F.col("on_ground")).alias("airborne_aircraft_count"),
-              *alt.parts(), *kn.parts(), *dist.parts(),
-              F.min("distance_km").alias("min_distance_km"),
-              F.countDistinct("origin_country").alias("unique_countries_count"),
-              F.count_if(band == "approach_departure").alias("__n_ad"),
-              F.count_if(band == "cruise").alias("__n_cruise"),
-              F.count_if(band == "ground").alias("__n_ground")))
-    hour = hour_of_day(F.col("traffic_hour"))
-    total = F.col("total_observations")
-    return (g.select(
-        "traffic_hour",
-        F.to_date("traffic_hour").alias("ingested_date"),
-        hour.alias("hour_utc"),
-        day_of_week(F.col("traffic_hour")).alias("day_of_week"),
+    means = _means("avg_baro_altitude_m", cfg)
+    near = within_radius(staged, cfg).selectExpr(
+        "*", hour_floor_sql("ingested_at") + " AS traffic_hour")
+    g = _agg(near.groupBy("traffic_hour"), [
+        "count(DISTINCT icao24) AS unique_aircraft_count",
+        "count(1) AS total_observations",
+        "count_if(on_ground) AS ground_aircraft_count",
+        "count_if(NOT on_ground) AS airborne_aircraft_count",
+        *[p for m in means for p in m.parts_sql()],
+        "min(distance_km) AS min_distance_km",
+        "count(DISTINCT origin_country) AS unique_countries_count",
+        "count_if(altitude_band = 'approach_departure') AS __n_ad",
+        "count_if(altitude_band = 'cruise') AS __n_cruise",
+        "count_if(altitude_band = 'ground') AS __n_ground"])
+    hour = hour_of_day_sql("traffic_hour")
+    return g.selectExpr(
+        "traffic_hour", "to_date(traffic_hour) AS ingested_date", f"{hour} AS hour_utc",
+        day_of_week_sql("traffic_hour") + " AS day_of_week",
         "unique_aircraft_count", "total_observations", "ground_aircraft_count",
-        "airborne_aircraft_count", alt.result(), kn.result(), dist.result(),
+        "airborne_aircraft_count", *[m.result_sql() for m in means],
         "min_distance_km", "unique_countries_count",
-        rounded_ratio(F.col("__n_ad") * 100, total, 1).alias("pct_approach_departure"),
-        rounded_ratio(F.col("__n_cruise") * 100, total, 1).alias("pct_cruise"),
-        rounded_ratio(F.col("__n_ground") * 100, total, 1).alias("pct_ground"),
-        traffic_period(hour, cfg).alias("traffic_period")))
+        rounded_ratio_sql("__n_ad * 100", "total_observations", 1) + " AS pct_approach_departure",
+        rounded_ratio_sql("__n_cruise * 100", "total_observations", 1) + " AS pct_cruise",
+        rounded_ratio_sql("__n_ground * 100", "total_observations", 1) + " AS pct_ground",
+        traffic_period_sql(hour, cfg) + " AS traffic_period")
 
 
 def add_rolling_average(hourly: DataFrame) -> DataFrame:
@@ -81,9 +90,10 @@ def add_rolling_average(hourly: DataFrame) -> DataFrame:
     The window runs over the hourly rows, whose number is bounded by the hours
     of the span, not by the observations.
     """
-    weekday = Window.partitionBy("day_of_week").orderBy("traffic_hour").rowsBetween(-2, 2)
-    return hourly.withColumn("rolling_5h_avg_aircraft",
-                             F.avg(F.col("unique_aircraft_count").cast("double")).over(weekday))
+    return hourly.selectExpr(
+        "*", "avg(CAST(unique_aircraft_count AS DOUBLE)) OVER (PARTITION BY day_of_week "
+             "ORDER BY traffic_hour ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) "
+             "AS rolling_5h_avg_aircraft")
 
 
 def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -98,70 +108,69 @@ def hourly_traffic(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> Da
 
 def country_distribution(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per day and origin country near the airport, ranked, with daily share."""
-    alt = ExactMean(F.col("baro_altitude"), "avg_altitude_m", 1)
-    kn = ExactMean(F.col("velocity_knots"), "avg_velocity_knots", 1, quantum=1)
-    dist = ExactMean(F.col("distance_km"), "avg_distance_km", 2, quantum=2)
-    g = (within_radius(staged, cfg)
-         .where(F.col("origin_country").isNotNull())
-         .groupBy("ingested_date", "origin_country")
-         .agg(F.countDistinct("icao24").alias("unique_aircraft"),
-              F.count(F.lit(1)).alias("total_observations"),
-              *alt.parts(), *kn.parts(), *dist.parts(),
-              F.count_if(F.col("on_ground")).alias("ground_observations"),
-              F.count_if(~F.col("on_ground")).alias("airborne_observations")))
-    day = Window.partitionBy("ingested_date")
-    return g.select(
+    means = _means("avg_altitude_m", cfg)
+    near = within_radius(staged, cfg).where("origin_country IS NOT NULL")
+    g = _agg(near.groupBy("ingested_date", "origin_country"), [
+        "count(DISTINCT icao24) AS unique_aircraft",
+        "count(1) AS total_observations",
+        *[p for m in means for p in m.parts_sql()],
+        "count_if(on_ground) AS ground_observations",
+        "count_if(NOT on_ground) AS airborne_observations"])
+    return g.selectExpr(
         "ingested_date", "origin_country", "unique_aircraft", "total_observations",
-        alt.result(), kn.result(), dist.result(), "ground_observations", "airborne_observations",
-        F.rank().over(day.orderBy(F.desc("unique_aircraft"))).cast("long")
-        .alias("country_rank_by_aircraft"),
-        rounded_ratio(F.col("unique_aircraft") * 100, F.sum("unique_aircraft").over(day), 2)
-        .alias("pct_of_daily_traffic"))
+        *[m.result_sql() for m in means], "ground_observations", "airborne_observations",
+        "CAST(rank() OVER (PARTITION BY ingested_date ORDER BY unique_aircraft DESC) AS BIGINT) "
+        "AS country_rank_by_aircraft",
+        rounded_ratio_sql("unique_aircraft * 100",
+                          "sum(unique_aircraft) OVER (PARTITION BY ingested_date)", 2)
+        + " AS pct_of_daily_traffic")
 
 
-def holding_candidates(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rows in the holding envelope: airborne, slow, level, low and near.
+def holding_test_sql(cfg: AirportConfig = DEFAULT_CONFIG) -> str:
+    """The holding envelope: airborne, slow, level, low and near.
 
     The band test rejects mid altitudes, so the effective altitude range is
     [hold_alt_min_m, band_low_m).  NULL speed and NULL vertical rate qualify.
     """
-    vk = F.col("velocity_knots")
-    slow = vk.isNull() | (vk < cfg.hold_max_knots)
-    abs_rate = F.abs(F.coalesce(F.col("vertical_rate"), F.lit(0.0)))
-    return (staged
-            .where(~F.col("on_ground")
-                   & F.col("baro_altitude").between(cfg.hold_alt_min_m, cfg.hold_alt_max_m)
-                   & slow & (F.col("distance_km") <= cfg.radius_km)
-                   & (abs_rate < cfg.hold_max_abs_vertical_rate)
-                   & F.col("altitude_band").isin("low_altitude", "approach_departure"))
-            .withColumn("abs_vertical_rate", abs_rate))
+    return (f"NOT on_ground AND baro_altitude BETWEEN {cfg.hold_alt_min_m!r}D "
+            f"AND {cfg.hold_alt_max_m!r}D "
+            f"AND (velocity_knots IS NULL OR velocity_knots < {cfg.hold_max_knots!r}D) "
+            f"AND distance_km <= {cfg.radius_km!r}D "
+            f"AND abs(coalesce(vertical_rate, 0.0D)) < {cfg.hold_max_abs_vertical_rate!r}D "
+            "AND altitude_band IN ('low_altitude', 'approach_departure')")
+
+
+def holding_candidates(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows in the holding envelope, with ``abs_vertical_rate`` (NULL counts as 0)."""
+    return (staged.where(holding_test_sql(cfg))
+            .selectExpr("*", "abs(coalesce(vertical_rate, 0.0D)) AS abs_vertical_rate"))
 
 
 def holding_events(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily holds per aircraft, callsign and country (a group is a whole day)."""
-    alt = ExactMean(F.col("baro_altitude"), "avg_altitude_m", 1)
-    kn = ExactMean(F.col("velocity_knots"), "avg_velocity_knots", 1, quantum=1)
-    dist = ExactMean(F.col("distance_km"), "avg_distance_km", 2, quantum=2)
-    rate = ExactMean(F.col("abs_vertical_rate"), "avg_abs_vertical_rate", 3)
-    g = (holding_candidates(staged, cfg)
-         .groupBy("icao24", "callsign_clean", "origin_country", "ingested_date")
-         .agg(F.min("ingested_at").alias("holding_start"),
-              F.max("ingested_at").alias("holding_end"),
-              F.count(F.lit(1)).alias("observation_count"),
-              *alt.parts(), *kn.parts(), *dist.parts(), *rate.parts())
-         .where(F.col("observation_count") >= cfg.hold_min_observations))
-    minutes = elapsed_minutes(F.col("holding_start"), F.col("holding_end"))
-    return g.select(
-        "icao24", "callsign_clean", "origin_country", "ingested_date", "holding_start",
-        "holding_end", minutes.alias("holding_duration_minutes"), "observation_count",
-        alt.result(), kn.result(), dist.result(), rate.result(),
-        hold_classification(minutes, cfg).alias("hold_classification"))
-
-
-def seen_since(as_of: str | dt.datetime | None, cfg: AirportConfig = DEFAULT_CONFIG) -> Column:
+    means = _means("avg_altitude_m", cfg) + [ExactMean("abs_vertical_rate",
+                                                       "avg_abs_vertical_rate", 3)]
+    g = _agg(holding_candidates(staged, cfg)
+             .groupBy("icao24", "callsign_clean", "origin_country", "ingested_date"), [
+        "min(ingested_at) AS holding_start", "max(ingested_at) AS holding_end",
+        "count(1) AS observation_count", *[p for m in means for p in m.parts_sql()]])
+    minutes = elapsed_minutes_sql("holding_start", "holding_end")
+    return (g.where(f"observation_count >= {int(cfg.hold_min_observations)}")
+            .selectExpr("icao24", "callsign_clean", "origin_country", "ingested_date",
+                        "holding_start", "holding_end",
+                        f"{minutes} AS holding_duration_minutes", "observation_count",
+                        *[m.result_sql() for m in means],
+                        hold_classification_sql(minutes, cfg) + " AS hold_classification"))
+
+
+def seen_since_sql(as_of: str | dt.datetime | None, cfg: AirportConfig = DEFAULT_CONFIG) -> str:
     """``ingested_at`` no older than the active window before ``as_of`` (no upper bound)."""
-    start = timestamp_literal(as_of) - F.expr(f"INTERVAL {int(cfg.active_window_minutes)} MINUTES")
-    return F.col("ingested_at") >= start
+    return (f"ingested_at >= {timestamp_sql(as_of)} - "
+            f"INTERVAL {int(cfg.active_window_minutes)} MINUTES")
+
+
+def seen_since(as_of: str | dt.datetime | None, cfg: AirportConfig = DEFAULT_CONFIG):
+    return F.expr(seen_since_sql(as_of, cfg))
 
 
 def latest_positions(staged: DataFrame) -> DataFrame:
@@ -175,12 +184,10 @@ def active_aircraft(staged: DataFrame, as_of: str | dt.datetime | None = None,
 
     No radius filter: the live map shows everything the box delivers.
     """
-    latest = latest_positions(staged.where(seen_since(as_of, cfg)))
-    seen = F.col("ingested_at")
-    return latest.select(
-        "icao24", F.col("callsign_clean").alias("callsign"), "origin_country", "latitude",
-        "longitude", "baro_altitude", "geo_altitude", "velocity_knots", "true_track",
-        "vertical_rate", "on_ground", "altitude_band", "distance_km", "squawk",
-        seen.alias("last_seen_at"),
-        elapsed_seconds(seen, timestamp_literal(as_of)).alias("staleness_seconds"),
-        vertical_trend(F.col("vertical_rate"), cfg).alias("vertical_trend"))
+    latest = latest_positions(staged.where(seen_since_sql(as_of, cfg)))
+    return latest.selectExpr(
+        "icao24", "callsign_clean AS callsign", "origin_country", "latitude", "longitude",
+        "baro_altitude", "geo_altitude", "velocity_knots", "true_track", "vertical_rate",
+        "on_ground", "altitude_band", "distance_km", "squawk", "ingested_at AS last_seen_at",
+        elapsed_seconds_sql("ingested_at", timestamp_sql(as_of)) + " AS staleness_seconds",
+        vertical_trend_sql("vertical_rate", cfg) + " AS vertical_trend")

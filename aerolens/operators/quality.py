@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,12 +49,18 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _violation(check: Check) -> Column:
-    c = F.col(check.column_name)
+def _quote(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _violation_sql(check: Check) -> str:
+    c = f"`{check.column_name}`"
     if check.check_kind == "not_null":
-        return F.count_if(c.isNull())
+        return f"count_if({c} IS NULL)"
     if check.check_kind == "accepted_values":
-        return F.count_if(c.isNotNull() & ~c.isin(list(check.accepted_values or ())))
+        values = ", ".join(_quote(v) for v in (check.accepted_values or ()))
+        inside = f"{c} IN ({values})" if values else "false"
+        return f"count_if({c} IS NOT NULL AND NOT ({inside}))"
     raise ValueError(f"unsupported check kind {check.check_kind!r}")
 
 
@@ -63,7 +69,7 @@ def count_failures(df: DataFrame, checks: Sequence[Check]) -> dict[int, int]:
     out: dict[int, int] = {}
     simple = [c for c in checks if c.check_kind != "unique"]
     if simple:
-        row = df.agg(*[_violation(c).alias(f"c{c.check_id}") for c in simple]).first()
+        row = df.agg(*[F.expr(f"{_violation_sql(c)} AS c{c.check_id}") for c in simple]).first()
         for c in simple:
             out[c.check_id] = int(row[f"c{c.check_id}"])
     for c in checks:

@@ -4,26 +4,28 @@ One staged row per aircraft and poll.  Validation comes before deduplication,
 so an older valid report beats a newer invalid one.  Deduplication keeps the
 latest ``ingested_at`` and breaks ties deterministically on every other column
 (greatest first, NULLs last), which makes reruns reproducible.
+
+Projections are written as Spark SQL text so each one is a single call into
+the JVM, however many expressions it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
 from aerolens.functions import (
-    altitude_band,
-    clean_callsign,
-    day_of_week,
-    great_circle_km,
-    hour_of_day,
-    ms_to_knots,
-    round_half_away,
-    trim_text,
-    valid_position,
+    altitude_band_sql,
+    clean_callsign_sql,
+    day_of_week_sql,
+    great_circle_km_sql,
+    hour_of_day_sql,
+    ms_to_knots_sql,
+    round_half_away_sql,
+    trim_text_sql,
+    valid_position_sql,
 )
 from aerolens.schemas import STAGING_COLUMNS, STATE_COLUMNS
 
@@ -44,15 +46,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     and a final top-1, so a hot key (one aircraft with a third of all rows)
     reaches its reducer as one row per map task, not as all of its rows.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return (df.withColumn("__rank", F.row_number().over(w))
-            .where(F.col("__rank") == 1).drop("__rank"))
+    order_sql = ", ".join(f"`{c}` DESC NULLS LAST" for c in order)
+    keys_sql = ", ".join(f"`{k}`" for k in keys)
+    ranked = df.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {keys_sql} ORDER BY {order_sql}) AS __rank")
+    return ranked.where("__rank = 1").drop("__rank")
 
 
 def filter_valid(raw: DataFrame) -> DataFrame:
     """Rows with an ingest time, an address and a position on the globe."""
-    return raw.where(F.col("ingested_at").isNotNull() & F.col("icao24").isNotNull()
-                     & valid_position(F.col("latitude"), F.col("longitude")))
+    return raw.where("ingested_at IS NOT NULL AND icao24 IS NOT NULL AND "
+                     + valid_position_sql("latitude", "longitude"))
 
 
 def dedupe_polls(df: DataFrame) -> DataFrame:
@@ -61,41 +65,41 @@ def dedupe_polls(df: DataFrame) -> DataFrame:
 
 
 def enrich(deduped: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Trimmed text, time parts, altitude band, distance and knots; 26 columns."""
-    callsign = trim_text(F.col("callsign"))
-    ts = F.col("ingested_at")
-    # The unrounded distance is its own projection, so the rounding (which reads
-    # its input several times) does not repeat the trigonometry.
-    with_distance = deduped.withColumn(
-        "__distance", great_circle_km(F.col("latitude"), F.col("longitude"), cfg.airport_lat,
-                                      cfg.airport_lon, cfg.earth_radius_km))
-    out = with_distance.select(
-        "icao24",
-        callsign.alias("callsign"),
-        trim_text(F.col("origin_country")).alias("origin_country"),
-        "time_position", "last_contact", "longitude", "latitude", "baro_altitude",
-        "on_ground", "velocity", "true_track", "vertical_rate", "geo_altitude", "squawk",
-        "spi", "position_source", "poll_timestamp", "ingested_at",
-        F.to_date(ts).alias("ingested_date"),
-        F.timestamp_seconds(F.col("poll_timestamp")).alias("polled_at_ts"),
-        clean_callsign(callsign).alias("callsign_clean"),
-        altitude_band(F.col("on_ground"), F.col("baro_altitude"), cfg).alias("altitude_band"),
-        round_half_away(F.col("__distance"), 2).alias("distance_km"),
-        ms_to_knots(F.col("velocity"), cfg.knots_per_ms).alias("velocity_knots"),
-        hour_of_day(ts).alias("hour_utc"),
-        day_of_week(ts).alias("day_of_week"),
-    )
-    return out.select(*STAGING_COLUMNS)
+    """Trimmed text, time parts, altitude band, distance and knots; 26 columns.
+
+    The unrounded distance is its own projection, so the rounding (which reads
+    its input several times) does not repeat the trigonometry.
+    """
+    with_distance = deduped.selectExpr(
+        *STATE_COLUMNS, "ingested_at",
+        great_circle_km_sql("latitude", "longitude", cfg.airport_lat, cfg.airport_lon,
+                            cfg.earth_radius_km) + " AS __distance",
+        trim_text_sql("callsign") + " AS __callsign")
+    exprs = {
+        "callsign": "__callsign",
+        "origin_country": trim_text_sql("origin_country"),
+        "ingested_date": "to_date(ingested_at)",
+        "polled_at_ts": "timestamp_seconds(poll_timestamp)",
+        "callsign_clean": clean_callsign_sql("__callsign"),
+        "altitude_band": altitude_band_sql("on_ground", "baro_altitude", cfg),
+        "distance_km": round_half_away_sql("__distance", 2),
+        "velocity_knots": ms_to_knots_sql("velocity", cfg.knots_per_ms),
+        "hour_utc": hour_of_day_sql("ingested_at"),
+        "day_of_week": day_of_week_sql("ingested_at"),
+    }
+    return with_distance.selectExpr(*[f"{exprs[c]} AS {c}" if c in exprs else c
+                                      for c in STAGING_COLUMNS])
 
 
 def stage_states(raw: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG,
-                 prefilter: Column | None = None) -> DataFrame:
+                 prefilter: str | None = None) -> DataFrame:
     """The staging relation every mart reads.
 
-    ``prefilter`` is an optional extra row filter applied with validation,
-    before deduplication.  It is only correct for filters under which the
-    winner of a key never depends on filtered-out rows, such as a lower bound
-    on ``ingested_at`` (the latest row of a key passes whenever any does).
+    ``prefilter`` is an optional extra row filter (SQL) applied with
+    validation, before deduplication.  It is only correct for filters under
+    which the winner of a key never depends on filtered-out rows, such as a
+    lower bound on ``ingested_at`` (the latest row of a key passes whenever
+    any does).
     """
     valid = filter_valid(raw.select(*RAW_COLUMNS))
     if prefilter is not None:

@@ -64,7 +64,7 @@ def active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     row of a key passes whenever any row does), so only recent data is shuffled.
     """
     raw = _raw(spark, tables_dir)
-    recent = _stage(raw, DEFAULT_CONFIG, prefilter=marts.seen_since(SPAN_END, DEFAULT_CONFIG))
+    recent = _stage(raw, DEFAULT_CONFIG, prefilter=marts.seen_since_sql(SPAN_END, DEFAULT_CONFIG))
     return marts.active_aircraft(recent, SPAN_END, DEFAULT_CONFIG)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.sources.lake import (
-    folder_date,
+    FOLDER_DATE_SQL,
     normalize_for_load,
-    parse_instant,
+    parse_instant_sql,
     write_raw_days,
 )
 
@@ -25,20 +25,19 @@ def backfill_days(lake: DataFrame, raw_path: str, start: dt.date, end: dt.date,
     the number of rows whose ingest time parsed.
     """
     spark = lake.sparkSession
-    in_range = lake.where(folder_date(lake).between(F.lit(start), F.lit(end)))
+    in_range = lake.where(f"{FOLDER_DATE_SQL} BETWEEN DATE'{start}' AND DATE'{end}'")
     normalized = normalize_for_load(in_range)
+    parsed = parse_instant_sql("ingested_at")
     # Per-day counts first (small), then the write of the parseable rows.
-    per_day = (in_range.groupBy(folder_date(in_range).alias("day"))
-               .agg(F.count_if(parse_instant(F.col("ingested_at")).isNotNull())
-                    .alias("rows_loaded"))
+    per_day = (in_range.selectExpr(f"{FOLDER_DATE_SQL} AS day", f"{parsed} AS ts")
+               .groupBy("day").agg(F.expr("count_if(ts IS NOT NULL) AS rows_loaded"))
                .checkpoint(eager=True))
     if not per_day.isEmpty():
-        write_raw_days(normalized.where(F.col("ingested_at").isNotNull()), raw_path)
+        write_raw_days(normalized.where("ingested_at IS NOT NULL"), raw_path)
         if quarantine_path is not None:
-            (in_range.where(parse_instant(F.col("ingested_at")).isNull())
-             .write.mode("append").parquet(quarantine_path))
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-    loaded = F.col("rows_loaded").isNotNull()
+            (in_range.where(f"{parsed} IS NULL").write.mode("append").parquet(quarantine_path))
+    days = spark.range(1).selectExpr(f"explode(sequence(DATE'{start}', DATE'{end}')) AS day")
     return (days.join(per_day, "day", "left")
-            .select("day", F.when(loaded, "loaded").otherwise("skipped_no_files").alias("status"),
-                    F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded")))
+            .selectExpr("day", "CASE WHEN rows_loaded IS NOT NULL THEN 'loaded' "
+                               "ELSE 'skipped_no_files' END AS status",
+                        "CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded"))

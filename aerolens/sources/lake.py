@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.functions import empty_to_null
+from aerolens.functions import empty_to_null_sql
 from aerolens.schemas import (
     LAKE_PARTITIONS,
     LAKE_SCHEMA,
@@ -25,28 +25,31 @@ from aerolens.schemas import (
 )
 
 # ISO-8601 date-time with a Z or +hh:mm offset, with or without a fraction.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?"
+               r"(Z|[+-][0-9]{2}:[0-9]{2})$")
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant_sql(text: str) -> str:
     """ISO-8601 text with an offset (or Z) to a timestamp; anything else is NULL."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return f"(CASE WHEN {text} RLIKE '{ISO_INSTANT}' THEN try_cast({text} AS TIMESTAMP) END)"
 
 
-def lake_partitions(df: DataFrame, clock: Column | None = None) -> DataFrame:
+def parse_instant(text: str) -> Column:
+    return F.expr(parse_instant_sql(text))
+
+
+def lake_partitions(df: DataFrame, clock_sql: str = "current_timestamp()") -> DataFrame:
     """Adds zero-padded ``year``, ``month``, ``day``, ``hour`` of each row's ingest time.
 
-    A missing or unparseable ``ingested_at`` falls back to ``clock`` (the run
-    time by default), so such rows still land and can be counted.
+    A missing or unparseable ``ingested_at`` falls back to ``clock_sql`` (the
+    run time by default), so such rows still land and can be counted.
     """
-    ts = F.coalesce(parse_instant(F.col("ingested_at")),
-                    clock if clock is not None else F.current_timestamp())
-    return df.select(*MESSAGE_SCHEMA.fieldNames(),
-                     F.date_format(ts, "yyyy").alias("year"),
-                     F.date_format(ts, "MM").alias("month"),
-                     F.date_format(ts, "dd").alias("day"),
-                     F.date_format(ts, "HH").alias("hour"))
+    ts = f"coalesce({parse_instant_sql('ingested_at')}, {clock_sql})"
+    return df.selectExpr(*MESSAGE_SCHEMA.fieldNames(), f"{ts} AS __ts") \
+        .selectExpr(*MESSAGE_SCHEMA.fieldNames(), "date_format(__ts, 'yyyy') AS year",
+                    "date_format(__ts, 'MM') AS month", "date_format(__ts, 'dd') AS day",
+                    "date_format(__ts, 'HH') AS hour")
 
 
 def write_lake(df: DataFrame, path: str) -> None:
@@ -63,27 +66,25 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 def day_folder(lake: DataFrame, day: dt.date) -> DataFrame:
     """Rows stored under one day's folders (a partition filter on the lake)."""
-    return lake.where((F.col("year") == f"{day.year:04d}") & (F.col("month") == f"{day.month:02d}")
-                      & (F.col("day") == f"{day.day:02d}"))
+    return lake.where(f"year = '{day.year:04d}' AND month = '{day.month:02d}' "
+                      f"AND day = '{day.day:02d}'")
 
 
-def folder_date(lake: DataFrame) -> Column:
-    return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
-                       F.col("day").cast("int"))
+FOLDER_DATE_SQL = "make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT))"
 
 
-def to_raw_rows(rows: DataFrame, *keep: Column) -> DataFrame:
-    """Decoded lake fields as raw-table columns (plus ``keep``): parsed ingest time,
-    '' squawk and sensors to NULL.  A time that does not parse becomes NULL."""
+def to_raw_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Decoded lake fields as raw-table columns (plus ``keep`` SQL): parsed ingest
+    time, '' squawk and sensors to NULL.  A time that does not parse becomes NULL."""
     cols = []
     for name in RAW_COLUMNS:
         if name == "ingested_at":
-            cols.append(parse_instant(F.col("ingested_at")).alias("ingested_at"))
+            cols.append(parse_instant_sql("ingested_at") + " AS ingested_at")
         elif name in ("squawk", "sensors"):
-            cols.append(empty_to_null(F.col(name)).alias(name))
+            cols.append(empty_to_null_sql(name) + f" AS {name}")
         else:
-            cols.append(F.col(name))
-    return rows.select(*cols, *keep)
+            cols.append(name)
+    return rows.selectExpr(*cols, *keep)
 
 
 def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
@@ -92,18 +93,17 @@ def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
     Rows whose time does not parse get a NULL ``ingested_at`` here; loaders
     split them off into quarantine.
     """
-    return to_raw_rows(lake_rows, folder_date(lake_rows).alias("ingested_date"))
+    return to_raw_rows(lake_rows, f"{FOLDER_DATE_SQL} AS ingested_date")
 
 
 def misfiled_lake_rows(lake: DataFrame) -> DataFrame:
     """Rows stored under an hour folder other than their own ingest hour."""
-    own = F.date_trunc("hour", parse_instant(F.col("ingested_at")))
-    folder = F.make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"),
-                              F.col("day").cast("int"), F.col("hour").cast("int"),
-                              F.lit(0), F.lit(0))
-    return (lake.select(folder.alias("folder_hour"), own.alias("own_hour"))
-            .where(F.col("own_hour").isNotNull() & (F.col("folder_hour") != F.col("own_hour")))
-            .groupBy("folder_hour", "own_hour").agg(F.count(F.lit(1)).alias("rows")))
+    hours = lake.selectExpr(
+        "make_timestamp(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT), "
+        "CAST(hour AS INT), 0, 0) AS folder_hour",
+        f"date_trunc('HOUR', {parse_instant_sql('ingested_at')}) AS own_hour")
+    return (hours.where("own_hour IS NOT NULL AND folder_hour != own_hour")
+            .groupBy("folder_hour", "own_hour").agg(F.expr("count(1) AS rows")))
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,7 @@ def write_raw_days(rows: DataFrame, raw_path: str) -> None:
 
 def init_raw_table(raw: DataFrame, raw_path: str) -> None:
     """Write a raw table partitioned by the UTC date of ``ingested_at``."""
-    write_raw_days(raw.select(*RAW_COLUMNS, F.to_date("ingested_at").alias("ingested_date")),
+    write_raw_days(raw.selectExpr(*RAW_COLUMNS, "to_date(ingested_at) AS ingested_date"),
                    raw_path)
 
 
@@ -143,15 +143,14 @@ def load_days(lake_rows: DataFrame, raw_path: str, quarantine_path: str | None =
     if lake_rows.isEmpty():
         return LoadResult("skipped_no_files", 0, 0)
     normalized = normalize_for_load(lake_rows)
-    good = normalized.where(F.col("ingested_at").isNotNull())
-    bad = normalized.where(F.col("ingested_at").isNull())
+    good = normalized.where("ingested_at IS NOT NULL")
     obs = Observation("raw_load")
     write_raw_days(good.observe(obs, F.count(F.lit(1)).alias("rows")), raw_path)
     loaded = int(obs.get.get("rows", 0))
     rejected = 0
     if quarantine_path is not None:
         qobs = Observation("raw_quarantine")
-        (lake_rows.where(parse_instant(F.col("ingested_at")).isNull())
+        (lake_rows.where(f"{parse_instant_sql('ingested_at')} IS NULL")
          .observe(qobs, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").parquet(quarantine_path))
         rejected = int(qobs.get.get("rows", 0))

@@ -10,81 +10,79 @@ or extra fields) only null the field concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.functions.jsonvalues import text_bool, text_double, text_long
+from aerolens.functions.jsonvalues import text_bool_sql, text_double_sql, text_long_sql
 from aerolens.schemas import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
 CORRUPT = "_corrupt_record"
-# Every field parsed as text, so no field value can make the record unreadable.
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_COLUMNS]
-                            + [T.StructField(CORRUPT, T.StringType())])
 _BOOL_FIELDS = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, T.BooleanType)]
-_BOOL_SCHEMA = T.StructType([T.StructField(n, T.BooleanType()) for n in _BOOL_FIELDS]
-                            + [T.StructField(CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def message_key(icao24: Column) -> Column:
+def message_key_sql(icao24: str) -> str:
     """Topic key: the address, or ``unknown`` when it is NULL or ''."""
-    return F.coalesce(F.nullif(icao24, F.lit("")), F.lit("unknown"))
+    return f"coalesce(nullif({icao24}, ''), 'unknown')"
 
 
-def encode_messages(df: DataFrame, ingested_at: Column) -> DataFrame:
+def encode_messages(df: DataFrame, ingested_at_sql: str) -> DataFrame:
     """Keyed messages of state rows, stamped with one ISO-8601 ingest time.
 
     Returns ``key`` and ``value`` as UTF-8 bytes (the Kafka sink's columns)
     next to the input's other columns; NULL fields are written out as null.
     """
-    fields = [F.col(c) for c in MESSAGE_COLUMNS[:-1]] + [ingested_at.alias("ingested_at")]
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.withColumn("key", F.encode(message_key(F.col("icao24")), "UTF-8")) \
-             .withColumn("value", F.encode(value, "UTF-8"))
+    fields = ", ".join(f"'{c}', {c}" for c in MESSAGE_COLUMNS[:-1])
+    value = (f"to_json(named_struct({fields}, 'ingested_at', {ingested_at_sql}), "
+             "map('ignoreNullFields', 'false'))")
+    return df.selectExpr("*", f"encode({message_key_sql('icao24')}, 'UTF-8') AS key",
+                         f"encode({value}, 'UTF-8') AS value")
 
 
-def iso_utc(ts: Column) -> Column:
+def iso_utc_sql(ts: str) -> str:
     """ISO-8601 UTC text with microseconds and a +00:00 offset."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return f"date_format({ts}, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx\")"
+
+
+# Every field parsed as text, so no field value can make the record unreadable.
+_TEXT_DDL = ", ".join(f"`{n}` STRING" for n in MESSAGE_COLUMNS) + f", `{CORRUPT}` STRING"
+_BOOL_DDL = ", ".join(f"`{n}` BOOLEAN" for n in _BOOL_FIELDS) + f", `{CORRUPT}` STRING"
+_OPTIONS_SQL = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT}')"
+_REASON_SQL = (
+    "CASE WHEN NOT is_valid_utf8(__text) THEN 'invalid_utf8' "
+    f"WHEN NOT coalesce(__doc IS NOT NULL AND __doc.{CORRUPT} IS NULL "
+    "AND startswith(ltrim(__text), '{'), false) THEN 'malformed_json' END")
 
 
 def classify_messages(df: DataFrame, value_col: str) -> DataFrame:
     """Adds the value as text (``__text``), its all-string parse (``__doc``) and
     the quarantine reason (``__reason``, NULL for decodable messages)."""
-    text = F.col(value_col).cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)
-    starts_object = F.ltrim(text).startswith("{")
-    complete = parsed.isNotNull() & parsed[CORRUPT].isNull() & starts_object
-    reason = (F.when(~utf8, F.lit("invalid_utf8"))
-              .when(~F.coalesce(complete, F.lit(False)), F.lit("malformed_json")))
-    return df.withColumn("__text", text).withColumn("__doc", parsed).withColumn("__reason", reason)
-
-
-def _bool_field(text: Column, name: str) -> Column:
-    # Booleans count only as JSON true/false: parse them typed, falling back to
-    # a one-field parse when another boolean field made the typed record corrupt.
-    typed = F.from_json(text, _BOOL_SCHEMA, _JSON_OPTIONS)
-    single = F.from_json(text, T.StructType([T.StructField(name, T.BooleanType())]),
-                         _JSON_OPTIONS)
-    return F.when(typed[CORRUPT].isNull(), typed[name]).otherwise(single[name])
-
-
-def _typed_fields(doc: Column, text: Column) -> list[Column]:
+    parsed = df.selectExpr("*", f"CAST({value_col} AS STRING) AS __text") \
+        .selectExpr("*", f"from_json(__text, '{_TEXT_DDL}', {_OPTIONS_SQL}) AS __doc")
+    return parsed.selectExpr("*", f"{_REASON_SQL} AS __reason")
+
+
+def _typed_fields_sql() -> list[str]:
     out = []
     for f in MESSAGE_SCHEMA.fields:
-        raw = doc[f.name]
+        raw = f"__doc.`{f.name}`"
         if isinstance(f.dataType, T.StringType):
-            col = raw
+            sql = raw
         elif isinstance(f.dataType, T.LongType):
-            col = text_long(raw)
+            sql = text_long_sql(raw)
         elif isinstance(f.dataType, T.DoubleType):
-            col = text_double(raw)
+            sql = text_double_sql(raw)
         else:
-            col = F.when(text_bool(raw).isNotNull(), _bool_field(text, f.name))
-        out.append(col.alias(f.name))
+            # Booleans count only as JSON true/false: parse them typed, falling
+            # back to a one-field parse when another boolean field made the
+            # typed record corrupt.
+            typed = f"from_json(__text, '{_BOOL_DDL}', {_OPTIONS_SQL})"
+            single = f"from_json(__text, '`{f.name}` BOOLEAN', {_OPTIONS_SQL})"
+            sql = (f"CASE WHEN {text_bool_sql(raw)} IS NOT NULL THEN "
+                   f"CASE WHEN {typed}.{CORRUPT} IS NULL THEN {typed}.`{f.name}` "
+                   f"ELSE {single}.`{f.name}` END END")
+        out.append(f"{sql} AS {f.name}")
     return out
 
 
@@ -92,35 +90,31 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
                     keep: list[str] | None = None) -> DataFrame:
     """Decodable messages as 19 typed lake fields (plus the ``keep`` columns)."""
     c = classify_messages(messages, value_col)
-    return (c.where(F.col("__reason").isNull())
-            .select(*(keep or []), *_typed_fields(F.col("__doc"), F.col("__text"))))
+    return c.where("__reason IS NULL").selectExpr(*(keep or []), *_typed_fields_sql())
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Quarantine: messages that are not valid UTF-8 or not a complete JSON object."""
-    c = classify_messages(messages, "msg_value")
-    return (c.where(F.col("__reason").isNotNull())
-            .select("msg_partition", "msg_offset",
-                    F.col("msg_key").cast("string").alias("msg_key"),
-                    F.col("__reason").alias("reason")))
+    return (classify_messages(messages, "msg_value").where("__reason IS NOT NULL")
+            .selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
+                        "__reason AS reason"))
 
 
 def message_replays(messages: DataFrame) -> DataFrame:
     """Messages published more than once: same partition, key and value bytes."""
     return (messages.groupBy("msg_partition", "msg_key", "msg_value")
-            .agg(F.min("msg_offset").alias("first_offset"),
-                 F.max("msg_offset").alias("last_offset"),
-                 F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
+            .agg(F.expr("min(msg_offset) AS first_offset"), F.expr("max(msg_offset) AS last_offset"),
+                 F.expr("count(1) AS copies"))
+            .where("copies > 1")
             .select("msg_partition", "msg_key", "first_offset", "last_offset", "copies"))
 
 
 def ingest_metrics(messages: DataFrame) -> DataFrame:
     """Per publish hour: messages, undecodable ones, unknown keys and distinct aircraft keys."""
-    c = classify_messages(messages.select("msg_key", "msg_value", "published_at"), "msg_value")
-    key = F.col("msg_key").cast("string")
-    return (c.groupBy(F.date_trunc("hour", "published_at").alias("publish_hour"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count_if(F.col("__reason").isNotNull()).alias("corrupt"),
-                 F.count_if(key == "unknown").alias("unknown_keys"),
-                 F.countDistinct(F.when(key != "unknown", key)).alias("distinct_keys")))
+    c = classify_messages(messages.select("msg_key", "msg_value", "published_at"), "msg_value") \
+        .selectExpr("date_trunc('HOUR', published_at) AS publish_hour",
+                    "CAST(msg_key AS STRING) AS k", "__reason")
+    return c.groupBy("publish_hour").agg(
+        F.expr("count(1) AS messages"), F.expr("count_if(__reason IS NOT NULL) AS corrupt"),
+        F.expr("count_if(k = 'unknown') AS unknown_keys"),
+        F.expr("count(DISTINCT CASE WHEN k != 'unknown' THEN k END) AS distinct_keys"))

@@ -10,10 +10,9 @@ silently lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
-from aerolens.sources.messages import decode_messages, encode_messages, iso_utc
+from aerolens.sources.messages import decode_messages, encode_messages, iso_utc_sql
 from aerolens.sources.snapshots import decode_snapshots, filter_bbox, snapshot_rejects
 
 
@@ -24,7 +23,7 @@ def snapshot_messages(stored: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) ->
     response; empty responses publish nothing.
     """
     vectors = filter_bbox(decode_snapshots(stored), cfg)
-    return encode_messages(vectors, iso_utc(F.current_timestamp())) \
+    return encode_messages(vectors, iso_utc_sql("current_timestamp()")) \
         .select("snapshot_id", "key", "value")
 
 
@@ -49,5 +48,5 @@ def publish_snapshots(stored: DataFrame, topic_path: str, quarantine_path: str,
     write_messages(snapshot_messages(stored, cfg), topic_path)
     published = spark.read.parquet(topic_path)
     decoded = decode_messages(published, "value", keep=["snapshot_id", "key"])
-    return decoded.select("snapshot_id", F.col("key").cast("string").alias("msg_key"),
-                          *[c for c in decoded.columns if c not in ("snapshot_id", "key")])
+    return decoded.selectExpr("snapshot_id", "CAST(key AS STRING) AS msg_key",
+                              *[c for c in decoded.columns if c not in ("snapshot_id", "key")])

@@ -8,53 +8,47 @@ becomes NULL instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
-from aerolens.functions import in_box, trim_text
+from aerolens.functions import in_box_sql, trim_text_sql
 from aerolens.functions.jsonvalues import (
-    variant_bool,
-    variant_double,
-    variant_list_json,
-    variant_long,
-    variant_string,
+    variant_bool_sql,
+    variant_double_sql,
+    variant_list_json_sql,
+    variant_long_sql,
+    variant_string_sql,
 )
 from aerolens.schemas import STATE_FIELDS, VECTOR_COLUMNS
 
-_TYPED = {"string": variant_string, "double": variant_double, "bigint": variant_long,
-          "boolean": variant_bool}
+_TYPED = {"string": variant_string_sql, "double": variant_double_sql,
+          "bigint": variant_long_sql, "boolean": variant_bool_sql}
+_IS_OBJECT = "(__doc IS NOT NULL AND startswith(schema_of_variant(__doc), 'OBJECT'))"
+_STATES = "try_variant_get(__doc, '$.states', 'array<variant>')"
+_API_TIME = "try_variant_get(__doc, '$.time', 'bigint') AS api_time"
 
 
 def _parsed(df: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("payload"))
-    return df.withColumn("__doc", v)
-
-
-def _is_object(v: Column) -> Column:
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    return df.selectExpr("*", "try_parse_json(payload) AS __doc")
 
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """Stored responses whose payload is not a JSON object (quarantined, counted)."""
-    doc = _parsed(snapshots)
-    return (doc.where(~F.coalesce(_is_object(F.col("__doc")), F.lit(False)))
-            .select("snapshot_id", "poll_timestamp",
-                    F.when(F.col("__doc").isNull(), "unparseable_json")
-                    .otherwise("not_an_object").alias("reason")))
+    return (_parsed(snapshots).where(f"NOT coalesce({_IS_OBJECT}, false)")
+            .selectExpr("snapshot_id", "poll_timestamp",
+                        "CASE WHEN __doc IS NULL THEN 'unparseable_json' "
+                        "ELSE 'not_an_object' END AS reason"))
 
 
-def _vector_fields(vec: Column) -> list[Column]:
-    """The 17 typed state fields from a vector (array of variants)."""
-    out = []
+def _vector_fields_sql(arr: str) -> list[str]:
+    """The 17 typed state fields from a vector (an array of variants)."""
     types = dict(STATE_FIELDS)
+    out = []
     for i, name in enumerate(VECTOR_COLUMNS):
-        elem = F.get(vec, i)
-        if name == "sensors":
-            col = variant_list_json(elem)
-        else:
-            col = _TYPED[types[name].simpleString()](elem)
-        out.append(col.alias(name))
+        elem = f"get({arr}, {i})"
+        sql = variant_list_json_sql(elem) if name == "sensors" else \
+            _TYPED[types[name].simpleString()](elem)
+        out.append(f"{sql} AS {name}")
     return out
 
 
@@ -66,23 +60,21 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     ``vector_index`` is the 0-based position in ``states``; ``api_time`` is
     the server time of the response.
     """
-    doc = _parsed(snapshots)
-    states = F.try_variant_get(F.col("__doc"), "$.states", "array<variant>")
-    exploded = doc.select(
-        "snapshot_id", "poll_timestamp",
-        F.try_variant_get(F.col("__doc"), "$.time", "bigint").alias("api_time"),
-        F.posexplode(states).alias("vector_index", "__vec"))
-    vec = F.try_variant_get(F.col("__vec"), "$", "array<variant>")
-    return (exploded.withColumn("__arr", vec)
-            .where(F.size("__arr") >= len(VECTOR_COLUMNS))
-            .select("snapshot_id", F.col("vector_index").cast("long").alias("vector_index"),
-                    *_vector_fields(F.col("__arr")), "poll_timestamp", "api_time"))
+    exploded = _parsed(snapshots).selectExpr(
+        "snapshot_id", "poll_timestamp", _API_TIME,
+        f"posexplode({_STATES}) AS (vector_index, __vec)")
+    arrays = exploded.selectExpr(
+        "snapshot_id", "poll_timestamp", "api_time", "vector_index",
+        "try_variant_get(__vec, '$', 'array<variant>') AS __arr") \
+        .where(f"size(__arr) >= {len(VECTOR_COLUMNS)}")
+    return arrays.selectExpr("snapshot_id", "CAST(vector_index AS BIGINT) AS vector_index",
+                             *_vector_fields_sql("__arr"), "poll_timestamp", "api_time")
 
 
 def filter_bbox(df: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Vectors inside the polling box, edges included; NULL positions drop."""
-    return df.where(in_box(F.col("latitude"), F.col("longitude"), cfg.box_lat_min,
-                           cfg.box_lat_max, cfg.box_lon_min, cfg.box_lon_max))
+    return df.where(in_box_sql("latitude", "longitude", cfg.box_lat_min, cfg.box_lat_max,
+                               cfg.box_lon_min, cfg.box_lon_max))
 
 
 def preview_snapshots(snapshots: DataFrame, n: int = 3) -> DataFrame:
@@ -92,29 +84,22 @@ def preview_snapshots(snapshots: DataFrame, n: int = 3) -> DataFrame:
     vectors gives one row with ``position`` and the aircraft columns NULL.
     Payloads that are not JSON objects give no rows.
     """
-    doc = _parsed(snapshots).where(_is_object(F.col("__doc")))
-    states = F.try_variant_get(F.col("__doc"), "$.states", "array<variant>")
-    base = doc.select(
-        "snapshot_id",
-        F.try_variant_get(F.col("__doc"), "$.time", "bigint").alias("api_time"),
-        F.coalesce(F.size(states), F.lit(0)).cast("long").alias("vector_count"),
-        F.slice(states, 1, n).alias("__head"))
-    rows = base.select("snapshot_id", "api_time", "vector_count",
-                       F.posexplode_outer("__head").alias("__pos", "__vec"))
-    arr = F.try_variant_get(F.col("__vec"), "$", "array<variant>")
-
-    def at(i: int) -> Column:
-        return F.get(arr, i)
-
-    callsign = F.coalesce(trim_text(variant_string(at(1))), F.lit(""))
-    has = F.col("__pos").isNotNull()
-    return rows.select(
-        "snapshot_id", "api_time", "vector_count",
-        (F.col("__pos") + 1).cast("long").alias("position"),
-        variant_string(at(0)).alias("icao24"),
-        F.when(has, callsign).alias("callsign"),
-        variant_string(at(2)).alias("origin_country"),
-        variant_double(at(5)).alias("longitude"),
-        variant_double(at(6)).alias("latitude"),
-        variant_double(at(7)).alias("baro_altitude"),
-        variant_double(at(9)).alias("velocity"))
+    rows = _parsed(snapshots).where(_IS_OBJECT).selectExpr(
+        "snapshot_id", _API_TIME,
+        f"CAST(coalesce(size({_STATES}), 0) AS BIGINT) AS vector_count",
+        f"posexplode_outer(slice({_STATES}, 1, {int(n)})) AS (__pos, __vec)")
+    arrays = rows.selectExpr("*", "try_variant_get(__vec, '$', 'array<variant>') AS __arr")
+
+    def at(i: int) -> str:
+        return f"get(__arr, {i})"
+
+    callsign = f"coalesce({trim_text_sql(variant_string_sql(at(1)))}, '')"
+    return arrays.selectExpr(
+        "snapshot_id", "api_time", "vector_count", "CAST(__pos + 1 AS BIGINT) AS position",
+        f"{variant_string_sql(at(0))} AS icao24",
+        f"CASE WHEN __pos IS NOT NULL THEN {callsign} END AS callsign",
+        f"{variant_string_sql(at(2))} AS origin_country",
+        f"{variant_double_sql(at(5))} AS longitude",
+        f"{variant_double_sql(at(6))} AS latitude",
+        f"{variant_double_sql(at(7))} AS baro_altitude",
+        f"{variant_double_sql(at(9))} AS velocity")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA
 from aerolens.sources.lake import lake_partitions
@@ -29,10 +28,9 @@ class DrainPaths:
 
 def quarantined(stream: DataFrame) -> DataFrame:
     """Undecodable messages with their reason (stream or batch)."""
-    c = classify_messages(stream, "msg_value")
-    return c.where(F.col("__reason").isNotNull()).select(
-        "msg_partition", "msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
-        F.col("__reason").alias("reason"), "published_at")
+    return classify_messages(stream, "msg_value").where("__reason IS NOT NULL").selectExpr(
+        "msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
+        "__reason AS reason", "published_at")
 
 
 def start_drain(stream: DataFrame, paths: DrainPaths, available_now: bool = True,

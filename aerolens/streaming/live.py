@@ -45,15 +45,15 @@ class LivePaths:
 def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[str, str, str]]:
     """Land one micro-batch in the lake; returns the (year, month, day) folders it touched."""
     landed = (lake_partitions(decode_messages(batch))
-              .withColumn("batch_id", F.lit(batch_id).cast("long"))
+              .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
               .persist(StorageLevel.MEMORY_AND_DISK))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
      .parquet(paths.lake))
-    bad = classify_messages(batch, "msg_value").where(F.col("__reason").isNotNull())
-    (bad.select("msg_partition", "msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
-                F.col("__reason").alias("reason"), "published_at",
-                F.lit(batch_id).cast("long").alias("batch_id"))
+    bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")
+    (bad.selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
+                    "__reason AS reason", "published_at",
+                    f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(paths.quarantine))
     days = landed.select("year", "month", "day").distinct().collect()
@@ -67,9 +67,9 @@ def reload_days(spark, days: Sequence[tuple[str, str, str]], paths: LivePaths) -
         return
     lake = (spark.read.schema(LIVE_LAKE_SCHEMA).option("basePath", paths.lake)
             .parquet(paths.lake))
-    folder = F.concat_ws("-", "year", "month", "day")
-    rows = normalize_for_load(lake.where(folder.isin([f"{y}-{m}-{d}" for y, m, d in days])))
-    write_raw_days(rows.where(F.col("ingested_at").isNotNull()), paths.raw)
+    wanted = ", ".join(f"'{y}-{m}-{d}'" for y, m, d in days)
+    rows = normalize_for_load(lake.where(f"concat_ws('-', year, month, day) IN ({wanted})"))
+    write_raw_days(rows.where("ingested_at IS NOT NULL"), paths.raw)
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, paths: LivePaths, checks: Sequence[Check],
@@ -132,7 +132,7 @@ def refresh_active_mart(spark, paths: LivePaths, checks: Sequence[Check],
     if not upstream_ok:
         return False
     raw = read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
-    recent = stage_states(raw, cfg, prefilter=marts.seen_since(as_of, cfg))
+    recent = stage_states(raw, cfg, prefilter=marts.seen_since_sql(as_of, cfg))
     active = marts.active_aircraft(recent, as_of, cfg).checkpoint(eager=True)
     own = [c for c in checks if c.relation == "active_aircraft"]
     if any(n for n in count_failures(active, own).values()):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
-from aerolens.functions import hour_floor
+from aerolens.functions import hour_floor_sql
 from aerolens.operators import marts, reports
 from aerolens.operators.staging import (
     RAW_COLUMNS,
@@ -158,11 +158,12 @@ def refresh_hourly_counts(spark: SparkSession, paths: StatePaths,
                           parts: list[tuple[dt.date, int]], cfg: AirportConfig) -> None:
     days = sorted({d for d, _ in parts})
     staged = staged_for_days(spark, paths.store, days, cfg)
-    counts = (marts.within_radius(staged, cfg)
-              .groupBy(hour_floor(F.col("ingested_at")).alias("traffic_hour"))
-              .agg(F.countDistinct("icao24").alias("unique_aircraft_count"),
-                   F.count(F.lit(1)).alias("total_observations"))
-              .withColumn("traffic_date", F.to_date("traffic_hour"))
+    near = marts.within_radius(staged, cfg).selectExpr(
+        "icao24", hour_floor_sql("ingested_at") + " AS traffic_hour")
+    counts = (near.groupBy("traffic_hour")
+              .agg(F.expr("count(DISTINCT icao24) AS unique_aircraft_count"),
+                   F.expr("count(1) AS total_observations"))
+              .selectExpr("*", "to_date(traffic_hour) AS traffic_date")
               .checkpoint(eager=True))
     replace_partitions(counts, paths.hourly_counts, ["traffic_date"], [(d,) for d in days])
 
@@ -213,12 +214,12 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
 
 def record_metric_partials(batch: DataFrame, batch_id: int, path: str) -> None:
     """Per publish hour and key counters of one batch, stored under its batch id."""
-    c = classify_messages(batch, "msg_value")
-    partial = (c.groupBy(F.date_trunc("hour", "published_at").alias("publish_hour"),
-                         F.col("msg_key").cast("string").alias("msg_key"))
-               .agg(F.count(F.lit(1)).alias("messages"),
-                    F.count_if(F.col("__reason").isNotNull()).alias("corrupt"))
-               .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    c = classify_messages(batch, "msg_value").selectExpr(
+        "date_trunc('HOUR', published_at) AS publish_hour", "CAST(msg_key AS STRING) AS msg_key",
+        "__reason")
+    partial = (c.groupBy("publish_hour", "msg_key")
+               .agg(F.expr("count(1) AS messages"), F.expr("count_if(__reason IS NOT NULL) AS corrupt"))
+               .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id"))
     (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
@@ -226,13 +227,12 @@ def record_metric_partials(batch: DataFrame, batch_id: int, path: str) -> None:
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Topic counters per publish hour from the stored per-batch partials."""
     p = read_table_or_empty(spark, path, METRIC_PARTIALS_SCHEMA)
-    key = F.col("msg_key")
-    return (p.groupBy("publish_hour")
-            .agg(F.sum("messages").cast("long").alias("messages"),
-                 F.sum("corrupt").cast("long").alias("corrupt"),
-                 F.sum(F.when(key == "unknown", F.col("messages")).otherwise(0)).cast("long")
-                 .alias("unknown_keys"),
-                 F.countDistinct(F.when(key != "unknown", key)).alias("distinct_keys")))
+    return p.groupBy("publish_hour").agg(
+        F.expr("CAST(sum(messages) AS BIGINT) AS messages"),
+        F.expr("CAST(sum(corrupt) AS BIGINT) AS corrupt"),
+        F.expr("CAST(sum(CASE WHEN msg_key = 'unknown' THEN messages ELSE 0 END) AS BIGINT) "
+               "AS unknown_keys"),
+        F.expr("count(DISTINCT CASE WHEN msg_key != 'unknown' THEN msg_key END) AS distinct_keys"))
 
 
 MARTS = ("hourly_counts", "country_distribution", "holding_events", "positions", "metrics")

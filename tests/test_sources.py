@@ -126,7 +126,7 @@ def test_encode_then_decode_is_lossless(spark, values):
     rows = [tuple(v.get(n) for n in names) for v in values]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MESSAGE_SCHEMA.fields[:-1])
     df = spark.createDataFrame(rows, schema).withColumn("rid", F.monotonically_increasing_id())
-    enc = messages.encode_messages(df, F.lit("2025-03-03T10:00:00.000000+00:00"))
+    enc = messages.encode_messages(df, "'2025-03-03T10:00:00.000000+00:00'")
     dec = messages.decode_messages(enc, "value", keep=["rid"])
     got = sorted(tuple(r) for r in dec.drop("ingested_at").collect())
     want = sorted(tuple(r) for r in df.select("rid", *names).collect())
@@ -139,8 +139,7 @@ def test_lake_partitions_use_each_rows_time(spark):
         "ingested_at string")
     for c in MESSAGE_SCHEMA.fieldNames()[:-1]:
         df = df.withColumn(c, F.lit(None).cast(MESSAGE_SCHEMA[c].dataType))
-    clock = F.lit(dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc))
-    parts = [tuple(r) for r in lake.lake_partitions(df, clock)
+    parts = [tuple(r) for r in lake.lake_partitions(df, "TIMESTAMP'2025-01-02 03:04:05'")
              .select("year", "month", "day", "hour").collect()]
     assert parts == [("2025", "03", "03", "23"), ("2025", "03", "04", "00"),
                      ("2025", "01", "02", "03"), ("2025", "01", "02", "03")]

@@ -19,7 +19,7 @@ from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
-from aerolens.sources.tables import read_table
+from aerolens.sources.tables import read_table, spread
 from aerolens.streaming import drain, live, state, topic
 
 # Reference time of the live-map jobs: the end of the recorded span.
@@ -203,7 +203,7 @@ def approx_altitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def decode_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed state row per vector of the stored poll responses."""
     use_utc(spark)
-    return snapshots.decode_snapshots(read_table(spark, tables_dir, "state_snapshots"))
+    return snapshots.decode_snapshots(spread(read_table(spark, tables_dir, "state_snapshots")))
 
 
 def preview_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def poll_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     run = new_run_dir(spark, "poll_to_messages")
-    stored = read_table(spark, tables_dir, "state_snapshots")
+    stored = spread(read_table(spark, tables_dir, "state_snapshots"))
     published = publish.publish_snapshots(stored, f"{run}/topic", f"{run}/quarantine",
                                           DEFAULT_CONFIG)
     return published
@@ -230,7 +230,7 @@ def poll_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the state topic that cannot be decoded, with the reason."""
     use_utc(spark)
-    return messages.bad_messages(read_table(spark, tables_dir, "state_messages"))
+    return messages.bad_messages(spread(read_table(spark, tables_dir, "state_messages")))
 
 
 def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish hour counters of the state topic."""
     use_utc(spark)
-    return messages.ingest_metrics(read_table(spark, tables_dir, "state_messages"))
+    return messages.ingest_metrics(spread(read_table(spark, tables_dir, "state_messages")))
 
 
 def misfiled_lake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,9 +345,11 @@ def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _state_run(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]):
     stream = _topic(spark, tables_dir)
     run = new_run_dir(spark, name)
+    # The whole topic is caught up in one run, so the store is partitioned by day.
     paths = state.StatePaths(f"{run}/store", f"{run}/hourly_counts",
                              f"{run}/country_distribution", f"{run}/holding_events",
-                             f"{run}/positions", f"{run}/metrics", f"{run}/checkpoint")
+                             f"{run}/positions", f"{run}/metrics", f"{run}/checkpoint",
+                             store_parts=("ingested_date",))
     q = state.start_state_stream(stream, paths, outputs, DEFAULT_CONFIG, available_now=True)
     q.awaitTermination()
     if q.exception() is not None:

@@ -54,7 +54,7 @@ def lake_partitions(df: DataFrame, clock_sql: str = "current_timestamp()") -> Da
 
 def write_lake(df: DataFrame, path: str) -> None:
     """Append rows as Snappy Parquet under their hour folders."""
-    (df.select(*LAKE_SCHEMA.fieldNames()).write.mode("append")
+    (df.select(*LAKE_SCHEMA.fieldNames()).hint("rebalance", *LAKE_PARTITIONS).write.mode("append")
      .partitionBy(*LAKE_PARTITIONS).option("compression", "snappy").parquet(path))
 
 
@@ -117,7 +117,8 @@ class LoadResult:
 
 def write_raw_days(rows: DataFrame, raw_path: str) -> None:
     """Replace exactly the ``ingested_date`` partitions present in ``rows``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "ingested_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingested_date").parquet(raw_path))
 
 

@@ -19,7 +19,6 @@ from aerolens.schemas import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
 CORRUPT = "_corrupt_record"
-_BOOL_FIELDS = [f.name for f in MESSAGE_SCHEMA.fields if isinstance(f.dataType, T.BooleanType)]
 
 
 def message_key_sql(icao24: str) -> str:
@@ -47,7 +46,6 @@ def iso_utc_sql(ts: str) -> str:
 
 # Every field parsed as text, so no field value can make the record unreadable.
 _TEXT_DDL = ", ".join(f"`{n}` STRING" for n in MESSAGE_COLUMNS) + f", `{CORRUPT}` STRING"
-_BOOL_DDL = ", ".join(f"`{n}` BOOLEAN" for n in _BOOL_FIELDS) + f", `{CORRUPT}` STRING"
 _OPTIONS_SQL = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT}')"
 _REASON_SQL = (
     "CASE WHEN NOT is_valid_utf8(__text) THEN 'invalid_utf8' "
@@ -74,14 +72,11 @@ def _typed_fields_sql() -> list[str]:
         elif isinstance(f.dataType, T.DoubleType):
             sql = text_double_sql(raw)
         else:
-            # Booleans count only as JSON true/false: parse them typed, falling
-            # back to a one-field parse when another boolean field made the
-            # typed record corrupt.
-            typed = f"from_json(__text, '{_BOOL_DDL}', {_OPTIONS_SQL})"
-            single = f"from_json(__text, '`{f.name}` BOOLEAN', {_OPTIONS_SQL})"
-            sql = (f"CASE WHEN {text_bool_sql(raw)} IS NOT NULL THEN "
-                   f"CASE WHEN {typed}.{CORRUPT} IS NULL THEN {typed}.`{f.name}` "
-                   f"ELSE {single}.`{f.name}` END END")
+            # Booleans count only as JSON true/false: a quoted "true" is text.
+            # In valid JSON the key followed by a quote can only be that field
+            # holding a string (quotes inside strings are escaped).
+            quoted = f"__text RLIKE '\"{f.name}\"[ \\t\\r\\n]*:[ \\t\\r\\n]*\"'"
+            sql = f"CASE WHEN NOT ({quoted}) THEN {text_bool_sql(raw)} END"
         out.append(f"{sql} AS {f.name}")
     return out
 

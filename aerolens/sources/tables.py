@@ -12,3 +12,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input with fewer partitions than the cluster has cores.
+
+    A source stored as one large row group, or a micro-batch read from one
+    file, would otherwise run CPU-heavy decoding in a single task.  Inputs
+    that already have enough partitions are returned unchanged, so large
+    sources pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

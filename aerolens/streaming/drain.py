@@ -36,7 +36,9 @@ def quarantined(stream: DataFrame) -> DataFrame:
 def start_drain(stream: DataFrame, paths: DrainPaths, available_now: bool = True,
                 processing_time: str = "1 minute"):
     """Start the lake and quarantine queries; returns both streaming queries."""
-    landed = lake_partitions(decode_messages(stream)).select(*LAKE_SCHEMA.fieldNames())
+    # Clustering by hour folder writes one file per folder and batch.
+    landed = (lake_partitions(decode_messages(stream)).select(*LAKE_SCHEMA.fieldNames())
+              .hint("rebalance", *LAKE_PARTITIONS))
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     lake_q = (landed.writeStream.format("parquet").outputMode("append")
               .option("compression", "snappy")

@@ -27,6 +27,7 @@ from aerolens.operators.quality import Check
 from aerolens.plans.build import run_build
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
 from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
+from aerolens.sources.tables import spread
 from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -44,10 +45,12 @@ class LivePaths:
 
 def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[str, str, str]]:
     """Land one micro-batch in the lake; returns the (year, month, day) folders it touched."""
+    batch = spread(batch)
     landed = (lake_partitions(decode_messages(batch))
               .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
               .persist(StorageLevel.MEMORY_AND_DISK))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
      .parquet(paths.lake))
     bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")

@@ -29,6 +29,7 @@ from aerolens.functions import hour_floor_sql
 from aerolens.operators import marts, reports
 from aerolens.operators.staging import (
     RAW_COLUMNS,
+    RAW_TIE_ORDER,
     STAGED_TIE_ORDER,
     dedupe_polls,
     enrich,
@@ -43,7 +44,8 @@ from aerolens.schemas import (
 )
 from aerolens.sources.lake import parse_instant, to_raw_rows
 from aerolens.sources.messages import classify_messages, decode_messages
-from aerolens.streaming.tables import read_table_or_empty, replace_partitions
+from aerolens.sources.tables import spread
+from aerolens.streaming.tables import path_exists, read_table_or_empty, replace_partitions
 
 STORE_PARTS = ["ingested_date", "ingest_hour"]
 STORE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
@@ -64,6 +66,14 @@ METRIC_PARTIALS_SCHEMA = columns(
 
 @dataclass(frozen=True)
 class StatePaths:
+    """Folders of the stream-fed tables.
+
+    ``store_parts`` is the store's partitioning: by ingest date and hour for
+    live minute batches (a batch rewrites only the hours it touches), or by
+    date alone for catch-up runs whose batches span many days (fewer, larger
+    partitions and files).
+    """
+
     store: str
     hourly_counts: str
     country_distribution: str
@@ -71,6 +81,7 @@ class StatePaths:
     positions: str
     metrics: str
     checkpoint: str
+    store_parts: tuple[str, ...] = ("ingested_date", "ingest_hour")
 
 
 def raw_rows(batch: DataFrame) -> DataFrame:
@@ -94,17 +105,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
-                     key_horizon_days: int | None = None) -> list[tuple[dt.date, int]]:
-    """Merge valid raw rows into the store; returns the (date, hour) partitions that changed.
+                     key_horizon_days: int | None = None,
+                     store_parts: tuple[str, ...] = STORE_PARTS) -> list[tuple]:
+    """Merge valid raw rows into the store; returns the partitions that changed.
 
     ``key_horizon_days`` bounds how long after its poll a row may be ingested;
     when set, only store partitions from that many days before the batch's
     earliest poll are searched for its keys.  ``None`` searches the whole store.
     """
-    winners = dedupe_polls(filter_valid(batch_raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    if winners.isEmpty():
-        winners.unpersist()
-        return []
+    parts_cols = list(store_parts)
+    winners = _with_parts(dedupe_polls(filter_valid(batch_raw)))
+    if not path_exists(spark, path):
+        # First batch: nothing stored yet, the batch winners are the store.
+        content = winners.select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
+        return replace_partitions(content, path, parts_cols, [])
+    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     keys = winners.select(F.col("icao24").alias("k_icao24"),
                           F.col("poll_timestamp").alias("k_poll")).distinct()
     store = read_store(spark, path)
@@ -115,34 +130,33 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
             lo = dt.datetime.fromtimestamp(bounds["lo"], dt.timezone.utc).date()
             store = store.where(F.col("ingested_date")
                                 >= F.lit(lo - dt.timedelta(days=key_horizon_days)))
-    old = store.join(keys, _key_match(store, keys), "left_semi")
-    merged = _with_parts(latest_per_key(old.select(*RAW_COLUMNS).unionByName(winners),
-                                        ["icao24", "poll_timestamp"],
-                                        ["ingested_at", "last_contact"]
-                                        + [c for c in RAW_COLUMNS
-                                           if c not in ("ingested_at", "last_contact")]))
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    changed = (old.select(*STORE_PARTS).union(merged.select(*STORE_PARTS)).distinct()
-               .collect())
-    parts = [(r["ingested_date"], r["ingest_hour"]) for r in changed]
+    old = store.join(keys, _key_match(store, keys), "left_semi").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    merged = _with_parts(latest_per_key(old.select(*RAW_COLUMNS)
+                                        .unionByName(winners.select(*RAW_COLUMNS)),
+                                        ["icao24", "poll_timestamp"], RAW_TIE_ORDER))
+    parts = sorted({tuple(r) for r in old.select(*parts_cols).distinct().collect()}
+                   | {tuple(r) for r in winners.select(*parts_cols).distinct().collect()})
     full = read_store(spark, path)
-    kept = (_in_parts(full, spark, parts)
-            .join(keys, _key_match(full, keys), "left_anti"))
+    kept = _in_parts(full, spark, parts_cols, parts).join(keys, _key_match(full, keys),
+                                                          "left_anti")
     # The new partition contents are read from the store, which is about to be
     # overwritten: checkpointing cuts them loose from it first.
     content = kept.unionByName(merged).select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
-    merged.unpersist()
+    old.unpersist()
     winners.unpersist()
-    replace_partitions(content, path, STORE_PARTS, parts)
-    return parts
+    return replace_partitions(content, path, parts_cols, parts)
 
 
-def _in_parts(store: DataFrame, spark: SparkSession, parts: list[tuple[dt.date, int]]) -> DataFrame:
-    """Rows of the listed (date, hour) partitions: a partition filter on the dates,
-    then a semi-join with the (small, broadcast) list of partitions."""
-    days = sorted({d for d, _ in parts})
-    wanted = F.broadcast(spark.createDataFrame(parts, "p_date date, p_hour int"))
+def _in_parts(store: DataFrame, spark: SparkSession, parts_cols: list[str],
+              parts: list[tuple]) -> DataFrame:
+    """Rows of the listed partitions: a partition filter on the dates, then (for
+    hour partitions) a semi-join with the small, broadcast list of partitions."""
+    days = sorted({p[0] for p in parts})
     pruned = store.where(F.col("ingested_date").isin(days))
+    if parts_cols == ["ingested_date"]:
+        return pruned
+    wanted = F.broadcast(spark.createDataFrame(parts, "p_date date, p_hour int"))
     return pruned.join(wanted, (pruned["ingested_date"] == wanted["p_date"])
                        & (pruned["ingest_hour"] == wanted["p_hour"]), "left_semi")
 
@@ -155,8 +169,8 @@ def staged_for_days(spark: SparkSession, path: str, days: list[dt.date],
 
 
 def refresh_hourly_counts(spark: SparkSession, paths: StatePaths,
-                          parts: list[tuple[dt.date, int]], cfg: AirportConfig) -> None:
-    days = sorted({d for d, _ in parts})
+                          parts: list[tuple], cfg: AirportConfig) -> None:
+    days = sorted({p[0] for p in parts})
     staged = staged_for_days(spark, paths.store, days, cfg)
     near = marts.within_radius(staged, cfg).selectExpr(
         "icao24", hour_floor_sql("ingested_at") + " AS traffic_hour")
@@ -185,15 +199,17 @@ def upsert_positions(spark: SparkSession, batch_raw: DataFrame, path: str,
     a later one (``max`` over the staging tie order), so replays change nothing.
     """
     staged = enrich(dedupe_polls(filter_valid(batch_raw)), cfg)
-    if staged.isEmpty():
-        return
     latest = reports.last_known_positions(staged)
     extra = latest_per_key(staged, ["icao24"], STAGED_TIE_ORDER).select(
         "icao24", "last_contact", "time_position", "velocity", "true_track", "vertical_rate",
         "geo_altitude", "squawk", "spi", "position_source")
     fresh = (latest.join(extra, "icao24")
              .withColumn("bucket", F.pmod(F.xxhash64("icao24"), F.lit(buckets)).cast("int")))
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+    if not touched:
+        fresh.unpersist()
+        return
     current = read_table_or_empty(spark, path, POSITIONS_SCHEMA).where(F.col("bucket").isin(touched))
     both = current.unionByName(fresh.select(*POSITIONS_SCHEMA.fieldNames()))
     order = ["last_seen_at", "last_contact", "icao24", "callsign", "origin_country",
@@ -201,6 +217,7 @@ def upsert_positions(spark: SparkSession, batch_raw: DataFrame, path: str,
              "true_track", "vertical_rate", "geo_altitude", "squawk", "spi", "position_source",
              "poll_timestamp"]
     merged = latest_per_key(both, ["icao24"], order).checkpoint(eager=True)
+    fresh.unpersist()
     replace_partitions(merged, path, ["bucket"], [(b,) for b in touched])
 
 
@@ -245,7 +262,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
     spark = batch.sparkSession
     # The micro-batch is replayable from the source; persisting it only avoids
     # decoding it once per output.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
     if "metrics" in outputs:
         record_metric_partials(batch, batch_id, paths.metrics)
     rows = raw_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -256,12 +273,12 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
         rows.unpersist()
         batch.unpersist()
         return
-    parts = merge_into_store(spark, rows, paths.store, key_horizon_days)
+    parts = merge_into_store(spark, rows, paths.store, key_horizon_days, paths.store_parts)
     if not parts:
         rows.unpersist()
         batch.unpersist()
         return
-    days = sorted({d for d, _ in parts})
+    days = sorted({p[0] for p in parts})
     if "hourly_counts" in outputs:
         refresh_hourly_counts(spark, paths, parts, cfg)
     if "country_distribution" in outputs:

@@ -27,17 +27,19 @@ def partition_path(path: str, names: Sequence[str], values: Sequence) -> str:
 
 
 def replace_partitions(rows: DataFrame, path: str, part_cols: Sequence[str],
-                       partitions: Sequence[tuple]) -> None:
+                       partitions: Sequence[tuple]) -> list[tuple]:
     """Make the listed partitions of the table at ``path`` hold exactly ``rows``.
 
-    ``rows`` must only hold rows of the listed partitions and must not be read
-    from ``path`` itself (checkpoint it first).
+    ``rows`` must only hold rows of the listed partitions (or of partitions it
+    adds) and must not be read from ``path`` itself (checkpoint it first).
+    Returns every partition written or emptied.
     """
     spark = rows.sparkSession
     present = {tuple(r) for r in rows.select(*part_cols).distinct().collect()}
     if present:
-        # Clustering by the partition columns writes each partition from one task.
-        (rows.repartition(*part_cols).write.mode("overwrite")
+        # Clustering by the partition columns writes each partition from few
+        # tasks; the rebalance hint lets adaptive execution split large ones.
+        (rows.hint("rebalance", *part_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*part_cols).parquet(path))
     data_schema = T.StructType([f for f in rows.schema.fields if f.name not in part_cols])
@@ -46,6 +48,7 @@ def replace_partitions(rows: DataFrame, path: str, part_cols: Sequence[str],
         if tuple(p) not in present and path_exists(spark, target):
             spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite") \
                 .parquet(target)
+    return sorted(present | {tuple(p) for p in partitions})
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

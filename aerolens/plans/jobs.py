@@ -278,7 +278,7 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_path = f"{run}/raw"
     status = loads.backfill_days(read_table(spark, tables_dir, "lake_states"), raw_path,
                                  BACKFILL_START, BACKFILL_END, f"{run}/quarantine")
-    status = status.checkpoint(eager=True)
+    status = status.persist()
     if status.where(F.col("status") == "loaded").limit(1).count():
         build.run_build(lake.read_raw(spark, raw_path).select(*lake.RAW_SCHEMA.fieldNames()),
                         quality.declared_checks(read_table(spark, tables_dir, "declared_checks")),

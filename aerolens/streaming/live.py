@@ -136,7 +136,7 @@ def refresh_active_mart(spark, paths: LivePaths, checks: Sequence[Check],
         return False
     raw = read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
     recent = stage_states(raw, cfg, prefilter=marts.seen_since_sql(as_of, cfg))
-    active = marts.active_aircraft(recent, as_of, cfg).checkpoint(eager=True)
+    active = marts.active_aircraft(recent, as_of, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     own = [c for c in checks if c.relation == "active_aircraft"]
     if any(n for n in count_failures(active, own).values()):
         return False

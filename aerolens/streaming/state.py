@@ -117,8 +117,10 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
     winners = _with_parts(dedupe_polls(filter_valid(batch_raw)))
     if not path_exists(spark, path):
         # First batch: nothing stored yet, the batch winners are the store.
-        content = winners.select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
-        return replace_partitions(content, path, parts_cols, [])
+        content = winners.select(*STORE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        written = replace_partitions(content, path, parts_cols, [])
+        content.unpersist()
+        return written
     winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     keys = winners.select(F.col("icao24").alias("k_icao24"),
                           F.col("poll_timestamp").alias("k_poll")).distinct()
@@ -178,16 +180,18 @@ def refresh_hourly_counts(spark: SparkSession, paths: StatePaths,
               .agg(F.expr("count(DISTINCT icao24) AS unique_aircraft_count"),
                    F.expr("count(1) AS total_observations"))
               .selectExpr("*", "to_date(traffic_hour) AS traffic_date")
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     replace_partitions(counts, paths.hourly_counts, ["traffic_date"], [(d,) for d in days])
+    counts.unpersist()
 
 
 def refresh_day_mart(spark: SparkSession, name: str, path: str, store: str,
                      days: list[dt.date], cfg: AirportConfig) -> None:
     staged = staged_for_days(spark, store, days, cfg)
     mart = (marts.country_distribution(staged, cfg) if name == "country_distribution"
-            else marts.holding_events(staged, cfg)).checkpoint(eager=True)
+            else marts.holding_events(staged, cfg)).persist(StorageLevel.MEMORY_AND_DISK)
     replace_partitions(mart, path, ["ingested_date"], [(d,) for d in days])
+    mart.unpersist()
 
 
 def upsert_positions(spark: SparkSession, batch_raw: DataFrame, path: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
     session, never invented here; configure it when building the session.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, where a scratch folder is shared
+        # by every task; a cluster must name its shared folder.
+        base = tempfile.mkdtemp(prefix="aerolens-")
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: configure a shared folder (HDFS, object store "

@@ -28,6 +28,7 @@ from aerolens.plans.build import run_build
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
 from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
 from aerolens.sources.tables import spread
+from aerolens.streaming.tables import path_exists
 from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -44,24 +45,34 @@ class LivePaths:
 
 
 def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[str, str, str]]:
-    """Land one micro-batch in the lake; returns the (year, month, day) folders it touched."""
+    """Land one micro-batch in the lake; returns the (year, month, day) folders it touched.
+
+    Rows are appended under their hour folders with the batch id as the
+    innermost folder, then a marker for the batch is written.  A batch run
+    again after a failure finds its marker and is not landed twice; only a
+    failure inside the lake write itself can leave extra copies, which is
+    at-least-once delivery and is absorbed by deduplication in staging.
+    """
+    spark = batch.sparkSession
+    marker = f"{paths.lake}/_landed/batch_id={int(batch_id)}"
     batch = spread(batch)
     landed = (lake_partitions(decode_messages(batch))
               .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
               .persist(StorageLevel.MEMORY_AND_DISK))
-    (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
-     .parquet(paths.lake))
-    bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")
-    (bad.selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
-                    "__reason AS reason", "published_at",
-                    f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(paths.quarantine))
-    days = landed.select("year", "month", "day").distinct().collect()
+    days = [(r["year"], r["month"], r["day"])
+            for r in landed.select("year", "month", "day").distinct().collect()]
+    if not path_exists(spark, marker):
+        (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode("append")
+         .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
+         .parquet(paths.lake))
+        bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")
+        (bad.selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
+                        "__reason AS reason", "published_at")
+         .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={int(batch_id)}"))
+        spark.createDataFrame([(int(batch_id), len(days))], "batch_id bigint, days int") \
+            .coalesce(1).write.mode("overwrite").parquet(marker)
     landed.unpersist()
-    return [(r["year"], r["month"], r["day"]) for r in days]
+    return days
 
 
 def reload_days(spark, days: Sequence[tuple[str, str, str]], paths: LivePaths) -> None:
@@ -69,7 +80,7 @@ def reload_days(spark, days: Sequence[tuple[str, str, str]], paths: LivePaths) -
     if not days:
         return
     lake = (spark.read.schema(LIVE_LAKE_SCHEMA).option("basePath", paths.lake)
-            .parquet(paths.lake))
+            .option("pathGlobFilter", "*.parquet").parquet(f"{paths.lake}/year=*"))
     wanted = ", ".join(f"'{y}-{m}-{d}'" for y, m, d in days)
     rows = normalize_for_load(lake.where(f"concat_ws('-', year, month, day) IN ({wanted})"))
     write_raw_days(rows.where("ingested_at IS NOT NULL"), paths.raw)

@@ -100,3 +100,21 @@ def test_live_refresh_raw_equals_decoded_messages(spark, odd, topic_dir):
     same(raw, batch_raw(spark, odd))
     report = spark.read.parquet(f"{paths.marts}/check_report")
     assert report.count() == 17
+
+
+def test_live_batch_replay_changes_nothing(spark, odd):
+    from aerolens.operators.quality import declared_checks
+    from aerolens.sources.lake import read_raw
+
+    run = tempfile.mkdtemp(prefix="replay-")
+    paths = live.LivePaths(*(f"{run}/{n}" for n in ["lake", "raw", "marts", "q", "work", "ckpt"]))
+    checks = declared_checks(read_table(spark, odd, "declared_checks"))
+    batch = read_table(spark, odd, "state_messages").where("msg_offset % 2 = 0")
+    live.refresh_batch(batch, 7, paths, checks, "2025-04-28 00:00:00")
+    first = read_raw(spark, paths.raw).toPandas()
+    live.refresh_batch(batch, 7, paths, checks, "2025-04-28 00:00:00")
+    again = read_raw(spark, paths.raw).toPandas()
+    cols = list(first.columns)
+    assert rows_of(again, cols) == rows_of(first, cols)
+    expected = to_raw_rows(decode_messages(batch)).where("ingested_at IS NOT NULL").count()
+    assert len(first) == expected

@@ -17,6 +17,7 @@ from aerolens.config import DEFAULT_CONFIG
 from aerolens.operators import marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads
+from aerolens.schemas import RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table, spread
@@ -266,9 +267,9 @@ def load_lake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = lake.load_day(read_table(spark, tables_dir, "lake_states"), RELOAD_DAY, raw_path,
                            f"{run}/quarantine")
     if result.status == "skipped_no_files":
-        return spark.createDataFrame([], lake.RAW_PARTITIONED_SCHEMA)
+        return spark.createDataFrame([], RAW_PARTITIONED_SCHEMA)
     return (lake.read_raw(spark, raw_path).where(F.col("ingested_date") == F.lit(RELOAD_DAY))
-            .select(*lake.RAW_PARTITIONED_SCHEMA.fieldNames()))
+            .select(*RAW_PARTITIONED_SCHEMA.fieldNames()))
 
 
 def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  BACKFILL_START, BACKFILL_END, f"{run}/quarantine")
     status = status.persist()
     if status.where(F.col("status") == "loaded").limit(1).count():
-        build.run_build(lake.read_raw(spark, raw_path).select(*lake.RAW_SCHEMA.fieldNames()),
+        build.run_build(lake.read_raw(spark, raw_path).select(*RAW_SCHEMA.fieldNames()),
                         quality.declared_checks(read_table(spark, tables_dir, "declared_checks")),
                         f"{run}/work", SPAN_END, DEFAULT_CONFIG, gate=True,
                         publish_dir=f"{run}/marts")
@@ -339,7 +340,7 @@ def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return (lake.read_raw(spark, paths.raw)
-            .select(*lake.RAW_PARTITIONED_SCHEMA.fieldNames()))
+            .select(*RAW_PARTITIONED_SCHEMA.fieldNames()))
 
 
 def _state_run(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]):
@@ -406,7 +407,7 @@ def _reload_setup(spark: SparkSession, tables_dir: str, name: str, mart: str):
     raw_path, mart_path = f"{run}/raw", f"{run}/{mart}"
     lake.init_raw_table(raw, raw_path)
     table = lake.read_raw(spark, raw_path)
-    staged = _stage(table.select(*lake.RAW_SCHEMA.fieldNames()), DEFAULT_CONFIG)
+    staged = _stage(table.select(*RAW_SCHEMA.fieldNames()), DEFAULT_CONFIG)
     build.publish_mart(mart, build.build_mart(mart, staged, SPAN_END, DEFAULT_CONFIG), mart_path)
     old_keys = incremental.keys_of_days(table, [RELOAD_DAY]).checkpoint(eager=True)
     lake.load_day(read_table(spark, tables_dir, "lake_states"), RELOAD_DAY, raw_path,

@@ -20,7 +20,6 @@ from aerolens.schemas import (
     LAKE_PARTITIONS,
     LAKE_SCHEMA,
     MESSAGE_SCHEMA,
-    RAW_PARTITIONED_SCHEMA,
     RAW_SCHEMA,
 )
 

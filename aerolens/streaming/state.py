@@ -42,7 +42,7 @@ from aerolens.schemas import (
     HOLDING_EVENTS_SCHEMA,
     RAW_SCHEMA,
 )
-from aerolens.sources.lake import parse_instant, to_raw_rows
+from aerolens.sources.lake import to_raw_rows
 from aerolens.sources.messages import classify_messages, decode_messages
 from aerolens.sources.tables import spread
 from aerolens.streaming.tables import path_exists, read_table_or_empty, replace_partitions
@@ -326,4 +326,4 @@ def read_day_mart(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 __all__ = ["StatePaths", "start_state_stream", "process_batch", "merge_into_store",
            "active_from_store", "read_hourly_counts", "read_day_mart", "read_positions",
-           "read_metrics", "parse_instant"]
+           "read_metrics"]

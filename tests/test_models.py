@@ -4,8 +4,6 @@ import contextlib
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
-
 from aerolens.operators import marts, reports
 from aerolens.operators.staging import stage_states
 from tests.rows import raw_df, ts

@@ -68,3 +68,21 @@ def test_ungated_report_runs_every_check(spark):
     res = run_build(raw, CHECKS, f"{work}/w", "2024-01-01 10:05:00", gate=False)
     statuses = {r.check_id: r.status for r in res.report.collect()}
     assert statuses[10] == "fail" and all(s == "pass" for k, s in statuses.items() if k != 10)
+
+
+def test_live_map_refreshes_on_the_clock(spark):
+    from aerolens.sources.lake import init_raw_table
+    from aerolens.streaming import live
+
+    run = tempfile.mkdtemp(prefix="tick-")
+    paths = live.LivePaths(*(f"{run}/{n}" for n in ["lake", "raw", "marts", "q", "work", "ckpt"]))
+    rows = [{"icao24": "a", "poll_timestamp": i, "ingested_at": ts(2024, 1, 1, 10, i, 0)}
+            for i in range(3)]
+    init_raw_table(raw_df(spark, rows), paths.raw)
+    assert not live.refresh_active_mart(spark, paths, CHECKS, "2024-01-01 10:05:00")
+    live.rebuild_marts(spark, paths, CHECKS, 1, "2024-01-01 10:05:00")
+    assert live.refresh_active_mart(spark, paths, CHECKS, "2024-01-01 10:09:00")
+    active = read_mart(spark, "active_aircraft", f"{paths.marts}/active_aircraft").collect()
+    assert [(r.icao24, r.staleness_seconds) for r in active] == [("a", 420)]
+    assert live.refresh_active_mart(spark, paths, CHECKS, "2024-01-01 11:00:00")
+    assert read_mart(spark, "active_aircraft", f"{paths.marts}/active_aircraft").count() == 0

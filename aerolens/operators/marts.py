@@ -66,7 +66,9 @@ def hourly_aggregates(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) ->
         "count_if(NOT on_ground) AS airborne_aircraft_count",
         *[p for m in means for p in m.parts_sql()],
         "min(distance_km) AS min_distance_km",
-        "count(DISTINCT origin_country) AS unique_countries_count",
+        # Countries form a small bounded set, so a set size is exact and keeps
+        # this aggregate to one distinct count (no row expansion).
+        "CAST(size(collect_set(origin_country)) AS BIGINT) AS unique_countries_count",
         "count_if(altitude_band = 'approach_departure') AS __n_ad",
         "count_if(altitude_band = 'cruise') AS __n_cruise",
         "count_if(altitude_band = 'ground') AS __n_ground"])

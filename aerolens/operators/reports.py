@@ -44,7 +44,7 @@ def daily_traffic_summary(staged: DataFrame, holds: DataFrame,
         "count(DISTINCT icao24) AS unique_aircraft", "count(1) AS total_observations",
         "count_if(on_ground) AS ground_observations",
         "count_if(NOT on_ground) AS airborne_observations",
-        "count(DISTINCT origin_country) AS unique_countries"])
+        "CAST(size(collect_set(origin_country)) AS BIGINT) AS unique_countries"])
     # Busiest hour: most distinct aircraft, the earliest hour on a tie.
     per_hour = _agg(near, ["ingested_date", "hour_utc"], ["count(DISTINCT icao24) AS n"])
     busiest = _agg(per_hour, ["ingested_date"], [
@@ -80,7 +80,7 @@ def traffic_period_summary(staged: DataFrame, cfg: AirportConfig = DEFAULT_CONFI
     near = within_radius(staged, cfg).selectExpr(
         "*", traffic_period_sql("hour_utc", cfg) + " AS traffic_period")
     return _agg(near, ["ingested_date", "traffic_period"], [
-        "count(DISTINCT hour_utc) AS active_hours", "count(1) AS observations",
+        "CAST(size(collect_set(hour_utc)) AS BIGINT) AS active_hours", "count(1) AS observations",
         "count(DISTINCT icao24) AS unique_aircraft"])
 
 

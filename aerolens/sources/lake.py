@@ -69,6 +69,23 @@ def day_folder(lake: DataFrame, day: dt.date) -> DataFrame:
                       f"AND day = '{day.day:02d}'")
 
 
+def read_lake_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """The ``.parquet`` files of one day's folders (a pruned partition scan)."""
+    return day_folder(read_lake(spark, path), day)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of batches aligned by column name; duplicates stay.
+
+    A batch may carry columns the others lack (a field added later); those
+    are NULL in the other batches' rows.
+    """
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 FOLDER_DATE_SQL = "make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT))"
 
 

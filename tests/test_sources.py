@@ -189,3 +189,15 @@ def test_misfiled_rows(spark):
     rows = _lake_rows(spark, "2025-03-17", 2, ["2025-03-17T09:59:59Z", "2025-03-17T10:30:00Z"])
     got = [tuple(r) for r in lake.misfiled_lake_rows(rows).collect()]
     assert got == [(dt.datetime(2025, 3, 17, 10), dt.datetime(2025, 3, 17, 9), 1)]
+
+
+def test_union_batches_and_day_reads(spark):
+    a = spark.createDataFrame([("x", 1)], "icao24 string, n int")
+    b = spark.createDataFrame([("y", 2, "heavy"), ("y", 2, "heavy")], "icao24 string, n int, category string")
+    got = sorted(tuple(r) for r in lake.union_batches(a, b).collect())
+    assert got == [("x", 1, None), ("y", 2, "heavy"), ("y", 2, "heavy")]
+    path = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
+    lake.write_lake(_lake_rows(spark, "2025-03-17", 2), path)
+    lake.write_lake(_lake_rows(spark, "2025-03-18", 3), path)
+    assert lake.read_lake_day(spark, path, dt.date(2025, 3, 18)).count() == 3
+    assert lake.read_lake(spark, path).select("month").first().month == "03"

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from aerolens.operators import marts_sql, reports_sql
+from aerolens.sources import sources_sql
 from aerolens.plans import jobs
 from tests.oracle import assert_same
 
@@ -23,6 +24,8 @@ CASES.update({name: getattr(reports_sql, name.upper() + "_SQL") for name in [
     "duplicate_poll_report", "ingest_lag_report", "active_count_by_hour",
     "active_holding_aircraft", "staged_units", "weekly_country_share",
     "hourly_country_traffic", "aircraft_holding_history"]})
+CASES["message_replays"] = sources_sql.MESSAGE_REPLAYS_SQL
+CASES["misfiled_lake_rows"] = sources_sql.MISFILED_LAKE_ROWS_SQL
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -126,3 +126,17 @@ def test_preview_matches_python(spark, sf01):
     got = {(r.snapshot_id, r.api_time, r.vector_count, r.position)
            for r in jobs.preview_snapshots(spark, sf01).collect()}
     assert got == want
+
+
+def test_published_messages_round_trip(spark, sf01):
+    from aerolens.sources.snapshots import decode_snapshots, filter_bbox
+
+    published = jobs.poll_to_messages(spark, sf01)
+    fields = [c for c in MESSAGE_SCHEMA.fieldNames() if c != "ingested_at"]
+    got = sorted(map(repr, (tuple(r) for r in published.select("snapshot_id", *fields).collect())))
+    vectors = filter_bbox(decode_snapshots(read_table(spark, sf01, "state_snapshots")))
+    want = sorted(map(repr, (tuple(r) for r in vectors.select("snapshot_id", *fields).collect())))
+    assert got == want
+    keys = {(r.msg_key, r.icao24) for r in published.select("msg_key", "icao24").collect()}
+    assert all(k == (i if i else "unknown") for k, i in keys)
+    assert published.select("ingested_at").distinct().count() == 1

@@ -175,3 +175,36 @@ def test_active_aircraft_filters_before_shuffle(spark, sf001):
         jobs.active_aircraft(spark, sf001).explain(mode="formatted")
     pushed = buf.getvalue().split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(ingested_at" in pushed
+
+
+BATCH_JOBS = [
+    "stage_states", "hourly_traffic", "country_distribution", "holding_events",
+    "active_aircraft", "daily_traffic_summary", "weekday_hour_profile", "hourly_band_counts",
+    "traffic_period_summary", "holding_daily_summary", "hourly_holding_pressure",
+    "holding_share_by_country", "aircraft_daily_activity", "top_aircraft_daily",
+    "last_known_positions", "new_aircraft_daily", "rejected_rows_report",
+    "duplicate_poll_report", "ingest_lag_report", "active_count_by_hour",
+    "active_holding_aircraft", "staged_units", "weekly_country_share", "hourly_country_traffic",
+    "aircraft_holding_history", "approx_hourly_aircraft", "approx_daily_country_aircraft",
+    "approx_altitude_quantiles", "decode_snapshots", "preview_snapshots", "bad_messages",
+    "message_replays", "ingest_metrics", "misfiled_lake_rows"]
+
+
+def test_every_batch_plan_stays_in_the_jvm(spark, sf001):
+    from aerolens.plans import jobs
+
+    for name in BATCH_JOBS:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_deduplication_reduces_before_the_shuffle(spark, sf001):
+    from aerolens.plans import jobs
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        jobs.stage_states(spark, sf001).explain()
+    plan = buf.getvalue()
+    partial = plan.index("row_number(), 1, Partial")
+    exchange = plan.index("Exchange hashpartitioning(icao24")
+    assert exchange < partial  # the partial top-1 sits below (before) the shuffle

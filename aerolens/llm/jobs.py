@@ -7,17 +7,28 @@ its operator decided for every row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolens.llm.common import words
+from aerolens.llm.mixing import mix_sources
+from aerolens.llm.packing import pack_documents
 from aerolens.llm.quality import judge_documents
 from aerolens.llm.sharding import shuffle_into_shards
+from aerolens.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, by language."""
     return judge_documents(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
@@ -31,3 +42,20 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     placed = shuffle_into_shards(sized, "doc_id", shards=24, seed=7)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles and its group within three bits."""
+    return near_duplicates(_table(spark, tables, "documents"), shingle=3, radius=3)
+
+
+def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words the mix takes of every document when sources weigh 5, 2, 1 in turn."""
+    sized = _table(spark, tables, "documents").select("doc_id", "source", F.size(words(F.col("text"))).alias("size"))
+    mixed = mix_sources(sized, "doc_id", "source", "size")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document cut and packed into sequences of 2048 tokens."""
+    return pack_documents(_table(spark, tables, "documents"), default_tokenizer())

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import words
+from aerolens.llm.licenses import license_passages
 from aerolens.llm.mixing import mix_sources
 from aerolens.llm.packing import pack_documents
 from aerolens.llm.quality import judge_documents
 from aerolens.llm.sharding import shuffle_into_shards
 from aerolens.llm.simhash import near_duplicates
+from aerolens.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,3 +61,14 @@ def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document cut and packed into sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables, "documents"), default_tokenizer())
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and template matches in every document."""
+    return license_passages(_table(spark, tables, "documents")).drop("passages")
+
+
+def detect_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids, by checksum, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"), held_out=held_out)

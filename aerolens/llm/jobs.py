@@ -17,6 +17,7 @@ from aerolens.llm.licenses import license_passages
 from aerolens.llm.mixing import mix_sources
 from aerolens.llm.packing import pack_documents
 from aerolens.llm.quality import judge_documents
+from aerolens.llm.repeats import remove_repeats
 from aerolens.llm.sharding import shuffle_into_shards
 from aerolens.llm.simhash import near_duplicates
 from aerolens.llm.toxicity import score_toxicity
@@ -72,3 +73,8 @@ def detect_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids, by checksum, is never learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     return score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"), held_out=held_out)
+
+
+def remove_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that occur more than once are removed."""
+    return remove_repeats(_table(spark, tables, "documents"), length=200)

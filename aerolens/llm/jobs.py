@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import words
+from aerolens.llm.covertree import similar_vectors
 from aerolens.llm.licenses import license_passages
 from aerolens.llm.mixing import mix_sources
 from aerolens.llm.packing import pack_documents
@@ -78,3 +79,8 @@ def detect_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that occur more than once are removed."""
     return remove_repeats(_table(spark, tables, "documents"), length=200)
+
+
+def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, and its component."""
+    return similar_vectors(_table(spark, tables, "embeddings"), cosine=0.95)

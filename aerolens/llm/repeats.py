@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerolens.llm.common import written
 
@@ -199,30 +200,36 @@ def strip(text: bytes, stretches: list[tuple[int, int]]) -> tuple[list[bytes], i
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200,
-                   keep_text: bool = False) -> DataFrame:
+                   keep_text: bool = False, carry: list[str] | None = None) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept_sha256) for every document, with ``keep_text`` also kept_text.
 
     Every byte covered by a ``length``-byte string that starts anywhere else too is
     removed, in all its places.  A null text counts as empty.  Keys must be unique and not null.
-    kept_text drops characters of which only a part is left.
+    kept_text drops characters of which only a part is left.  ``carry`` names columns to return as they are.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    found = (repeated_stretches(texts, length).groupBy("id")
+    carried = docs.select(F.struct(*(carry or [key])).alias("carried")).schema
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"),
+                        F.struct(*(carry or [key])).alias("carried"))
+    found = (repeated_stretches(texts.select("id", "text"), length).groupBy("id")
              .agg(F.collect_set(F.struct("start", "end")).alias("stretches")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, body, stretches in zip(*batch.columns):
+            for doc, body, stretches in zip(batch.column(0), batch.column(1), batch.column(3)):
                 body = body.as_py() or b""
                 kept, removed, spans = strip(body, [(s["start"], s["end"]) for s in stretches.as_py() or ()])
                 left = b"".join(kept)
                 rows.append((doc.as_py(), len(body), removed, spans, hashlib.sha256(left).hexdigest(),
                              *([left.decode(errors="ignore")] if keep_text else [])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * len(schema), schema)], schema=schema)
+            columns = [pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * len(schema), schema)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(2)], [*schema.names, "carried"])
 
     schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), *([("kept_text", pa.string())] if keep_text else [])])
-    out = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * keep_text
-    return texts.join(found, "id", "left").mapInArrow(apply, out).withColumnRenamed("id", key)
+    out = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+                             + ", kept_text string" * keep_text)
+    out.fields += carried.fields
+    out.names += carried.names
+    return (texts.join(found, "id", "left").select("id", "text", "carried", "stretches").mapInArrow(apply, out)
+            .select(F.col("id").alias(key), *out.names[1:-1], *(f"carried.{c}" for c in carry or [])))

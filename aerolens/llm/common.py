@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,14 @@ def components(edges: DataFrame) -> DataFrame:
             return edges
         state = now
         edges = written(_towards_minimum(_towards_minimum(edges, larger=True), larger=False), "links")
+
+
+def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """For every window of ``width`` values the place of its smallest one, the leftmost if several are equal."""
+    least, place, span = values, np.arange(len(values), dtype=np.int32), 1
+    while span < width:
+        step = min(span, width - span)
+        left = least[:-step] <= least[step:]
+        least, place = np.where(left, least[:-step], least[step:]), np.where(left, place[:-step], place[step:])
+        span += step
+    return place

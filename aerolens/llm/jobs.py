@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import words
+from aerolens.llm.chaining import recurring_passages
 from aerolens.llm.covertree import similar_vectors
 from aerolens.llm.licenses import license_passages
 from aerolens.llm.mixing import mix_sources
@@ -84,3 +85,8 @@ def remove_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.95 or more, and its component."""
     return similar_vectors(_table(spark, tables, "embeddings"), cosine=0.95)
+
+
+def find_recurring_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that recur in other documents, with small changes or none."""
+    return recurring_passages(_table(spark, tables, "documents"), words=50, similarity=0.8)

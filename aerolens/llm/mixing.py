@@ -72,7 +72,9 @@ def flight(chances: list[float], sizes: list[int], draw: random.Random, held: fr
 def landing(chances: list[float], sizes: list[int]) -> list[float]:
     """The chances with the open ones rounded so that their number and then their words stay closest."""
     still = [i for i, p in enumerate(chances) if 0 < p < 1]
-    takes = np.array(list(itertools.product((0.0, 1.0), repeat=len(still)))).reshape(-1, len(still))
+    if not still:
+        return chances
+    takes = np.array(list(itertools.product((0.0, 1.0), repeat=len(still))))
     open_chances, open_sizes = np.array([chances[i] for i in still]), np.array([sizes[i] for i in still], dtype=float)
     off = np.abs(takes.sum(axis=1) - open_chances.sum())
     words = np.abs(takes @ open_sizes - open_chances @ open_sizes)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolens.llm.common import written
+from aerolens.llm.common import leftmost_minima, written
 
 GRAM = 50
 PAD = 0xFF  # never part of a UTF-8 text
@@ -62,13 +62,8 @@ def aligned_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int32, np.int32, np.int32))
     hashes = _Hashes(np.frombuffer(text, dtype=np.uint8))
     starts = np.arange(len(text) - GRAM + 1)
-    least, place = hashes.of(starts, starts + GRAM), starts.astype(np.int32)
-    grams, width, span = least, length - GRAM + 1, 1
-    while span < width:
-        step = min(span, width - span)
-        left = least[:-step] <= least[step:]
-        least, place = np.where(left, least[:-step], least[step:]), np.where(left, place[:-step], place[step:])
-        span += step
+    grams = hashes.of(starts, starts + GRAM)
+    place = leftmost_minima(grams, length - GRAM + 1)
     change = np.flatnonzero(np.diff(place)) + 1
     first = np.concatenate([[0], change])
     last = np.concatenate([change, [len(place)]]) - 1

@@ -42,9 +42,13 @@ def variant_list_json_sql(v: str) -> str:
 
 
 def text_double_sql(s: str) -> str:
-    """Numeric text to a finite double; NaN, infinities and non-numbers give NULL."""
+    """Numeric text to a finite double; NaN, infinities and non-numbers give NULL.
+
+    A cast would also read a Java type suffix as part of the number ("1.5d").
+    """
     d = f"try_cast({s} AS DOUBLE)"
-    return f"(CASE WHEN NOT isnan({d}) AND abs({d}) != double('Infinity') THEN {d} END)"
+    return (f"(CASE WHEN NOT isnan({d}) AND abs({d}) != double('Infinity') "
+            f"AND NOT rtrim({s}) RLIKE '[dDfF]$' THEN {d} END)")
 
 
 def text_long_sql(s: str) -> str:

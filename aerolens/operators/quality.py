@@ -77,3 +77,25 @@ def count_failures(df: DataFrame, checks: Sequence[Check]) -> dict[int, int]:
             dup = check_unique(df, c.column_name).agg(F.sum("n").alias("rows")).first()
             out[c.check_id] = int(dup["rows"] or 0)
     return out
+
+
+def set_aside(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
+    """Splits rows into those that keep to all checks of their relation and those that break one."""
+    tests = []
+    for check in checks:
+        column = F.col(check.column_name)
+        if check.check_kind == "not_null":
+            tests.append(column.isNull())
+        elif check.check_kind == "accepted_values":
+            tests.append(column.isNotNull() & ~column.isin(list(check.accepted_values or ())))
+        else:
+            mark = f"_repeated_{check.check_id}"
+            df = df.join(check_unique(df, check.column_name).select(F.col(check.column_name).alias(mark)),
+                         column == F.col(mark), "left")
+            tests.append(F.col(mark).isNotNull())
+    broken = F.lit(False)
+    for test in tests:
+        broken = broken | test
+    marked = df.withColumn("_broken", broken)
+    helpers = [c for c in marked.columns if c == "_broken" or c.startswith("_repeated_")]
+    return marked.where(~F.col("_broken")).drop(*helpers), marked.where("_broken").drop(*helpers)

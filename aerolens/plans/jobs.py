@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.config import DEFAULT_CONFIG
-from aerolens.operators import marts, quality, reports
+from aerolens.operators import flights, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads
 from aerolens.schemas import RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
-from aerolens.sources.tables import read_table, spread
+from aerolens.sources.tables import read_table, spread, table_path
 from aerolens.streaming import drain, live, state, topic
 
 # Reference time of the live-map jobs: the end of the recorded span.
@@ -281,13 +281,54 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  BACKFILL_START, BACKFILL_END, f"{run}/quarantine")
     status = status.persist()
     if status.where(F.col("status") == "loaded").limit(1).count():
-        build.run_build(lake.read_raw(spark, raw_path).select(*RAW_SCHEMA.fieldNames()),
-                        quality.declared_checks(read_table(spark, tables_dir, "declared_checks")),
-                        f"{run}/work", SPAN_END, DEFAULT_CONFIG, gate=True,
-                        publish_dir=f"{run}/marts")
+        _publish(lake.read_raw(spark, raw_path), quality.declared_checks(read_table(spark, tables_dir, "declared_checks")), run)
     return status
 
 
+def _publish(raw: DataFrame, checks: list[quality.Check], run: str) -> build.BuildResult:
+    """Sets aside the raw rows that break a declared check, then builds and publishes the marts.
+
+    Raises ``QualityGateError``, with the report on disk, if a check still fails.
+    """
+    good, broken = quality.set_aside(raw, [c for c in checks if c.relation == "raw"])
+    broken.write.parquet(f"{run}/set_aside")
+    return build.run_build(good.select(*RAW_SCHEMA.fieldNames()), checks, f"{run}/work", SPAN_END, DEFAULT_CONFIG,
+                           gate=True, publish_dir=f"{run}/marts", raise_on_failure=True)
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly publish of the marts without the raw rows that break a check; lists the rows published per day."""
+    run = new_run_dir(spark, "publish_marts")
+    _publish(_raw(spark, tables_dir), quality.declared_checks(read_table(spark, tables_dir, "declared_checks")), run)
+    listed = spark.read.parquet(f"{run}/set_aside").selectExpr("'quarantine' AS relation", "to_date(ingested_at) AS ingested_date")
+    for name in build.MART_NAMES:
+        day = build.MART_LAYOUT[name][0] or "CAST(NULL AS DATE)"
+        listed = listed.unionByName(build.read_mart(spark, name, f"{run}/marts/{name}").selectExpr(
+            f"'{name}' AS relation", f"{day} AS ingested_date"))
+    return listed.groupBy("relation", "ingested_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def repair_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites the lake with every row under its own ingest hour and few files per hour.
+
+    The new lake is complete before it is read; the old one stays untouched.
+    """
+    use_utc(spark)
+    path = f"{new_run_dir(spark, 'repair_lake')}/lake"
+    lake.write_lake(lake.refile(read_table(spark, tables_dir, "lake_states")), path)
+    return lake.read_lake(spark, path)
+
+
+def flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every aircraft's flights, split at gaps in contact, with the hold of each."""
+    return flights.flight_segments(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
+def arrival_departure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and departures per hour near the airport."""
+    return flights.arrival_departure_counts(_staged(spark, tables_dir), DEFAULT_CONFIG)
+
+
 # ---------------------------------------------------------------- quality
 
 def checked_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +357,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return topic.file_topic_stream(spark, tables_dir, "state_messages.parquet")
+    return topic.table_topic_stream(spark, table_path(tables_dir, "state_messages"))
 
 
 def drain_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,41 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aerolens.sources.lake import (
-    FOLDER_DATE_SQL,
-    normalize_for_load,
-    parse_instant_sql,
-    write_raw_days,
-)
+from aerolens.sources.lake import FOLDER_DATE_SQL, load_days
 
 
 def backfill_days(lake: DataFrame, raw_path: str, start: dt.date, end: dt.date,
                   quarantine_path: str | None = None) -> DataFrame:
     """Reload every day of ``[start, end]`` that has lake folders, in one pass.
 
-    One pruned scan of the range and one dynamic overwrite replace exactly the
-    days that have files; days without files keep their raw partition.
-    Returns one row per calendar day: ``loaded`` or ``skipped_no_files`` and
-    the number of rows whose ingest time parsed.
+    The days that have files are replaced, those without keep their raw
+    partition.  Returns one row per calendar day: ``loaded`` or
+    ``skipped_no_files`` and the number of rows whose ingest time parsed.
     """
-    spark = lake.sparkSession
     in_range = lake.where(f"{FOLDER_DATE_SQL} BETWEEN DATE'{start}' AND DATE'{end}'")
-    normalized = normalize_for_load(in_range)
-    parsed = parse_instant_sql("ingested_at")
-    # Per-day counts first (small), then the write of the parseable rows.
-    per_day = (in_range.selectExpr(f"{FOLDER_DATE_SQL} AS day", f"{parsed} AS ts")
-               .groupBy("day").agg(F.expr("count_if(ts IS NOT NULL) AS rows_loaded"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    if not per_day.isEmpty():
-        write_raw_days(normalized.where("ingested_at IS NOT NULL"), raw_path)
-        if quarantine_path is not None:
-            (in_range.where(f"{parsed} IS NULL").write.mode("append").parquet(quarantine_path))
-    days = spark.range(1).selectExpr(f"explode(sequence(DATE'{start}', DATE'{end}')) AS day")
-    return (days.join(per_day, "day", "left")
-            .selectExpr("day", "CASE WHEN rows_loaded IS NOT NULL THEN 'loaded' "
-                               "ELSE 'skipped_no_files' END AS status",
-                        "CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded"))
+    loaded = load_days(in_range, raw_path, quarantine_path).by_day
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    return lake.sparkSession.createDataFrame(
+        [(d, "loaded" if d in loaded else "skipped_no_files", loaded.get(d, 0)) for d in days],
+        "day date, status string, rows_loaded bigint")

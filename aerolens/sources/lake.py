@@ -10,9 +10,9 @@ a time so that reloads are idempotent.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.functions import empty_to_null_sql
@@ -22,11 +22,14 @@ from aerolens.schemas import (
     MESSAGE_SCHEMA,
     RAW_SCHEMA,
 )
+from aerolens.streaming.tables import replace_partitions
 
 # ISO-8601 date-time with a Z or +hh:mm offset, with or without a fraction.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?"
                r"(Z|[+-][0-9]{2}:[0-9]{2})$")
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
+# How a lake row was stored, not what the message said.
+STORAGE_COLUMNS = ("file_name", "batch_id")
 
 
 def parse_instant_sql(text: str) -> str:
@@ -106,10 +109,14 @@ def to_raw_rows(rows: DataFrame, *keep: str) -> DataFrame:
 def normalize_for_load(lake_rows: DataFrame) -> DataFrame:
     """Lake rows as raw rows with ``ingested_date`` taken from the folder day.
 
+    Columns the lake gained (a new message field) are carried through.
+
     Rows whose time does not parse get a NULL ``ingested_at`` here; loaders
     split them off into quarantine.
     """
-    return to_raw_rows(lake_rows, f"{FOLDER_DATE_SQL} AS ingested_date")
+    known = {*LAKE_SCHEMA.fieldNames(), *STORAGE_COLUMNS}
+    added = [f"`{c}`" for c in lake_rows.columns if c not in known]
+    return to_raw_rows(lake_rows, *added, f"{FOLDER_DATE_SQL} AS ingested_date")
 
 
 def misfiled_lake_rows(lake: DataFrame) -> DataFrame:
@@ -122,6 +129,14 @@ def misfiled_lake_rows(lake: DataFrame) -> DataFrame:
             .groupBy("folder_hour", "own_hour").agg(F.expr("count(1) AS rows")))
 
 
+def refile(lake: DataFrame) -> DataFrame:
+    """Lake rows with the folder of their own ingest hour; rows without a readable time keep theirs."""
+    own = parse_instant_sql("ingested_at")
+    parts = zip(LAKE_PARTITIONS, ("yyyy", "MM", "dd", "HH"))
+    return lake.selectExpr(*MESSAGE_SCHEMA.fieldNames(),
+                           *(f"coalesce(date_format({own}, '{form}'), {name}) AS {name}" for name, form in parts))
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Outcome of loading lake days into the raw table."""
@@ -129,6 +144,7 @@ class LoadResult:
     status: str
     rows_loaded: int
     rows_rejected: int = 0
+    by_day: dict[dt.date, int] = field(default_factory=dict)
 
 
 def write_raw_days(rows: DataFrame, raw_path: str) -> None:
@@ -152,26 +168,25 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 def load_days(lake_rows: DataFrame, raw_path: str, quarantine_path: str | None = None) -> LoadResult:
     """Load lake rows (already restricted to whole day folders) into the raw table.
 
-    Each day present replaces its raw partition in one dynamic overwrite, so a
-    rerun gives the same table.  Rows whose ingest time does not parse are
-    written to ``quarantine_path`` (when given) and counted.  With no input
-    rows nothing is touched and the status is ``skipped_no_files``.
+    Each day present replaces its raw partition, even when none of its rows is
+    left, so a rerun gives the same table.  Rows whose ingest time does not
+    parse are counted and, when ``quarantine_path`` is given, replace that day's
+    quarantine.  With no input rows nothing is touched and the status is
+    ``skipped_no_files``.
     """
-    if lake_rows.isEmpty():
+    counts = (lake_rows.selectExpr(f"{FOLDER_DATE_SQL} AS day", f"{parse_instant_sql('ingested_at')} AS ts")
+              .groupBy("day").agg(F.expr("count(ts) AS loaded"), F.expr("count_if(ts IS NULL) AS rejected")).collect())
+    if not counts:
         return LoadResult("skipped_no_files", 0, 0)
+    days = [(r["day"],) for r in counts]
     normalized = normalize_for_load(lake_rows)
-    good = normalized.where("ingested_at IS NOT NULL")
-    obs = Observation("raw_load")
-    write_raw_days(good.observe(obs, F.count(F.lit(1)).alias("rows")), raw_path)
-    loaded = int(obs.get.get("rows", 0))
-    rejected = 0
+    replace_partitions(normalized.where("ingested_at IS NOT NULL"), raw_path, ["ingested_date"], days)
     if quarantine_path is not None:
-        qobs = Observation("raw_quarantine")
-        (lake_rows.where(f"{parse_instant_sql('ingested_at')} IS NULL")
-         .observe(qobs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").parquet(quarantine_path))
-        rejected = int(qobs.get.get("rows", 0))
-    return LoadResult("loaded", loaded, rejected)
+        rejected = (lake_rows.where(f"{parse_instant_sql('ingested_at')} IS NULL")
+                    .selectExpr("*", f"{FOLDER_DATE_SQL} AS ingested_date"))
+        replace_partitions(rejected, quarantine_path, ["ingested_date"], days)
+    return LoadResult("loaded", sum(r["loaded"] for r in counts), sum(r["rejected"] for r in counts),
+                      {r["day"]: r["loaded"] for r in counts})
 
 
 def load_day(lake: DataFrame, day: dt.date, raw_path: str,

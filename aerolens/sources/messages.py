@@ -18,7 +18,6 @@ from aerolens.functions.jsonvalues import text_bool_sql, text_double_sql, text_l
 from aerolens.schemas import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
-CORRUPT = "_corrupt_record"
 
 
 def message_key_sql(icao24: str) -> str:
@@ -45,19 +44,20 @@ def iso_utc_sql(ts: str) -> str:
 
 
 # Every field parsed as text, so no field value can make the record unreadable.
-_TEXT_DDL = ", ".join(f"`{n}` STRING" for n in MESSAGE_COLUMNS) + f", `{CORRUPT}` STRING"
-_OPTIONS_SQL = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT}')"
+_TEXT_DDL = ", ".join(f"`{n}`: STRING" for n in MESSAGE_COLUMNS)
+_OPTIONS_SQL = "map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false')"
 _REASON_SQL = (
     "CASE WHEN NOT is_valid_utf8(__text) THEN 'invalid_utf8' "
-    f"WHEN NOT coalesce(__doc IS NOT NULL AND __doc.{CORRUPT} IS NULL "
-    "AND startswith(ltrim(__text), '{'), false) THEN 'malformed_json' END")
+    "WHEN __doc IS NULL THEN 'malformed_json' END")
 
 
 def classify_messages(df: DataFrame, value_col: str) -> DataFrame:
     """Adds the value as text (``__text``), its all-string parse (``__doc``) and
     the quarantine reason (``__reason``, NULL for decodable messages)."""
+    # As the only element of an array, an object may have nothing before or after it.
     parsed = df.selectExpr("*", f"CAST({value_col} AS STRING) AS __text") \
-        .selectExpr("*", f"from_json(__text, '{_TEXT_DDL}', {_OPTIONS_SQL}) AS __doc")
+        .selectExpr("*", f"from_json(concat('[', __text, ']'), 'array<struct<{_TEXT_DDL}>>', {_OPTIONS_SQL}) AS __docs") \
+        .selectExpr("* EXCEPT (__docs)", "CASE WHEN size(__docs) = 1 THEN __docs[0] END AS __doc")
     return parsed.selectExpr("*", f"{_REASON_SQL} AS __reason")
 
 
@@ -96,8 +96,8 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_replays(messages: DataFrame) -> DataFrame:
-    """Messages published more than once: same partition, key and value bytes."""
-    return (messages.groupBy("msg_partition", "msg_key", "msg_value")
+    """Messages published more than once: same partition, key and value bytes (compared by SHA-256)."""
+    return (messages.groupBy("msg_partition", "msg_key", F.sha2("msg_value", 256).alias("digest"))
             .agg(F.expr("min(msg_offset) AS first_offset"), F.expr("max(msg_offset) AS last_offset"),
                  F.expr("count(1) AS copies"))
             .where("copies > 1")

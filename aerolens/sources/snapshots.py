@@ -29,7 +29,10 @@ _API_TIME = "try_variant_get(__doc, '$.time', 'bigint') AS api_time"
 
 
 def _parsed(df: DataFrame) -> DataFrame:
-    return df.selectExpr("*", "try_parse_json(payload) AS __doc")
+    # As the only element of an array, a document may have nothing before or after it.
+    only = "try_variant_get(try_parse_json(concat('[', payload, ']')), '$', 'array<variant>')"
+    return df.selectExpr("*", f"{only} AS __docs") \
+        .selectExpr("* EXCEPT (__docs)", "CASE WHEN size(__docs) = 1 THEN __docs[0] END AS __doc")
 
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:

@@ -5,15 +5,17 @@ every day it touched is reloaded from the lake into the raw table, and the
 staging relation and marts are rebuilt behind the quality gate.  Late rows are
 never dropped: a row ingested for an old day reloads that day.
 
-Each step is idempotent for a given batch id, so when a failed batch is run
-again it rewrites the same folders instead of adding rows: the batch lands in
-its own ``batch_id`` lake partition (dynamic overwrite), day reloads replace
-whole raw partitions, and marts are replaced whole.
+Each step can be repeated for a batch id: a batch lands in ``batch_id`` folders
+of its own, which a second attempt overwrites, day reloads replace whole raw
+partitions, and marts are replaced whole.  One lock lets either a batch or the
+clock's refresh of the live map write the marts, never both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,11 +30,13 @@ from aerolens.plans.build import run_build
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
 from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
 from aerolens.sources.tables import spread
-from aerolens.streaming.tables import path_exists
+from aerolens.streaming.tables import path_exists, remove_folder
 from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
+MART_WRITER = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LivePaths:
@@ -48,13 +52,12 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[
     """Land one micro-batch in the lake; returns the (year, month, day) folders it touched.
 
     Rows are appended under their hour folders with the batch id as the
-    innermost folder, then a marker for the batch is written.  A batch run
-    again after a failure finds its marker and is not landed twice; only a
-    failure inside the lake write itself can leave extra copies, which is
-    at-least-once delivery and is absorbed by deduplication in staging.
+    innermost folder.  Markers note that a batch began and that it has landed: one
+    that landed isn't landed again, and one that only began has its own
+    folders overwritten.
     """
     spark = batch.sparkSession
-    marker = f"{paths.lake}/_landed/batch_id={int(batch_id)}"
+    marker, begun = (f"{paths.lake}/{name}/batch_id={int(batch_id)}" for name in ("_landed", "_begun"))
     batch = spread(batch)
     landed = (lake_partitions(decode_messages(batch))
               .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
@@ -62,15 +65,17 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[
     days = [(r["year"], r["month"], r["day"])
             for r in landed.select("year", "month", "day").distinct().collect()]
     if not path_exists(spark, marker):
-        (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode("append")
-         .option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
+        mode = "overwrite" if path_exists(spark, begun) else "append"
+        note = spark.createDataFrame([(int(batch_id), len(days))], "batch_id bigint, days int").coalesce(1)
+        note.write.mode("overwrite").parquet(begun)
+        (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
          .parquet(paths.lake))
         bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")
         (bad.selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
                         "__reason AS reason", "published_at")
          .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={int(batch_id)}"))
-        spark.createDataFrame([(int(batch_id), len(days))], "batch_id bigint, days int") \
-            .coalesce(1).write.mode("overwrite").parquet(marker)
+        note.write.mode("overwrite").parquet(marker)
     landed.unpersist()
     return days
 
@@ -107,8 +112,10 @@ def rebuild_marts(spark, paths: LivePaths, checks: Sequence[Check], run_id,
     leaves the previously published marts in place; the stream keeps running.
     """
     raw = read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
-    run_build(raw, checks, f"{paths.work}/build-{run_id}", as_of, cfg, gate=True,
-              publish_dir=paths.marts)
+    work = f"{paths.work}/build-{run_id}-{uuid.uuid4().hex[:8]}"
+    with MART_WRITER:
+        run_build(raw, checks, work, as_of, cfg, gate=True, publish_dir=paths.marts)
+    remove_folder(spark, work)
 
 
 def start_live_refresh(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
@@ -137,22 +144,24 @@ def refresh_active_mart(spark, paths: LivePaths, checks: Sequence[Check],
     from aerolens.operators.staging import stage_states
     from aerolens.plans.build import publish_mart
 
-    try:
-        report = spark.read.parquet(f"{paths.marts}/check_report")
-    except Exception:
+    if not path_exists(spark, f"{paths.marts}/check_report"):
         return False
+    report = spark.read.parquet(f"{paths.marts}/check_report")
     upstream_ok = report.where(F.col("relation").isin("raw", "staging")
                                & (F.col("status") != "pass")).isEmpty()
     if not upstream_ok:
         return False
-    raw = read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
+    since = marts.timestamp_literal(as_of) - F.expr(f"INTERVAL {int(cfg.active_window_minutes)} MINUTES")
+    raw = read_raw(spark, paths.raw).where(F.col("ingested_date") >= F.date_sub(F.to_date(since), 1))
+    raw = raw.select(*RAW_SCHEMA.fieldNames())
     recent = stage_states(raw, cfg, prefilter=marts.seen_since_sql(as_of, cfg))
     active = marts.active_aircraft(recent, as_of, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     own = [c for c in checks if c.relation == "active_aircraft"]
-    if any(n for n in count_failures(active, own).values()):
-        return False
-    publish_mart("active_aircraft", active, f"{paths.marts}/active_aircraft")
-    return True
+    passed = not any(count_failures(active, own).values())
+    if passed:
+        publish_mart("active_aircraft", active, f"{paths.marts}/active_aircraft")
+    active.unpersist()
+    return passed
 
 
 def run_live(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
@@ -168,7 +177,8 @@ def run_live(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
     try:
         while query.isActive and (ticks is None or n < ticks):
             time.sleep(interval_seconds)
-            refresh_active_mart(stream.sparkSession, paths, checks, None, cfg)
+            with MART_WRITER:
+                refresh_active_mart(stream.sparkSession, paths, checks, None, cfg)
             n += 1
     finally:
         query.stop()

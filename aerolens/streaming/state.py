@@ -9,14 +9,15 @@ of the store, so each mart is refreshed only for the hours or days those
 partitions cover: the hourly counts for the changed hours, the day marts
 (country distribution, holds) for the changed days.
 
-Merging is a ``max`` per key, so applying a batch twice gives the same store;
-together with partition-exact rewrites this makes every step safe to re-run
-after a failure (at-least-once delivery, exactly-once results).
+Merging is a ``max`` per key, so applying a batch twice gives the same store.
+The partitions a batch changes are noted under its id before the store is
+written, and a batch that runs again refreshes the marts for them too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,6 +37,7 @@ from aerolens.operators.staging import (
     filter_valid,
     latest_per_key,
 )
+from aerolens.plans.incremental import polled_within
 from aerolens.schemas import (
     columns,
     COUNTRY_DISTRIBUTION_SCHEMA,
@@ -105,19 +107,19 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
-                     key_horizon_days: int | None = None,
-                     store_parts: tuple[str, ...] = STORE_PARTS) -> list[tuple]:
+                     store_parts: tuple[str, ...] = STORE_PARTS,
+                     before_write: Callable[[list[tuple]], None] = lambda parts: None) -> list[tuple]:
     """Merge valid raw rows into the store; returns the partitions that changed.
 
-    ``key_horizon_days`` bounds how long after its poll a row may be ingested;
-    when set, only store partitions from that many days before the batch's
-    earliest poll are searched for its keys.  ``None`` searches the whole store.
+    ``before_write`` is told these partitions before the store changes.  Only stored rows polled in
+    the time span of the batch's own polls are searched for its keys.
     """
     parts_cols = list(store_parts)
     winners = _with_parts(dedupe_polls(filter_valid(batch_raw)))
     if not path_exists(spark, path):
         # First batch: nothing stored yet, the batch winners are the store.
         content = winners.select(*STORE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        before_write([tuple(r) for r in content.select(*parts_cols).distinct().collect()])
         written = replace_partitions(content, path, parts_cols, [])
         content.unpersist()
         return written
@@ -125,13 +127,7 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
     keys = winners.select(F.col("icao24").alias("k_icao24"),
                           F.col("poll_timestamp").alias("k_poll")).distinct()
     store = read_store(spark, path)
-    if key_horizon_days is not None:
-        bounds = winners.agg(F.min("poll_timestamp").alias("lo"),
-                             F.count_if(F.col("poll_timestamp").isNull()).alias("nulls")).first()
-        if bounds["nulls"] == 0 and bounds["lo"] is not None:
-            lo = dt.datetime.fromtimestamp(bounds["lo"], dt.timezone.utc).date()
-            store = store.where(F.col("ingested_date")
-                                >= F.lit(lo - dt.timedelta(days=key_horizon_days)))
+    store = polled_within(store, keys)
     old = store.join(keys, _key_match(store, keys), "left_semi").persist(
         StorageLevel.MEMORY_AND_DISK)
     merged = _with_parts(latest_per_key(old.select(*RAW_COLUMNS)
@@ -145,6 +141,7 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
     # The new partition contents are read from the store, which is about to be
     # overwritten: checkpointing cuts them loose from it first.
     content = kept.unionByName(merged).select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
+    before_write(parts)
     old.unpersist()
     winners.unpersist()
     return replace_partitions(content, path, parts_cols, parts)
@@ -153,12 +150,12 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
 def _in_parts(store: DataFrame, spark: SparkSession, parts_cols: list[str],
               parts: list[tuple]) -> DataFrame:
     """Rows of the listed partitions: a partition filter on the dates, then (for
-    hour partitions) a semi-join with the small, broadcast list of partitions."""
+    hour partitions) a semi-join with the list of partitions."""
     days = sorted({p[0] for p in parts})
     pruned = store.where(F.col("ingested_date").isin(days))
     if parts_cols == ["ingested_date"]:
         return pruned
-    wanted = F.broadcast(spark.createDataFrame(parts, "p_date date, p_hour int"))
+    wanted = spark.createDataFrame(parts, "p_date date, p_hour int")
     return pruned.join(wanted, (pruned["ingested_date"] == wanted["p_date"])
                        & (pruned["ingest_hour"] == wanted["p_hour"]), "left_semi")
 
@@ -260,8 +257,7 @@ MARTS = ("hourly_counts", "country_distribution", "holding_events", "positions",
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
-                  outputs: tuple[str, ...] = MARTS, cfg: AirportConfig = DEFAULT_CONFIG,
-                  key_horizon_days: int | None = None) -> None:
+                  outputs: tuple[str, ...] = MARTS, cfg: AirportConfig = DEFAULT_CONFIG) -> None:
     """Apply one micro-batch to the store and the requested outputs."""
     spark = batch.sparkSession
     # The micro-batch is replayable from the source; persisting it only avoids
@@ -277,7 +273,16 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
         rows.unpersist()
         batch.unpersist()
         return
-    parts = merge_into_store(spark, rows, paths.store, key_horizon_days, paths.store_parts)
+    # A batch that failed between the merge and the marts is run again.  By then the store no longer
+    # shows which partitions a row left, so they are noted under the batch id first.
+    note = f"{paths.store}_changes/batch-{int(batch_id)}"
+    schema = T.StructType([f for f in STORE_SCHEMA.fields if f.name in paths.store_parts])
+    noted = {tuple(r) for r in read_table_or_empty(spark, note, schema).collect()}
+
+    def keep_note(parts: list[tuple]) -> None:
+        spark.createDataFrame(sorted(noted.union(parts)), schema).coalesce(1).write.mode("overwrite").parquet(note)
+
+    parts = sorted(noted.union(merge_into_store(spark, rows, paths.store, paths.store_parts, keep_note)))
     if not parts:
         rows.unpersist()
         batch.unpersist()
@@ -296,11 +301,10 @@ def process_batch(batch: DataFrame, batch_id: int, paths: StatePaths,
 
 def start_state_stream(stream: DataFrame, paths: StatePaths, outputs: tuple[str, ...] = MARTS,
                        cfg: AirportConfig = DEFAULT_CONFIG, available_now: bool = False,
-                       processing_time: str = "1 minute", key_horizon_days: int | None = None):
+                       processing_time: str = "1 minute"):
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     return (stream.writeStream
-            .foreachBatch(lambda df, bid: process_batch(df, bid, paths, outputs, cfg,
-                                                        key_horizon_days))
+            .foreachBatch(lambda df, bid: process_batch(df, bid, paths, outputs, cfg))
             .option("checkpointLocation", paths.checkpoint).trigger(**trigger).start())
 
 

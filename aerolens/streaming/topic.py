@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.schemas import TOPIC_SCHEMA
+from aerolens.streaming.tables import path_exists
 
 
 def file_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -22,6 +23,18 @@ def file_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
+def table_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The message log stored as the Parquet table ``path``, whether that is one file or a folder.
+
+    A stream can't start from a file's own path, but from a pattern that only this path matches.
+    A missing table is an error, not an empty topic.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no message log at {path}")
+    return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        max_offsets_per_trigger: int = 100_000,
                        options: dict[str, str] | None = None) -> DataFrame:

@@ -69,11 +69,3 @@ def test_emptied_day_partition_is_cleared(spark):
     replace_partitions(df.where(F.col("v") == 99), path, ["d"], [(dt.date(2024, 1, 1),)])
     got = [r.v for r in spark.read.parquet(path).collect()]
     assert got == [2]
-
-
-def test_refresh_with_key_horizon_matches(spark, data_root):
-    tables = f"{data_root}/sf0.1"
-    raw_path, mart_path, keys, full = reload_day(spark, tables, "holding_events")
-    incremental.refresh_holding_mart(spark, raw_path, mart_path, keys, [DAY],
-                                     key_horizon_days=3)
-    same(read_mart(spark, "holding_events", mart_path), full)

@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.config import DEFAULT_CONFIG
 from aerolens.operators import flights, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
-from aerolens.plans import build, incremental, loads
+from aerolens.plans import build, incremental, loads, replay
 from aerolens.schemas import RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
@@ -257,6 +258,9 @@ RELOAD_DAY = dt.date(2025, 3, 17)
 # Backfill range, inclusive.
 BACKFILL_START = dt.date(2025, 3, 3)
 BACKFILL_END = dt.date(2025, 4, 29)
+# The emitter category, a field that messages gained, and the first day it is loaded for.
+CATEGORY = T.StructType([T.StructField("category", T.LongType())])
+CATEGORY_START = dt.date(2025, 3, 31)
 
 
 def load_lake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,25 +285,16 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  BACKFILL_START, BACKFILL_END, f"{run}/quarantine")
     status = status.persist()
     if status.where(F.col("status") == "loaded").limit(1).count():
-        _publish(lake.read_raw(spark, raw_path), quality.declared_checks(read_table(spark, tables_dir, "declared_checks")), run)
+        checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+        build.publish_clean(lake.read_raw(spark, raw_path), checks, run, SPAN_END, DEFAULT_CONFIG)
     return status
 
 
-def _publish(raw: DataFrame, checks: list[quality.Check], run: str) -> build.BuildResult:
-    """Sets aside the raw rows that break a declared check, then builds and publishes the marts.
-
-    Raises ``QualityGateError``, with the report on disk, if a check still fails.
-    """
-    good, broken = quality.set_aside(raw, [c for c in checks if c.relation == "raw"])
-    broken.write.parquet(f"{run}/set_aside")
-    return build.run_build(good.select(*RAW_SCHEMA.fieldNames()), checks, f"{run}/work", SPAN_END, DEFAULT_CONFIG,
-                           gate=True, publish_dir=f"{run}/marts", raise_on_failure=True)
-
-
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly publish of the marts without the raw rows that break a check; lists the rows published per day."""
     run = new_run_dir(spark, "publish_marts")
-    _publish(_raw(spark, tables_dir), quality.declared_checks(read_table(spark, tables_dir, "declared_checks")), run)
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    build.publish_clean(_raw(spark, tables_dir), checks, run, SPAN_END, DEFAULT_CONFIG)
     listed = spark.read.parquet(f"{run}/set_aside").selectExpr("'quarantine' AS relation", "to_date(ingested_at) AS ingested_date")
     for name in build.MART_NAMES:
         day = build.MART_LAYOUT[name][0] or "CAST(NULL AS DATE)"
@@ -319,6 +314,29 @@ def repair_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_lake(spark, path)
 
 
+def load_new_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after days whose messages carry the emitter category were loaded into it.
+
+    Earlier days keep their rows; the new column is NULL there.
+    """
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, "load_new_field")
+    lake.init_raw_table(raw, f"{run}/raw")
+    landed = messages.decode_messages(spread(read_table(spark, tables_dir, "state_messages")), added=CATEGORY)
+    lake.write_lake(lake.lake_partitions(landed), f"{run}/lake")
+    days = lake.read_lake(spark, f"{run}/lake", CATEGORY).where(f"{lake.FOLDER_DATE_SQL} >= DATE'{CATEGORY_START}'")
+    lake.load_days(days, f"{run}/raw", f"{run}/quarantine")
+    return lake.read_raw(spark, f"{run}/raw", CATEGORY)
+
+
+def replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rebuilt from the stored poll responses, with the row counts of every step per day."""
+    use_utc(spark)
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    return replay.replay_snapshots(spread(read_table(spark, tables_dir, "state_snapshots")), checks,
+                                   new_run_dir(spark, "replay_snapshots"), SPAN_END, DEFAULT_CONFIG)
+
+
 def flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every aircraft's flights, split at gaps in contact, with the hold of each."""
     return flights.flight_segments(_staged(spark, tables_dir), DEFAULT_CONFIG)
@@ -368,6 +386,14 @@ def drain_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_lake(spark, paths.lake)
 
 
+def drain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the state topic and account for every message per topic partition."""
+    run = new_run_dir(spark, "drain_report")
+    paths = drain.DrainPaths(f"{run}/lake", f"{run}/quarantine", f"{run}/checkpoints")
+    drain.drain_to_lake(_topic(spark, tables_dir), paths)
+    return drain.drain_report(spark, paths)
+
+
 def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live refresh over the whole topic and return the final raw table."""
     stream = _topic(spark, tables_dir)

@@ -14,12 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.functions import empty_to_null_sql
 from aerolens.schemas import (
     LAKE_PARTITIONS,
     LAKE_SCHEMA,
     MESSAGE_SCHEMA,
+    RAW_PARTITIONED_SCHEMA,
     RAW_SCHEMA,
 )
 from aerolens.streaming.tables import replace_partitions
@@ -29,7 +31,7 @@ ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]
                r"(Z|[+-][0-9]{2}:[0-9]{2})$")
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
 # How a lake row was stored, not what the message said.
-STORAGE_COLUMNS = ("file_name", "batch_id")
+STORAGE_COLUMNS = ("file_name", "batch_id", "msg_partition", "msg_offset")
 
 
 def parse_instant_sql(text: str) -> str:
@@ -45,24 +47,28 @@ def lake_partitions(df: DataFrame, clock_sql: str = "current_timestamp()") -> Da
     """Adds zero-padded ``year``, ``month``, ``day``, ``hour`` of each row's ingest time.
 
     A missing or unparseable ``ingested_at`` falls back to ``clock_sql`` (the
-    run time by default), so such rows still land and can be counted.
+    run time by default), so such rows still land and can be counted.  Other
+    columns (an added field, the message's offset) are carried along.
     """
     ts = f"coalesce({parse_instant_sql('ingested_at')}, {clock_sql})"
-    return df.selectExpr(*MESSAGE_SCHEMA.fieldNames(), f"{ts} AS __ts") \
-        .selectExpr(*MESSAGE_SCHEMA.fieldNames(), "date_format(__ts, 'yyyy') AS year",
+    return df.selectExpr("*", f"{ts} AS __ts") \
+        .selectExpr("* EXCEPT (__ts)", "date_format(__ts, 'yyyy') AS year",
                     "date_format(__ts, 'MM') AS month", "date_format(__ts, 'dd') AS day",
                     "date_format(__ts, 'HH') AS hour")
 
 
 def write_lake(df: DataFrame, path: str) -> None:
-    """Append rows as Snappy Parquet under their hour folders."""
-    (df.select(*LAKE_SCHEMA.fieldNames()).hint("rebalance", *LAKE_PARTITIONS).write.mode("append")
+    """Append rows as Snappy Parquet under their hour folders, with any field added to the messages."""
+    (df.drop(*STORAGE_COLUMNS).hint("rebalance", *LAKE_PARTITIONS).write.mode("append")
      .partitionBy(*LAKE_PARTITIONS).option("compression", "snappy").parquet(path))
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The lake with its fixed schema (partition values stay zero-padded strings)."""
-    return (spark.read.schema(LAKE_SCHEMA).option("pathGlobFilter", "*.parquet")
+def read_lake(spark: SparkSession, path: str, added: T.StructType = T.StructType()) -> DataFrame:
+    """The lake with its fixed schema (partition values stay zero-padded strings).
+
+    ``added`` declares fields that later messages gained; they are NULL in earlier rows.
+    """
+    return (spark.read.schema(T.StructType(LAKE_SCHEMA.fields + added.fields)).option("pathGlobFilter", "*.parquet")
             .option("basePath", path).parquet(path))
 
 
@@ -160,8 +166,11 @@ def init_raw_table(raw: DataFrame, raw_path: str) -> None:
                    raw_path)
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw table; loads may have added columns, so schemas are merged."""
+def read_raw(spark: SparkSession, raw_path: str, added: T.StructType | None = None) -> DataFrame:
+    """The raw table.  Loads may have added columns: ``added`` declares them, else the files' schemas are merged."""
+    if added is not None:
+        return spark.read.schema(T.StructType(RAW_PARTITIONED_SCHEMA.fields + added.fields)).parquet(raw_path) \
+            .select(*RAW_PARTITIONED_SCHEMA.fieldNames(), *added.fieldNames())
     return spark.read.option("mergeSchema", "true").parquet(raw_path)
 
 

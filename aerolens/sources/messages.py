@@ -43,27 +43,27 @@ def iso_utc_sql(ts: str) -> str:
     return f"date_format({ts}, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx\")"
 
 
-# Every field parsed as text, so no field value can make the record unreadable.
-_TEXT_DDL = ", ".join(f"`{n}`: STRING" for n in MESSAGE_COLUMNS)
 _OPTIONS_SQL = "map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false')"
 _REASON_SQL = (
     "CASE WHEN NOT is_valid_utf8(__text) THEN 'invalid_utf8' "
     "WHEN __doc IS NULL THEN 'malformed_json' END")
 
 
-def classify_messages(df: DataFrame, value_col: str) -> DataFrame:
+def classify_messages(df: DataFrame, value_col: str, fields: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Adds the value as text (``__text``), its all-string parse (``__doc``) and
     the quarantine reason (``__reason``, NULL for decodable messages)."""
+    # Every field is parsed as text, so no field value can make the record unreadable.
+    ddl = ", ".join(f"`{n}`: STRING" for n in fields.fieldNames())
     # As the only element of an array, an object may have nothing before or after it.
     parsed = df.selectExpr("*", f"CAST({value_col} AS STRING) AS __text") \
-        .selectExpr("*", f"from_json(concat('[', __text, ']'), 'array<struct<{_TEXT_DDL}>>', {_OPTIONS_SQL}) AS __docs") \
+        .selectExpr("*", f"from_json(concat('[', __text, ']'), 'array<struct<{ddl}>>', {_OPTIONS_SQL}) AS __docs") \
         .selectExpr("* EXCEPT (__docs)", "CASE WHEN size(__docs) = 1 THEN __docs[0] END AS __doc")
     return parsed.selectExpr("*", f"{_REASON_SQL} AS __reason")
 
 
-def _typed_fields_sql() -> list[str]:
+def _typed_fields_sql(fields: T.StructType) -> list[str]:
     out = []
-    for f in MESSAGE_SCHEMA.fields:
+    for f in fields.fields:
         raw = f"__doc.`{f.name}`"
         if isinstance(f.dataType, T.StringType):
             sql = raw
@@ -82,10 +82,14 @@ def _typed_fields_sql() -> list[str]:
 
 
 def decode_messages(messages: DataFrame, value_col: str = "msg_value",
-                    keep: list[str] | None = None) -> DataFrame:
-    """Decodable messages as 19 typed lake fields (plus the ``keep`` columns)."""
-    c = classify_messages(messages, value_col)
-    return c.where("__reason IS NULL").selectExpr(*(keep or []), *_typed_fields_sql())
+                    keep: list[str] | None = None, added: T.StructType = T.StructType()) -> DataFrame:
+    """Decodable messages as 19 typed lake fields (plus the ``keep`` columns).
+
+    ``added`` declares further message fields to decode, by the same rules of their types.
+    """
+    fields = T.StructType(MESSAGE_SCHEMA.fields + added.fields)
+    c = classify_messages(messages, value_col, fields)
+    return c.where("__reason IS NULL").selectExpr(*(keep or []), *_typed_fields_sql(fields))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:

@@ -16,14 +16,15 @@ from aerolens.sources.messages import decode_messages, encode_messages, iso_utc_
 from aerolens.sources.snapshots import decode_snapshots, filter_bbox, snapshot_rejects
 
 
-def snapshot_messages(stored: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG) -> DataFrame:
+def snapshot_messages(stored: DataFrame, cfg: AirportConfig = DEFAULT_CONFIG,
+                      ingested_at: str = "current_timestamp()") -> DataFrame:
     """``snapshot_id``, ``key`` and ``value`` of every in-box vector.
 
-    The ingest time is the publish time, one value for every vector of a
-    response; empty responses publish nothing.
+    The ingest time is the publish time unless SQL for another is given, one value
+    for every vector of a response; empty responses publish nothing.
     """
     vectors = filter_bbox(decode_snapshots(stored), cfg)
-    return encode_messages(vectors, iso_utc_sql("current_timestamp()")) \
+    return encode_messages(vectors, iso_utc_sql(ingested_at)) \
         .select("snapshot_id", "key", "value")
 
 

@@ -12,11 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA
+from aerolens.schemas import LAKE_PARTITIONS
 from aerolens.sources.lake import lake_partitions
 from aerolens.sources.messages import classify_messages, decode_messages
+from aerolens.streaming.tables import read_table_or_empty
+
+OFFSETS = T.StructType([T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,12 @@ class DrainPaths:
     checkpoints: str
 
 
+@dataclass(frozen=True)
+class DrainResult:
+    lake_files: int
+    quarantine_files: int
+
+
 def quarantined(stream: DataFrame) -> DataFrame:
     """Undecodable messages with their reason (stream or batch)."""
     return classify_messages(stream, "msg_value").where("__reason IS NOT NULL").selectExpr(
@@ -36,8 +47,9 @@ def quarantined(stream: DataFrame) -> DataFrame:
 def start_drain(stream: DataFrame, paths: DrainPaths, available_now: bool = True,
                 processing_time: str = "1 minute"):
     """Start the lake and quarantine queries; returns both streaming queries."""
-    # Clustering by hour folder writes one file per folder and batch.
-    landed = (lake_partitions(decode_messages(stream)).select(*LAKE_SCHEMA.fieldNames())
+    # Clustering by hour folder writes one file per folder and batch.  Each row keeps its
+    # message's partition and offset, so the drain can be accounted for.
+    landed = (lake_partitions(decode_messages(stream, keep=["msg_partition", "msg_offset"]))
               .hint("rebalance", *LAKE_PARTITIONS))
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     lake_q = (landed.writeStream.format("parquet").outputMode("append")
@@ -51,10 +63,33 @@ def start_drain(stream: DataFrame, paths: DrainPaths, available_now: bool = True
     return lake_q, bad_q
 
 
-def drain_to_lake(stream: DataFrame, paths: DrainPaths) -> None:
-    """Drain the backlog into the lake and stop (resumable at-least-once delivery)."""
+def _files(spark: SparkSession, path: str) -> int:
+    return len(read_table_or_empty(spark, path, OFFSETS).inputFiles())
+
+
+def drain_to_lake(stream: DataFrame, paths: DrainPaths) -> DrainResult:
+    """Drain the backlog into the lake and stop (resumable at-least-once delivery).
+
+    Returns how many files this run added.
+    """
+    spark = stream.sparkSession
+    before = _files(spark, paths.lake), _files(spark, paths.quarantine)
     queries = start_drain(stream, paths, available_now=True)
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    return DrainResult(_files(spark, paths.lake) - before[0], _files(spark, paths.quarantine) - before[1])
+
+
+def drain_report(spark: SparkSession, paths: DrainPaths) -> DataFrame:
+    """Per topic partition: messages read, lake rows written, messages quarantined and the last offset read.
+
+    Counted from the committed files of all runs, so a drain that was interrupted and
+    resumed reports the same as one that wasn't.
+    """
+    written, bad = (read_table_or_empty(spark, path, OFFSETS).selectExpr("msg_partition", "msg_offset", f"{flag} AS bad")
+                    for path, flag in ((paths.lake, "0"), (paths.quarantine, "1")))
+    return written.unionByName(bad).groupBy("msg_partition").agg(
+        F.expr("count(1) AS messages_read"), F.expr("count_if(bad = 0) AS records_written"),
+        F.expr("count_if(bad = 1) AS quarantined"), F.expr("max(msg_offset) AS last_offset"))

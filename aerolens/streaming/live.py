@@ -1,8 +1,9 @@
 """Minute-by-minute live refresh of the lake, the raw table and the marts.
 
 Each micro-batch of the state topic is decoded, landed in the hour lake,
-every day it touched is reloaded from the lake into the raw table, and the
-staging relation and marts are rebuilt behind the quality gate.  Late rows are
+every day it touched is reloaded from the lake into the raw table, the staging
+table is renewed for the days this changes, and the marts are rebuilt from it
+behind the quality gate.  Late rows are
 never dropped: a row ingested for an old day reloads that day.
 
 Each step can be repeated for a batch id: a batch lands in ``batch_id`` folders
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,10 +27,11 @@ from pyspark.sql import types as T
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
 from aerolens.operators.quality import Check
 from aerolens.plans.build import run_build
+from aerolens.plans.incremental import refresh_staging
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
 from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
 from aerolens.sources.tables import spread
-from aerolens.streaming.tables import path_exists, remove_folder
+from aerolens.streaming.tables import path_exists
 from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -100,22 +101,24 @@ def refresh_batch(batch: DataFrame, batch_id: int, paths: LivePaths, checks: Seq
     if not days:
         return
     reload_days(spark, days, paths)
-    rebuild_marts(spark, paths, checks, batch_id, as_of, cfg)
+    rebuild_marts(spark, paths, checks, [dt.date(int(y), int(m), int(d)) for y, m, d in days], as_of, cfg)
 
 
-def rebuild_marts(spark, paths: LivePaths, checks: Sequence[Check], run_id,
+def rebuild_marts(spark, paths: LivePaths, checks: Sequence[Check], reloaded: Sequence[dt.date],
                   as_of: str | dt.datetime | None = None,
                   cfg: AirportConfig = DEFAULT_CONFIG) -> None:
-    """Gated rebuild of staging and the marts from the current raw table.
+    """Gated rebuild of the marts after the ``reloaded`` days of the raw table gained rows.
+
+    The staging table in the work folder is renewed for the days that can change.
 
     A failing check is reported (``check_report`` next to the marts) and
     leaves the previously published marts in place; the stream keeps running.
     """
-    raw = read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
-    work = f"{paths.work}/build-{run_id}-{uuid.uuid4().hex[:8]}"
+    raw = read_raw(spark, paths.raw, added=T.StructType())
+    staged = refresh_staging(spark, raw, f"{paths.work}/staging", reloaded, cfg)
     with MART_WRITER:
-        run_build(raw, checks, work, as_of, cfg, gate=True, publish_dir=paths.marts)
-    remove_folder(spark, work)
+        run_build(raw.select(*RAW_SCHEMA.fieldNames()), checks, paths.work, as_of, cfg, gate=True,
+                  publish_dir=paths.marts, staged=staged)
 
 
 def start_live_refresh(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],

@@ -47,7 +47,7 @@ from aerolens.schemas import (
 from aerolens.sources.lake import to_raw_rows
 from aerolens.sources.messages import classify_messages, decode_messages
 from aerolens.sources.tables import spread
-from aerolens.streaming.tables import path_exists, read_table_or_empty, replace_partitions
+from aerolens.streaming.tables import finish_replacements, path_exists, read_table_or_empty, replace_partitions
 
 STORE_PARTS = ["ingested_date", "ingest_hour"]
 STORE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
@@ -123,6 +123,7 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
         written = replace_partitions(content, path, parts_cols, [])
         content.unpersist()
         return written
+    finish_replacements(spark, path)
     winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     keys = winners.select(F.col("icao24").alias("k_icao24"),
                           F.col("poll_timestamp").alias("k_poll")).distinct()
@@ -138,13 +139,11 @@ def merge_into_store(spark: SparkSession, batch_raw: DataFrame, path: str,
     full = read_store(spark, path)
     kept = _in_parts(full, spark, parts_cols, parts).join(keys, _key_match(full, keys),
                                                           "left_anti")
-    # The new partition contents are read from the store, which is about to be
-    # overwritten: checkpointing cuts them loose from it first.
-    content = kept.unionByName(merged).select(*STORE_SCHEMA.fieldNames()).checkpoint(eager=True)
     before_write(parts)
+    changed = replace_partitions(kept.unionByName(merged).select(*STORE_SCHEMA.fieldNames()), path, parts_cols, parts)
     old.unpersist()
     winners.unpersist()
-    return replace_partitions(content, path, parts_cols, parts)
+    return changed
 
 
 def _in_parts(store: DataFrame, spark: SparkSession, parts_cols: list[str],
@@ -211,15 +210,15 @@ def upsert_positions(spark: SparkSession, batch_raw: DataFrame, path: str,
     if not touched:
         fresh.unpersist()
         return
+    finish_replacements(spark, path)
     current = read_table_or_empty(spark, path, POSITIONS_SCHEMA).where(F.col("bucket").isin(touched))
     both = current.unionByName(fresh.select(*POSITIONS_SCHEMA.fieldNames()))
     order = ["last_seen_at", "last_contact", "icao24", "callsign", "origin_country",
              "time_position", "longitude", "latitude", "baro_altitude", "on_ground", "velocity",
              "true_track", "vertical_rate", "geo_altitude", "squawk", "spi", "position_source",
              "poll_timestamp"]
-    merged = latest_per_key(both, ["icao24"], order).checkpoint(eager=True)
+    replace_partitions(latest_per_key(both, ["icao24"], order), path, ["bucket"], [(b,) for b in touched])
     fresh.unpersist()
-    replace_partitions(merged, path, ["bucket"], [(b,) for b in touched])
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:

@@ -80,7 +80,7 @@ def test_live_map_refreshes_on_the_clock(spark):
             for i in range(3)]
     init_raw_table(raw_df(spark, rows), paths.raw)
     assert not live.refresh_active_mart(spark, paths, CHECKS, "2024-01-01 10:05:00")
-    live.rebuild_marts(spark, paths, CHECKS, 1, "2024-01-01 10:05:00")
+    live.rebuild_marts(spark, paths, CHECKS, [ts(2024, 1, 1).date()], "2024-01-01 10:05:00")
     assert live.refresh_active_mart(spark, paths, CHECKS, "2024-01-01 10:09:00")
     active = read_mart(spark, "active_aircraft", f"{paths.marts}/active_aircraft").collect()
     assert [(r.icao24, r.staleness_seconds) for r in active] == [("a", 420)]

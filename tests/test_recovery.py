@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from aerolens.operators import flights, marts
 from aerolens.operators.staging import stage_states
 from aerolens.plans import jobs, loads
-from aerolens.plans.build import QualityGateError, run_build
-from aerolens.operators.quality import Check
-from aerolens.schemas import LAKE_SCHEMA, TOPIC_SCHEMA
+from aerolens.plans.build import MART_NAMES, QualityGateError, read_mart, run_build
+from aerolens.plans.replay import replay_snapshots
+from aerolens.operators.quality import Check, declared_checks
+from aerolens.schemas import LAKE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
 from aerolens.sources import lake, messages
 from aerolens.sources.tables import read_table
-from aerolens.streaming import live, state, topic
+from aerolens.streaming import drain, live, state, tables, topic
 from tests.oracle import rows_of
 
 DAY = dt.date(2025, 3, 17)
@@ -127,7 +129,82 @@ def test_a_live_batch_that_failed_while_landing_adds_no_rows(spark, monkeypatch)
     assert lake.read_raw(spark, paths.raw).count() == 2
     assert spark.read.parquet(f"{paths.marts}/active_aircraft").count() == 2
     import os
-    assert os.listdir(paths.work) == []
+    assert os.listdir(paths.work) == ["staging"]
+
+
+def test_live_marts_stay_equal_to_a_full_build(spark):
+    run = tempfile.mkdtemp(prefix="live-")
+    paths = live.LivePaths(*(f"{run}/{n}" for n in ["lake", "raw", "marts", "bad", "work", "ckpt"]))
+    # The last batch repeats a report on a later day, which moves it there.
+    batches = [[message(i, f"a{i}", 100 + i, "2025-03-17T08:00:00Z") for i in range(3)],
+               [message(9, "b", 900, "2025-03-18T08:00:00Z")], [message(10, "a1", 101, "2025-03-18T09:00:00Z")]]
+    for n, rows in enumerate(batches):
+        live.refresh_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), n, paths, [Check(1, "raw", "icao24", "not_null")], "2025-03-18 09:05:00")
+    raw = lake.read_raw(spark, paths.raw).select(*RAW_SCHEMA.fieldNames())
+    run_build(raw, [], f"{run}/full", "2025-03-18 09:05:00", publish_dir=f"{run}/expected")
+    for name in MART_NAMES:
+        found, expected = (read_mart(spark, name, f"{place}/{name}").toPandas() for place in (paths.marts, f"{run}/expected"))
+        assert rows_of(found, list(found.columns)) == rows_of(expected, list(found.columns))
+    assert len(read_mart(spark, "hourly_traffic", f"{paths.marts}/hourly_traffic").collect()) == 3
+
+
+def test_a_replacement_lost_between_its_partitions_is_finished_by_the_next_writer(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='table-')}/t"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "p string, v int")
+    tables.replace_partitions(rows, path, ["p"], [])
+    place = tables._put_in_place
+    monkeypatch.setattr(tables, "_put_in_place", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        tables.replace_partitions(spark.read.schema(rows.schema).parquet(path).selectExpr("'a' AS p", "v + 10 AS v"), path, ["p"], [("a",), ("b",)])
+    monkeypatch.setattr(tables, "_put_in_place", place)
+    tables.finish_replacements(spark, path)
+    tables.replace_partitions(rows.where("v = 2").selectExpr("'c' AS p", "v"), path, ["p"], [])
+    assert sorted((r.p, r.v) for r in spark.read.schema(rows.schema).parquet(path).collect()) == [("a", 11), ("a", 12), ("c", 2)]
+
+
+def test_drain_report_is_the_same_after_an_interruption(spark):
+    run = tempfile.mkdtemp(prefix="drain-")
+    paths = drain.DrainPaths(f"{run}/lake", f"{run}/bad", f"{run}/ckpt")
+    good = [message(i, f"a{i}", 100, "2025-03-17T08:00:00Z") for i in range(3)]
+    broken = (1, 7, bytearray(b"x"), bytearray(b"{cut"), "states", dt.datetime(2025, 3, 17))  # deliberately damaged
+    for rows in ([good[0], broken], good[1:], []):
+        if rows:
+            spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/topic")
+        result = drain.drain_to_lake(topic.file_topic_stream(spark, f"{run}/topic"), paths)
+        assert (result.lake_files > 0) == bool(rows)
+        drained = {tuple(r) for r in drain.drain_report(spark, paths).collect()}
+    assert drained == {(0, 3, 3, 0, 2), (1, 1, 0, 1, 7)}
+
+
+def test_a_new_message_field_reaches_the_raw_table(spark, odd):
+    table = jobs.load_new_field(spark, odd)
+    loaded, kept = table.where("ingested_date >= '2025-03-31'"), table.where("ingested_date < '2025-03-31'")
+    sent = Counter()
+    for row in read_table(spark, odd, "state_messages").select("msg_value").collect():
+        try:
+            value = json.loads(bytes(row.msg_value).decode())
+            day = dt.datetime.fromisoformat(value["ingested_at"]).date()
+        except (ValueError, TypeError):
+            continue
+        if day >= dt.date(2025, 3, 31):
+            sent[day, value.get("category")] += 1
+    found = Counter({(r.ingested_date, r.category): r["count"] for r in loaded.groupBy("ingested_date", "category").count().collect()})
+    assert {k: n for k, n in found.items() if k[0] in {day for day, _ in sent}} == sent and any(c for _, c in sent)
+    raw = read_table(spark, odd, "raw_states")
+    assert kept.drop("ingested_date", "category").exceptAll(raw.where("ingested_at < '2025-03-31'").select(*kept.columns[:-2])).isEmpty()
+    assert kept.where("category IS NOT NULL").isEmpty()
+    assert stage_states(table).count() > 0
+
+
+def test_replayed_snapshots_lose_nothing_on_the_way(spark, odd):
+    checks = declared_checks(read_table(spark, odd, "declared_checks"))
+    stored = read_table(spark, odd, "state_snapshots")
+    days = replay_snapshots(stored, checks, tempfile.mkdtemp(prefix="replay-"), jobs.SPAN_END).collect()
+    assert sum(r.snapshots for r in days) == stored.count() and sum(r.unreadable for r in days) > 0
+    assert all(r.vectors >= r.messages == r.lake_rows == r.raw_rows >= r.staged_rows >= r.near_aircraft for r in days)
+    assert sum(r.staged_rows for r in days) > 0
+    none = replay_snapshots(stored.limit(0), checks, tempfile.mkdtemp(prefix="replay-"), jobs.SPAN_END)
+    assert none.isEmpty()
 
 
 def test_a_failed_check_fails_the_run_and_leaves_its_report(spark):

@@ -7,11 +7,8 @@ expressions; ``name`` returns the same as a ``Column``.
 from aerolens.functions.geo import (
     distance_km,
     distance_km_sql,
-    great_circle_km,
     great_circle_km_sql,
-    in_box,
     in_box_sql,
-    valid_position,
     valid_position_sql,
 )
 from aerolens.functions.labels import (
@@ -45,9 +42,7 @@ from aerolens.functions.numeric import (
 from aerolens.functions.text import (
     clean_callsign,
     clean_callsign_sql,
-    empty_to_null,
     empty_to_null_sql,
-    trim_text,
     trim_text_sql,
 )
 from aerolens.functions.timeparts import (
@@ -57,9 +52,7 @@ from aerolens.functions.timeparts import (
     elapsed_minutes_sql,
     elapsed_seconds,
     elapsed_seconds_sql,
-    hour_floor,
     hour_floor_sql,
-    hour_of_day,
     hour_of_day_sql,
     week_start,
     week_start_sql,

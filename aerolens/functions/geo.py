@@ -22,11 +22,6 @@ def great_circle_km_sql(lat: str, lon: str, lat0: float, lon0: float,
             f"{2.0 * radius_km!r}D * asin(sqrt(least({h}, 1.0D))) END)")
 
 
-def great_circle_km(lat: str, lon: str, lat0: float, lon0: float,
-                    radius_km: float = 6371.0088) -> Column:
-    return F.expr(great_circle_km_sql(lat, lon, lat0, lon0, radius_km))
-
-
 def distance_km_sql(lat: str, lon: str, lat0: float, lon0: float,
                     radius_km: float = 6371.0088, scale: int = 2) -> str:
     """Great-circle distance rounded half away from zero to ``scale`` places."""
@@ -46,15 +41,6 @@ def in_box_sql(lat: str, lon: str, lat_min: float, lat_max: float,
             f"AND {lon} BETWEEN {lon_min!r}D AND {lon_max!r}D)")
 
 
-def in_box(lat: str, lon: str, lat_min: float, lat_max: float,
-           lon_min: float, lon_max: float) -> Column:
-    return F.expr(in_box_sql(lat, lon, lat_min, lat_max, lon_min, lon_max))
-
-
 def valid_position_sql(lat: str, lon: str) -> str:
     """Longitude in [-180, 180] and latitude in [-90, 90]; NULL fails."""
     return in_box_sql(lat, lon, -90.0, 90.0, -180.0, 180.0)
-
-
-def valid_position(lat: str, lon: str) -> Column:
-    return F.expr(valid_position_sql(lat, lon))

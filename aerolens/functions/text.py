@@ -22,10 +22,6 @@ def trim_text_sql(x: str) -> str:
     return f"btrim({x}, {_WS_LITERAL})"
 
 
-def trim_text(x: str) -> Column:
-    return F.expr(trim_text_sql(x))
-
-
 def clean_callsign_sql(trimmed: str) -> str:
     """The trimmed callsign, or NULL when nothing is left."""
     return f"nullif({trimmed}, '')"
@@ -38,7 +34,3 @@ def clean_callsign(trimmed: str) -> Column:
 def empty_to_null_sql(x: str) -> str:
     """'' becomes NULL; anything else is kept."""
     return f"nullif({x}, '')"
-
-
-def empty_to_null(x: str) -> Column:
-    return F.expr(empty_to_null_sql(x))

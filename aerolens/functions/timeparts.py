@@ -14,18 +14,10 @@ def hour_floor_sql(ts: str) -> str:
     return f"date_trunc('HOUR', {ts})"
 
 
-def hour_floor(ts: str) -> Column:
-    return F.expr(hour_floor_sql(ts))
-
-
 def hour_of_day_sql(ts: str) -> str:
     return f"CAST(hour({ts}) AS BIGINT)"
 
 
-def hour_of_day(ts: str) -> Column:
-    return F.expr(hour_of_day_sql(ts))
-
-
 def day_of_week_sql(ts: str) -> str:
     """1 for Sunday to 7 for Saturday."""
     return f"CAST(dayofweek({ts}) AS BIGINT)"

@@ -5,7 +5,7 @@ rounds the decimal text of a double while other engines round its binary
 value, so the two disagree on a fraction of inputs; the floor-based form below
 rounds the binary value the same way everywhere.  Averages of already rounded
 inputs often sit on a rounding tie, where summation order would decide the
-last digit, so means are computed from integer sums and one final division.
+last digit, so means are computed from exact integer or decimal sums.
 
 Each builder takes SQL text (a column name or an expression) and returns SQL
 text; the same-named functions without ``_sql`` wrap it in a ``Column``.
@@ -62,35 +62,34 @@ def rounded_ratio(num: str, den: str, scale: int) -> Column:
 
 
 class ExactMean:
-    """Mean of a column, rounded half away from zero, from an integer sum.
+    """Mean of a column, rounded half away from zero, whatever the order of its rows.
 
-    Values are quantised to ``10**-quantum`` units, summed as longs and divided
-    once.  ``parts`` are the aggregate expressions for a ``groupBy().agg``;
-    ``result`` is the SQL of the rounded mean over their output (NULL when
-    every input is NULL).  ``quantum`` must be at least ``scale``.
+    Inputs that are already rounded to ``quantum`` places are summed as whole
+    ``10**-quantum`` units and divided once.  Without ``quantum`` they are averaged
+    unrounded, as decimals.  ``parts_sql`` are the aggregate expressions for a
+    ``groupBy().agg``; ``result_sql`` is the rounded mean over their output (NULL when
+    every input is NULL or not finite).  ``quantum`` must be at least ``scale``.
     """
 
-    def __init__(self, value: str, name: str, scale: int, quantum: int = 3):
-        if quantum < scale:
+    def __init__(self, value: str, name: str, scale: int, quantum: int | None = None):
+        if quantum is not None and quantum < scale:
             raise ValueError("quantum must be at least scale")
         self.value, self.name, self.scale, self.quantum = value, name, scale, quantum
-        self._sum, self._count = f"__{name}_sum", f"__{name}_n"
+        self._mean, self._sum, self._count = f"__{name}_mean", f"__{name}_sum", f"__{name}_n"
 
     def parts_sql(self) -> list[str]:
+        if self.quantum is None:
+            return [f"avg(try_cast({self.value} AS DECIMAL(30, 15))) AS {self._mean}"]
         q = quantize_sql(self.value, self.quantum)
         return [f"sum({q}) AS {self._sum}", f"count({q}) AS {self._count}"]
 
-    def parts(self) -> list[Column]:
-        return [F.expr(p) for p in self.parts_sql()]
-
     def result_sql(self) -> str:
+        if self.quantum is None:
+            return f"CAST(round({self._mean}, {self.scale}) AS DOUBLE) AS {self.name}"
         den = f"{self._count} * {10 ** (self.quantum - self.scale)}"
         return (f"({rounded_quotient_sql(self._sum, den)} / {float(10**self.scale)!r}D) "
                 f"AS {self.name}")
 
-    def result(self) -> Column:
-        return F.expr(self.result_sql())
-
 
 def ms_to_knots_sql(x: str, factor: float = 1.94384) -> str:
     """Ground speed in knots from m/s, one decimal place; NULL stays NULL."""

@@ -95,7 +95,7 @@ agg AS (
         count(*) AS total_observations,
         count(*) FILTER (WHERE on_ground) AS ground_aircraft_count,
         count(*) FILTER (WHERE NOT on_ground) AS airborne_aircraft_count,
-        {_mean('baro_altitude', 3, 1)} AS avg_baro_altitude_m,
+        {_mean('baro_altitude', 6, 1)} AS avg_baro_altitude_m,
         {_mean('velocity_knots', 1, 1)} AS avg_velocity_knots,
         {_mean('distance_km', 2, 2)} AS avg_distance_km,
         min(distance_km) AS min_distance_km,
@@ -123,7 +123,7 @@ agg AS (
     SELECT ingested_date, origin_country,
         count(DISTINCT icao24) AS unique_aircraft,
         count(*) AS total_observations,
-        {_mean('baro_altitude', 3, 1)} AS avg_altitude_m,
+        {_mean('baro_altitude', 6, 1)} AS avg_altitude_m,
         {_mean('velocity_knots', 1, 1)} AS avg_velocity_knots,
         {_mean('distance_km', 2, 2)} AS avg_distance_km,
         count(*) FILTER (WHERE on_ground) AS ground_observations,
@@ -152,10 +152,10 @@ agg AS (
         CAST(floor(epoch_us(max(ingested_at) - min(ingested_at)) / 60000000) AS BIGINT)
             AS holding_duration_minutes,
         count(*) AS observation_count,
-        {_mean('baro_altitude', 3, 1)} AS avg_altitude_m,
+        {_mean('baro_altitude', 6, 1)} AS avg_altitude_m,
         {_mean('velocity_knots', 1, 1)} AS avg_velocity_knots,
         {_mean('distance_km', 2, 2)} AS avg_distance_km,
-        {_mean('abs_vertical_rate', 3, 3)} AS avg_abs_vertical_rate
+        {_mean('abs_vertical_rate', 6, 3)} AS avg_abs_vertical_rate
     FROM cand GROUP BY icao24, callsign_clean, origin_country, ingested_date
     HAVING count(*) >= 3
 )

@@ -1,7 +1,6 @@
 """Boundary cases of staging and the marts on rows built here."""
 
 import contextlib
-import datetime as dt
 import io
 
 from aerolens.operators import marts, reports
@@ -52,11 +51,11 @@ def test_null_poll_timestamps_collapse_and_validation(spark):
 def test_staging_columns(spark):
     rows = [{"callsign": "   ", "origin_country": " Ethiopia ",
              "ingested_at": ts(2024, 1, 7, 23, 59, 59)}]
-    r = stage_states(raw_df(spark, rows)).first()
+    r = stage_states(raw_df(spark, rows)).selectExpr("*", "string(polled_at_ts) AS polled").first()
     assert r.callsign == "" and r.callsign_clean is None and r.origin_country == "Ethiopia"
     assert r.day_of_week == 1 and r.hour_utc == 23 and str(r.ingested_date) == "2024-01-07"
     assert r.distance_km == 0.0 and r.velocity_knots == 194.4
-    assert r.polled_at_ts == dt.datetime(2024, 1, 1, 10, 0) or r.polled_at_ts is not None
+    assert r.polled == "2024-01-01 10:00:00"
 
 
 def test_hourly_counts_ground_and_airborne_observations(spark):
@@ -99,6 +98,14 @@ def test_holding_envelope(spark):
     assert marts.holding_events(stage_states(raw_df(spark, ok))).count() == 1
 
 
+def test_means_round_only_their_result(spark):
+    measured = zip(_hold_rows([ts(2024, 1, 2, 6, m, 0) for m in range(3)]),
+                   [2000.0494, 2000.0494, 2000.0512], [0.0004, -0.0004, 0.0007])
+    rows = [{**r, "baro_altitude": a, "vertical_rate": v} for r, a, v in measured]
+    h = marts.holding_events(stage_states(raw_df(spark, rows))).first()
+    assert (h.avg_altitude_m, h.avg_abs_vertical_rate) == (2000.1, 0.001)
+
+
 def test_country_rank_and_share(spark):
     rows = []
     for country, n in [("A", 3), ("B", 3), ("C", 2)]:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import components, written
@@ -134,7 +134,17 @@ def _signed(mask: int) -> int:
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                      radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group."""
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    dropped = written(groups.where(f"{key} <> component_id").select(F.col(key).alias("_dropped")), "near-duplicates")
-    return docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each near-duplicate group: that of its smallest key.
+
+    Of several rows with that key, as after a repeated delivery, the one with the first text stays.
+    Rows with a null key all stay.
+    """
+    groups = written(near_duplicates(docs, key, text, shingle, radius).select(F.col(key).alias("_key"), "component_id"), "near-duplicates")
+    dropped = groups.where("_key <> component_id").select("_key")
+    again = groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
+    same = F.col(key) == F.col("_key")
+    # Only the rows of repeated keys are sorted; the other texts stay where they are.
+    order = Window.partitionBy(key).orderBy(text)
+    repeated = (docs.join(again, same, "left_semi").withColumn("_turn", F.row_number().over(order))
+                .where("_turn = 1").drop("_turn"))
+    return docs.join(dropped.unionByName(again), same, "left_anti").unionByName(repeated)

@@ -101,3 +101,14 @@ def test_pipeline_runs_to_packed_sequences(spark, request, tables):
 
     packed = corpus_pipeline.run(spark, request.getfixturevalue(tables))
     assert packed.count() > 100
+
+
+def test_documents_delivered_twice_keep_their_text_once(spark):
+    from aerolens.llm import pipeline
+
+    # Made-up texts of over 200 bytes; every third row comes twice.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60)), "en", "web") for i in range(30)]
+    docs = spark.createDataFrame(rows + rows[::3], "doc_id long, text string, lang string, source string")
+    distinct = pipeline.keep_distinct(spark, docs, "")
+    left = pipeline.cut_repeats(spark, distinct, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == [r[:2] for r in rows]

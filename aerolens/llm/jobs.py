@@ -22,6 +22,7 @@ from aerolens.llm.quality import judge_documents
 from aerolens.llm.repeats import remove_repeats
 from aerolens.llm.sharding import shuffle_into_shards
 from aerolens.llm.simhash import near_duplicates
+from aerolens.llm.topk import top_inner_products
 from aerolens.llm.toxicity import score_toxicity
 
 
@@ -90,3 +91,8 @@ def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def find_recurring_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that recur in other documents, with small changes or none."""
     return recurring_passages(_table(spark, tables, "documents"), words=50, similarity=0.8)
+
+
+def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return top_inner_products(_table(spark, tables, "embeddings"), asked=F.col("vec_id") % 50 == 0, k=5)

@@ -53,7 +53,8 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _violation_sql(check: Check) -> str:
+def violation_sql(check: Check) -> str:
+    """The number of violations among the rows of a group, for checks that break within a row."""
     c = f"`{check.column_name}`"
     if check.check_kind == "not_null":
         return f"count_if({c} IS NULL)"
@@ -69,7 +70,7 @@ def count_failures(df: DataFrame, checks: Sequence[Check]) -> dict[int, int]:
     out: dict[int, int] = {}
     simple = [c for c in checks if c.check_kind != "unique"]
     if simple:
-        row = df.agg(*[F.expr(f"{_violation_sql(c)} AS c{c.check_id}") for c in simple]).first()
+        row = df.agg(*[F.expr(f"{violation_sql(c)} AS c{c.check_id}") for c in simple]).first()
         for c in simple:
             out[c.check_id] = int(row[f"c{c.check_id}"])
     for c in checks:

@@ -18,7 +18,7 @@ from aerolens.config import DEFAULT_CONFIG
 from aerolens.operators import flights, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads, replay
-from aerolens.schemas import RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
+from aerolens.schemas import LAKE_SCHEMA, RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table, spread, table_path
@@ -310,8 +310,9 @@ def repair_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     path = f"{new_run_dir(spark, 'repair_lake')}/lake"
-    lake.write_lake(lake.refile(read_table(spark, tables_dir, "lake_states")), path)
-    return lake.read_lake(spark, path)
+    rows = lake.refile(read_table(spark, tables_dir, "lake_states"))
+    lake.write_lake(rows, path)
+    return lake.read_lake(spark, path, T.StructType([f for f in rows.schema.fields if f.name not in LAKE_SCHEMA.fieldNames()]))
 
 
 def load_new_field(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,7 +476,7 @@ def _reload_setup(spark: SparkSession, tables_dir: str, name: str, mart: str):
     lake.init_raw_table(raw, raw_path)
     table = lake.read_raw(spark, raw_path)
     staged = _stage(table.select(*RAW_SCHEMA.fieldNames()), DEFAULT_CONFIG)
-    build.publish_mart(mart, build.build_mart(mart, staged, SPAN_END, DEFAULT_CONFIG), mart_path)
+    build.write_mart(mart, build.build_mart(mart, staged, SPAN_END, DEFAULT_CONFIG), mart_path)
     old_keys = incremental.keys_of_days(table, [RELOAD_DAY]).checkpoint(eager=True)
     lake.load_day(read_table(spark, tables_dir, "lake_states"), RELOAD_DAY, raw_path,
                   f"{run}/quarantine")

@@ -20,16 +20,17 @@ from aerolens.functions import empty_to_null_sql
 from aerolens.schemas import (
     LAKE_PARTITIONS,
     LAKE_SCHEMA,
-    MESSAGE_SCHEMA,
     RAW_PARTITIONED_SCHEMA,
     RAW_SCHEMA,
 )
-from aerolens.streaming.tables import replace_partitions
+from aerolens.sources.notes import read_note, write_note
+from aerolens.streaming.tables import path_exists, replace_partitions
 
 # ISO-8601 date-time with a Z or +hh:mm offset, with or without a fraction.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?"
                r"(Z|[+-][0-9]{2}:[0-9]{2})$")
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
+SCHEMA_NOTE = "_schema"
 # How a lake row was stored, not what the message said.
 STORAGE_COLUMNS = ("file_name", "batch_id", "msg_partition", "msg_offset")
 
@@ -136,10 +137,14 @@ def misfiled_lake_rows(lake: DataFrame) -> DataFrame:
 
 
 def refile(lake: DataFrame) -> DataFrame:
-    """Lake rows with the folder of their own ingest hour; rows without a readable time keep theirs."""
+    """Lake rows with the folder of their own ingest hour; rows without a readable time keep theirs.
+
+    Fields that later messages gained are kept.
+    """
     own = parse_instant_sql("ingested_at")
     parts = zip(LAKE_PARTITIONS, ("yyyy", "MM", "dd", "HH"))
-    return lake.selectExpr(*MESSAGE_SCHEMA.fieldNames(),
+    sent = [f"`{c}`" for c in lake.columns if c not in (*LAKE_PARTITIONS, *STORAGE_COLUMNS)]
+    return lake.selectExpr(*sent,
                            *(f"coalesce(date_format({own}, '{form}'), {name}) AS {name}" for name, form in parts))
 
 
@@ -153,8 +158,22 @@ class LoadResult:
     by_day: dict[dt.date, int] = field(default_factory=dict)
 
 
+def _remember_columns(rows: DataFrame, raw_path: str) -> None:
+    """Notes the table's schema beside it, so that readers needn't merge those of all files."""
+    spark, path = rows.sparkSession, f"{raw_path}/{SCHEMA_NOTE}"
+    noted = read_note(spark, path)
+    known = T.StructType.fromJson(noted) if noted else RAW_PARTITIONED_SCHEMA
+    added = [f for f in rows.schema.fields if f.name not in known.fieldNames()]
+    if added or not noted:
+        if not noted and path_exists(spark, raw_path):  # a table that began without a note
+            known = spark.read.option("mergeSchema", "true").parquet(raw_path).schema
+            added = [f for f in rows.schema.fields if f.name not in known.fieldNames()]
+        write_note(spark, path, T.StructType(known.fields + added).jsonValue())
+
+
 def write_raw_days(rows: DataFrame, raw_path: str) -> None:
     """Replace exactly the ``ingested_date`` partitions present in ``rows``."""
+    _remember_columns(rows, raw_path)
     (rows.hint("rebalance", "ingested_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingested_date").parquet(raw_path))
@@ -167,11 +186,21 @@ def init_raw_table(raw: DataFrame, raw_path: str) -> None:
 
 
 def read_raw(spark: SparkSession, raw_path: str, added: T.StructType | None = None) -> DataFrame:
-    """The raw table.  Loads may have added columns: ``added`` declares them, else the files' schemas are merged."""
+    """The raw table, empty if nothing was loaded yet.
+
+    Loads may have added columns: ``added`` declares them, else all that loads have noted are read.
+    """
     if added is not None:
-        return spark.read.schema(T.StructType(RAW_PARTITIONED_SCHEMA.fields + added.fields)).parquet(raw_path) \
-            .select(*RAW_PARTITIONED_SCHEMA.fieldNames(), *added.fieldNames())
-    return spark.read.option("mergeSchema", "true").parquet(raw_path)
+        schema = T.StructType(RAW_PARTITIONED_SCHEMA.fields + added.fields)
+    elif noted := read_note(spark, f"{raw_path}/{SCHEMA_NOTE}"):
+        schema = T.StructType.fromJson(noted)
+    elif path_exists(spark, raw_path):
+        return spark.read.option("mergeSchema", "true").parquet(raw_path)
+    else:
+        schema = RAW_PARTITIONED_SCHEMA
+    if not path_exists(spark, raw_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(raw_path).select(*schema.fieldNames())
 
 
 def load_days(lake_rows: DataFrame, raw_path: str, quarantine_path: str | None = None) -> LoadResult:
@@ -189,6 +218,7 @@ def load_days(lake_rows: DataFrame, raw_path: str, quarantine_path: str | None =
         return LoadResult("skipped_no_files", 0, 0)
     days = [(r["day"],) for r in counts]
     normalized = normalize_for_load(lake_rows)
+    _remember_columns(normalized, raw_path)
     replace_partitions(normalized.where("ingested_at IS NOT NULL"), raw_path, ["ingested_date"], days)
     if quarantine_path is not None:
         rejected = (lake_rows.where(f"{parse_instant_sql('ingested_at')} IS NULL")

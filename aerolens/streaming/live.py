@@ -2,13 +2,12 @@
 
 Each micro-batch of the state topic is decoded, landed in the hour lake,
 every day it touched is reloaded from the lake into the raw table, the staging
-table is renewed for the days this changes, and the marts are rebuilt from it
-behind the quality gate.  Late rows are
+table and the marts are renewed for the days this changes, behind the quality gate.  Late rows are
 never dropped: a row ingested for an old day reloads that day.
 
 Each step can be repeated for a batch id: a batch lands in ``batch_id`` folders
-of its own, which a second attempt overwrites, day reloads replace whole raw
-partitions, and marts are replaced whole.  One lock lets either a batch or the
+of its own, which a second attempt overwrites, and reloads and refreshes replace whole
+days.  One lock lets either a batch or the
 clock's refresh of the live map write the marts, never both.
 """
 
@@ -16,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,18 +26,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.config import DEFAULT_CONFIG, AirportConfig
-from aerolens.operators.quality import Check
-from aerolens.plans.build import run_build
-from aerolens.plans.incremental import refresh_staging
+from aerolens.operators import marts
+from aerolens.operators.quality import Check, count_failures
+from aerolens.operators.staging import stage_states
+from aerolens.plans.build import new_version, report_checks, switch_marts, write_mart
+from aerolens.plans.incremental import refresh_marts, refresh_staging
 from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
 from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
 from aerolens.sources.tables import spread
-from aerolens.streaming.tables import path_exists
+from aerolens.streaming.tables import path_exists, remove_folder
 from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 MART_WRITER = threading.Lock()
+# Live maps that this process has published; readers may still be in the latest ones.
+LIVE_MAPS: deque[str] = deque()
+KEPT_MAPS = 10
 
 
 @dataclass(frozen=True)
@@ -107,18 +113,40 @@ def refresh_batch(batch: DataFrame, batch_id: int, paths: LivePaths, checks: Seq
 def rebuild_marts(spark, paths: LivePaths, checks: Sequence[Check], reloaded: Sequence[dt.date],
                   as_of: str | dt.datetime | None = None,
                   cfg: AirportConfig = DEFAULT_CONFIG) -> None:
-    """Gated rebuild of the marts after the ``reloaded`` days of the raw table gained rows.
+    """Gated refresh of the marts after the ``reloaded`` days of the raw table gained rows.
 
-    The staging table in the work folder is renewed for the days that can change.
-
-    A failing check is reported (``check_report`` next to the marts) and
+    The staging table in the work folder and the day marts are renewed for the days that can
+    change, the live map whole.  A failing check is reported (``check_report`` next to the marts) and
     leaves the previously published marts in place; the stream keeps running.
     """
     raw = read_raw(spark, paths.raw, added=T.StructType())
-    staged = refresh_staging(spark, raw, f"{paths.work}/staging", reloaded, cfg)
+    staged, days = refresh_staging(spark, raw, f"{paths.work}/staging", reloaded, cfg)
     with MART_WRITER:
-        run_build(raw.select(*RAW_SCHEMA.fieldNames()), checks, paths.work, as_of, cfg, gate=True,
-                  publish_dir=paths.marts, staged=staged)
+        failures, ready = refresh_marts(raw, staged, checks, paths.marts, reloaded, days, cfg)
+        if ready:
+            recent = staged.where(F.col("ingested_date") >= F.to_date(_seen_since(as_of, cfg)))
+            failures |= publish_live_map(recent, paths, checks, as_of, cfg)
+        report_checks(spark, checks, failures).coalesce(1).write.mode("overwrite").parquet(f"{paths.marts}/check_report")
+
+
+def _seen_since(as_of: str | dt.datetime | None, cfg: AirportConfig):
+    return marts.timestamp_literal(as_of) - F.expr(f"INTERVAL {int(cfg.active_window_minutes)} MINUTES")
+
+
+def publish_live_map(staged: DataFrame, paths: LivePaths, checks: Sequence[Check], as_of: str | dt.datetime | None,
+                     cfg: AirportConfig) -> dict[int, int]:
+    """Publish the live map if it passes its checks; returns their violations."""
+    spark, folder = staged.sparkSession, f"{new_version()}/active_aircraft"
+    active = marts.active_aircraft(staged, as_of, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    failures = count_failures(active, [c for c in checks if c.relation == "active_aircraft"])
+    if not any(failures.values()):
+        write_mart("active_aircraft", active, f"{paths.marts}/{folder}")
+        switch_marts(spark, paths.marts, {"active_aircraft": folder})
+        LIVE_MAPS.append(f"{paths.marts}/{folder}")
+        if len(LIVE_MAPS) > KEPT_MAPS:
+            remove_folder(spark, LIVE_MAPS.popleft())
+    active.unpersist()
+    return failures
 
 
 def start_live_refresh(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
@@ -142,11 +170,6 @@ def refresh_active_mart(spark, paths: LivePaths, checks: Sequence[Check],
     arrived.  It is published only when the last full build's raw and staging
     checks passed and its own checks pass; returns whether it was published.
     """
-    from aerolens.operators import marts
-    from aerolens.operators.quality import count_failures
-    from aerolens.operators.staging import stage_states
-    from aerolens.plans.build import publish_mart
-
     if not path_exists(spark, f"{paths.marts}/check_report"):
         return False
     report = spark.read.parquet(f"{paths.marts}/check_report")
@@ -154,26 +177,19 @@ def refresh_active_mart(spark, paths: LivePaths, checks: Sequence[Check],
                                & (F.col("status") != "pass")).isEmpty()
     if not upstream_ok:
         return False
-    since = marts.timestamp_literal(as_of) - F.expr(f"INTERVAL {int(cfg.active_window_minutes)} MINUTES")
-    raw = read_raw(spark, paths.raw).where(F.col("ingested_date") >= F.date_sub(F.to_date(since), 1))
+    raw = read_raw(spark, paths.raw).where(F.col("ingested_date") >= F.date_sub(F.to_date(_seen_since(as_of, cfg)), 1))
     raw = raw.select(*RAW_SCHEMA.fieldNames())
     recent = stage_states(raw, cfg, prefilter=marts.seen_since_sql(as_of, cfg))
-    active = marts.active_aircraft(recent, as_of, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    own = [c for c in checks if c.relation == "active_aircraft"]
-    passed = not any(count_failures(active, own).values())
-    if passed:
-        publish_mart("active_aircraft", active, f"{paths.marts}/active_aircraft")
-    active.unpersist()
-    return passed
+    return not any(publish_live_map(recent, paths, checks, as_of, cfg).values())
 
 
 def run_live(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
              cfg: AirportConfig = DEFAULT_CONFIG, interval_seconds: int = 60,
              ticks: int | None = None) -> None:
     """Run the live refresh: the stream every minute, plus a live-map refresh on
-    every tick (driver-side timing only; all data work runs on the cluster)."""
-    import time
+    every tick (driver-side timing only; all data work runs on the cluster).
 
+    Raises the error of a stream that fails."""
     query = start_live_refresh(stream, paths, checks, None, cfg,
                                processing_time=f"{interval_seconds} seconds")
     n = 0
@@ -183,5 +199,7 @@ def run_live(stream: DataFrame, paths: LivePaths, checks: Sequence[Check],
             with MART_WRITER:
                 refresh_active_mart(stream.sparkSession, paths, checks, None, cfg)
             n += 1
+        if query.exception() is not None:
+            raise query.exception()
     finally:
         query.stop()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerolens.operators import marts
 from aerolens.operators.staging import stage_states
 from aerolens.plans import incremental
-from aerolens.plans.build import publish_mart, read_mart
+from aerolens.plans.build import write_mart, read_mart
 from aerolens.schemas import RAW_SCHEMA
 from aerolens.sources import lake
 from aerolens.sources.tables import read_table
@@ -25,7 +25,7 @@ def reload_day(spark, tables, mart):
     table = lake.read_raw(spark, raw_path)
     staged = stage_states(table.select(*RAW_SCHEMA.fieldNames()))
     build = marts.hourly_traffic if mart == "hourly_traffic" else marts.holding_events
-    publish_mart(mart, build(staged), mart_path)
+    write_mart(mart, build(staged), mart_path)
     old_keys = incremental.keys_of_days(table, [DAY]).checkpoint(eager=True)
     lake.load_day(read_table(spark, tables, "lake_states"), DAY, raw_path)
     keys = old_keys.unionByName(incremental.keys_of_days(lake.read_raw(spark, raw_path), [DAY]))

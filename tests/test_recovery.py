@@ -127,7 +127,7 @@ def test_a_live_batch_that_failed_while_landing_adds_no_rows(spark, monkeypatch)
     for _ in range(2):
         live.refresh_batch(batch, 0, paths, [Check(1, "raw", "icao24", "not_null")], "2025-03-17 08:05:00")
     assert lake.read_raw(spark, paths.raw).count() == 2
-    assert spark.read.parquet(f"{paths.marts}/active_aircraft").count() == 2
+    assert read_mart(spark, "active_aircraft", f"{paths.marts}/active_aircraft").count() == 2
     import os
     assert os.listdir(paths.work) == ["staging"]
 

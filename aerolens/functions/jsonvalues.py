@@ -10,6 +10,8 @@ from __future__ import annotations
 
 _NUMERIC_TYPE = "'^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)'"
 
+_DECIMAL = r"^[ \\t\\r\\n]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \\t\\r\\n]*$"
+
 
 def variant_string_sql(v: str) -> str:
     """A JSON string as text; any other JSON type gives NULL."""
@@ -44,11 +46,11 @@ def variant_list_json_sql(v: str) -> str:
 def text_double_sql(s: str) -> str:
     """Numeric text to a finite double; NaN, infinities and non-numbers give NULL.
 
-    A cast would also read a Java type suffix as part of the number ("1.5d").
+    Only decimal notation counts: a cast would also read Java's type suffixes ("1.5d") and
+    hexadecimal numbers ("0x1p3").
     """
     d = f"try_cast({s} AS DOUBLE)"
-    return (f"(CASE WHEN NOT isnan({d}) AND abs({d}) != double('Infinity') "
-            f"AND NOT rtrim({s}) RLIKE '[dDfF]$' THEN {d} END)")
+    return f"(CASE WHEN {s} RLIKE '{_DECIMAL}' AND abs({d}) != double('Infinity') THEN {d} END)"
 
 
 def text_long_sql(s: str) -> str:

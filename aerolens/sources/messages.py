@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.functions.jsonvalues import text_bool_sql, text_double_sql, text_long_sql
+from aerolens.functions.jsonvalues import text_bool_sql, text_double_sql, text_long_sql, variant_bool_sql
 from aerolens.schemas import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
@@ -73,10 +73,11 @@ def _typed_fields_sql(fields: T.StructType) -> list[str]:
             sql = text_double_sql(raw)
         else:
             # Booleans count only as JSON true/false: a quoted "true" is text.
-            # In valid JSON the key followed by a quote can only be that field
-            # holding a string (quotes inside strings are escaped).
+            # Only where some field of this name holds a string is the text parsed
+            # again with its types; it may be a nested one.
             quoted = f"__text RLIKE '\"{f.name}\"[ \\t\\r\\n]*:[ \\t\\r\\n]*\"'"
-            sql = f"CASE WHEN NOT ({quoted}) THEN {text_bool_sql(raw)} END"
+            own = f"try_variant_get(try_parse_json(__text), '$.{f.name}', 'variant')"
+            sql = f"CASE WHEN {quoted} THEN {variant_bool_sql(own)} ELSE {text_bool_sql(raw)} END"
         out.append(f"{sql} AS {f.name}")
     return out
 

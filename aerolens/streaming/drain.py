@@ -10,7 +10,7 @@ restart resumes where the last committed batch ended and adds no rows, and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from aerolens.schemas import LAKE_PARTITIONS
 from aerolens.sources.lake import lake_partitions
 from aerolens.sources.messages import classify_messages, decode_messages
+from aerolens.sources.notes import read_note, write_note
 from aerolens.streaming.tables import read_table_or_empty
 
 OFFSETS = T.StructType([T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())])
@@ -70,7 +71,7 @@ def _files(spark: SparkSession, path: str) -> int:
 def drain_to_lake(stream: DataFrame, paths: DrainPaths) -> DrainResult:
     """Drain the backlog into the lake and stop (resumable at-least-once delivery).
 
-    Returns how many files this run added.
+    Returns how many files this run added, and adds that to the note that ``drain_runs`` reads.
     """
     spark = stream.sparkSession
     before = _files(spark, paths.lake), _files(spark, paths.quarantine)
@@ -79,7 +80,15 @@ def drain_to_lake(stream: DataFrame, paths: DrainPaths) -> DrainResult:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    return DrainResult(_files(spark, paths.lake) - before[0], _files(spark, paths.quarantine) - before[1])
+    result = DrainResult(_files(spark, paths.lake) - before[0], _files(spark, paths.quarantine) - before[1])
+    write_note(spark, f"{paths.checkpoints}/runs", {"runs": [asdict(r) for r in [*drain_runs(spark, paths), result]]})
+    return result
+
+
+def drain_runs(spark: SparkSession, paths: DrainPaths) -> list[DrainResult]:
+    """The files that every finished run added, oldest first."""
+    noted = read_note(spark, f"{paths.checkpoints}/runs") or {"runs": []}
+    return [DrainResult(**run) for run in noted["runs"]]
 
 
 def drain_report(spark: SparkSession, paths: DrainPaths) -> DataFrame:

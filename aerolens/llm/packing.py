@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 from aerolens.llm.common import written
 
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long"
-KNOWN_WORDS = 300_000
+TOGETHER = 1 << 20  # characters tokenised in one go, a longer text alone
+KNOWN_WORDS = 300_000  # remembered at least; twice as many at most
 
 
+@lru_cache(maxsize=1)
 def token_ids(path: str):
-    """A function from texts to their token ids as little-endian 32-bit integers, ``path`` being a tokenizer's JSON file.
+    """A function from a list of texts to their token ids as little-endian 32-bit integers, ``path`` being a tokenizer's JSON file.
 
     Splits at a space never change how a byte-level tokenizer cuts a text, unless white
-    space stands on both sides; so words are tokenised once and remembered.
+    space stands on both sides; so words are tokenised once and remembered.  The function outlives a
+    task: later tasks of the same worker process know its words.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -39,22 +43,25 @@ def token_ids(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}  # words not seen since ``known`` was last begun anew
     spaced = re.compile(r"\s \s|\s \Z|\A ")
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(text: str) -> bytes:
-        if spaced.search(text):
-            return encode([text])[0]
-        first, *rest = text.split(" ")
-        if new := set(rest).difference(known):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = set(rest)
-            new = list(new)
-            known.update(zip(new, encode([" " + w for w in new])))
-        return encode([first])[0] + b"".join(map(known.__getitem__, rest)) if text else b""
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(texts: list[str]) -> list[bytes]:
+        nonlocal known, older
+        if len(known) > KNOWN_WORDS:
+            known, older = {}, known
+        whole = [bool(spaced.search(text)) for text in texts]
+        words = [[text] if odd else text.split(" ") for text, odd in zip(texts, whole)]
+        # All that is new in these texts goes to the tokenizer at once, which takes half the time of many calls.
+        met = set().union(*(rest for _, *rest in words))
+        known.update((w, older[w]) for w in met if w not in known and w in older)
+        new = list(met.difference(known))
+        known.update(zip(new, encode([" " + w for w in new])))
+        return [first + b"".join(map(known.__getitem__, rest))
+                for first, (_, *rest) in zip(encode([first for first, *_ in words]), words)]
 
     return ids
 
@@ -80,10 +87,21 @@ def tokenize_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capaci
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_ids(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
+
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+            docs, texts, size = [], [], 0
+            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                docs.append(doc)
+                texts.append(body.as_py() or "")
+                if (size := size + len(texts[-1])) > TOGETHER:
+                    yield from zip(docs, encode(texts))
+                    docs, texts, size = [], [], 0
+            yield from zip(docs, encode(texts))
+
         for batch in batches:
             rows = []
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(body.as_py() or "") + end
+            for doc, ids in encoded(batch):
+                ids += end
                 start, total = 0, len(ids) // 4
                 for n in cuts(total, capacity):
                     rows.append((doc, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), total))

@@ -2,8 +2,8 @@
 
 Each rule rejects documents whose score reaches a cutoff.  A cutoff is used only
 when the labelled good documents of a stratum prove, by an exact binomial
-test, that the rule rejects at most ``max_false`` of that stratum's good
-documents.  Cutoffs are tested from the mildest down and testing stops at the first
+test, that the rule rejects at most its equal part of ``max_false`` of that stratum's good
+documents, so that all rules together keep to ``max_false``.  Cutoffs are tested from the mildest down and testing stops at the first
 failure, so only strata and rules need a Bonferroni share of ``risk``; with
 probability 1 - ``risk`` every certified cutoff keeps its promise at once.
 Among the certified cutoffs of a rule the one that best separates the labelled
@@ -19,12 +19,14 @@ from aerolens.llm.common import words, written
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
+STEPS = 100
+# Shares in whole hundredths, rounded down; none where there is nothing to divide by.
 RULES = {
-    "symbol_share": "n_symbols / word_chars",
-    "upper_share": "n_upper / word_chars",
-    "dup_line_share": "n_dup_lines / n_lines",
+    name: f"coalesce({STEPS} * {part} div nullif({whole}, 0), 0L)" for name, part, whole in (
+        ("symbol_share", "n_symbols", "word_chars"),
+        ("upper_share", "n_upper", "word_chars"),
+        ("dup_line_share", "n_dup_lines", "n_lines"))
 }
-STEPS = 100
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -106,14 +108,13 @@ def certify(labelled: DataFrame, stratum: str, good: str, max_false: float = 0.0
     """Cutoffs per stratum from measured rows with a 0/1 column ``good`` (null: not used).
 
     Returns (stratum, symbol_share, upper_share, dup_line_share): the
-    share from which a rule rejects, null where none is certified or none helps.
+    hundredths from which a rule rejects, null where none is certified or none helps.
     A stratum with too few labelled documents certifies nothing.
     """
     scores = ", ".join(f"'{name}', {score}" for name, score in RULES.items())
     bins = (labelled.where(F.col(good).isNotNull() & ~base_failed())
             .select(F.col(stratum).alias("stratum"), F.col(good).alias("good"),
-                    F.expr(f"stack({len(RULES)}, {scores}) AS (rule, share)"))
-            .withColumn("step", F.expr(f"cast(floor(coalesce(share, 0) * {STEPS}) AS int)"))
+                    F.expr(f"stack({len(RULES)}, {scores}) AS (rule, step)"))
             .groupBy("stratum", "rule", "step")
             .agg(F.sum(F.expr("cast(good = 1 AS bigint)")).alias("good"),
                  F.sum(F.expr("cast(good = 0 AS bigint)")).alias("bad")))
@@ -124,14 +125,14 @@ def certify(labelled: DataFrame, stratum: str, good: str, max_false: float = 0.0
     strata = F.dense_rank().over(Window.orderBy("stratum"))
     tests = F.max("nth").over(Window.partitionBy()) * len(RULES)
     passed = (counts.withColumn("nth", strata).withColumn("tests", tests).where("step > 0")
-              .withColumn("p", binomial_tail("k", "n", max_false))
+              .withColumn("p", binomial_tail("k", "n", max_false / len(RULES)))
               .withColumn("ok", F.min(F.expr(f"p <= {risk!r}D / tests")).over(down))
               .where("ok"))
     # Ten bad documents caught are worth one good one lost; ties go to the milder cutoff.
     best = passed.groupBy("stratum", "rule").agg(
         F.max(F.struct((F.col("caught") - 10 * F.col("k")).alias("gain"), "step")).alias("best"))
     return (best.where("best.gain > 0").groupBy("stratum").pivot("rule", list(RULES))
-            .agg(F.max(F.col("best.step") / F.lit(float(STEPS)))))
+            .agg(F.max("best.step")))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from aerolens.llm.common import written
 
 LETTERS = re.compile("[a-zÀ-ÿ]+")  # once A-Z are lower-cased
-HELD = 500_000  # words a task counts before it hands the counts on
+HELD = 200_000  # words a task counts before it hands the counts on
 GROUP = 32_768  # words sharing a half that are compared in one task
 PAIRS = 1 << 18  # (word, 64 candidates) pairs looked at in one go
 

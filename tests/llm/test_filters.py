@@ -56,6 +56,23 @@ def test_rules_reject_only_where_labels_certify_it(spark):
     assert kept[3000] and kept[3001]  # no labelled documents, no cutoff
 
 
+def test_rules_together_keep_the_limit_per_stratum(spark):
+    # Made-up counts: each rule alone would reject 0.7% of the good documents, all three 2.1%.
+    plain = dict(n_words=100, word_chars=100, n_symbols=0, n_upper=0, n_lines=100, n_dup_lines=0, n_repeat_words=0)
+    odd = [{**plain, c: 29} for c in ("n_symbols", "n_upper", "n_dup_lines")]
+    rows = [(lang, 1, *row.values()) for lang in "ab" for row in [plain] * 4895 + odd * 35]
+    rows += [(lang, 0, *row.values()) for lang in "ab" for row in odd * 900]
+    measured = spark.createDataFrame(rows, "lang string, good int, " + ", ".join(f"{c} long" for c in plain))
+    judged = quality.apply_rules(measured, quality.certify(measured, "lang", "good"), "lang")
+    lost = judged.where("good = 1").groupBy("lang").agg(F.avg(F.expr("cast(NOT kept AS int)"))).collect()
+    assert len(lost) == 2 and all(r[1] <= 0.01 for r in lost)
+    # Without good documents that capitals or repeated lines mark, those two rules are certified at exactly 29%.
+    few = measured.where("good = 0 OR n_upper + n_dup_lines = 0")
+    cutoffs = quality.certify(few, "lang", "good")
+    assert {(r.stratum, r.symbol_share, r.upper_share, r.dup_line_share) for r in cutoffs.collect()} == {("a", None, 29, 29), ("b", None, 29, 29)}
+    assert quality.apply_rules(few, cutoffs, "lang").where("NOT kept AND n_upper + n_dup_lines = 29").count() == 2 * 1800
+
+
 def test_templates_allow_optional_and_replaceable_words_only():
     automaton = licenses.compile_template("Licensed [kindly] under the {2} License, version 2")
     for text, found in [("LICENSED under the X license version 2!", True), ("licensed kindly under the license, version 2", True),

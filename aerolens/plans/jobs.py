@@ -9,13 +9,14 @@ their files in a fresh folder below the session's shared ``spark.checkpoint.dir`
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.config import DEFAULT_CONFIG
-from aerolens.operators import flights, marts, quality, reports
+from aerolens.operators import fleet, flights, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads, replay
 from aerolens.schemas import LAKE_SCHEMA, RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
@@ -258,6 +259,9 @@ RELOAD_DAY = dt.date(2025, 3, 17)
 # Backfill range, inclusive.
 BACKFILL_START = dt.date(2025, 3, 3)
 BACKFILL_END = dt.date(2025, 4, 29)
+# The week whose reload ``backfill_impact`` examines.
+IMPACT_START = dt.date(2025, 4, 14)
+IMPACT_END = dt.date(2025, 4, 20)
 # The emitter category, a field that messages gained, and the first day it is loaded for.
 CATEGORY = T.StructType([T.StructField("category", T.LongType())])
 CATEGORY_START = dt.date(2025, 3, 31)
@@ -290,6 +294,26 @@ def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status
 
 
+def backfill_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a reload of a range of lake days changes in the published marts, per mart and date.
+
+    The new marts are a version beside the old ones, which stay whole; pointing readers to
+    the old folders again undoes the reload.
+    """
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, "backfill_impact")
+    raw_path, published = f"{run}/raw", f"{run}/marts"
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    lake.init_raw_table(raw, raw_path)
+    build.publish_clean(lake.read_raw(spark, raw_path), checks, f"{run}/before", SPAN_END, DEFAULT_CONFIG, published)
+    before = {name: build.mart_path(spark, f"{published}/{name}") for name in build.MART_KEYS}
+    loads.backfill_days(read_table(spark, tables_dir, "lake_states"), raw_path, IMPACT_START, IMPACT_END, f"{run}/quarantine")
+    build.publish_clean(lake.read_raw(spark, raw_path), checks, f"{run}/after", SPAN_END, DEFAULT_CONFIG, published)
+    changes = [build.mart_changes(name, build.read_mart(spark, name, before[name]), build.read_mart(spark, name, f"{published}/{name}"))
+               for name in build.MART_KEYS]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly publish of the marts without the raw rows that break a check; lists the rows published per day."""
     run = new_run_dir(spark, "publish_marts")
@@ -343,6 +367,12 @@ def flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.flight_segments(_staged(spark, tables_dir), DEFAULT_CONFIG)
 
 
+def trailing_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different aircraft near the airport in the day, week and four weeks up to every date, from stored day summaries."""
+    path = f"{new_run_dir(spark, 'trailing_fleet')}/summaries"
+    return fleet.trailing_fleet(fleet.renew_fleet(_staged(spark, tables_dir), path))
+
+
 def arrival_departure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals and departures per hour near the airport."""
     return flights.arrival_departure_counts(_staged(spark, tables_dir), DEFAULT_CONFIG)

@@ -29,6 +29,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, with underscores at its end as long as ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``df`` with a whole number that no other row has, and the name of that column.
+
+    It is the key itself where keys are unique whole numbers.  If some are repeated or null, the table is first
+    stored with numbers of its own, so that every later step reads the same ones.
+    """
+    row = unused("row_number", df)
+    rows = df.withColumn(row, F.col(key).try_cast("long"))
+    if rows.groupBy(row).agg(F.count("*").alias("n")).where(F.col(row).isNull() | (F.col("n") > 1)).isEmpty():
+        return rows, row
+    return written(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def _towards_minimum(edges: DataFrame, larger: bool) -> DataFrame:
     """One star step on edges (a > b): neighbours of a node move to its smallest neighbour.
 

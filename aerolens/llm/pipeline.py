@@ -1,11 +1,15 @@
-"""Preparing a training corpus: each stage takes the documents the one before kept."""
+"""Preparing a training corpus: each stage takes the documents the one before kept.
+
+Every row is a document of its own, whether its doc_id is null, repeated or neither.  Null texts count as
+empty; an empty table stays empty.  Further columns are handed on under any name.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm.common import words, written
+from aerolens.llm.common import numbered, unused, words, written
 from aerolens.llm.jobs import default_tokenizer
 from aerolens.llm.mixing import mix_sources
 from aerolens.llm.packing import pack_documents
@@ -16,9 +20,10 @@ from aerolens.llm.simhash import keep_one_of_each
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules, certified on the labels beside them."""
-    judged = judge_documents(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    rejected = written(judged.where("NOT kept").select(F.col("doc_id").alias("_rejected")), "rejected")
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    rows, row = numbered(docs, "doc_id")
+    judged = judge_documents(rows, spark.read.parquet(f"{tables}/labels.parquet"), carry=[row])
+    rejected = written(judged.where("NOT kept").select(row), "rejected")
+    return rows.join(rejected, row, "left_anti").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -28,18 +33,21 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that others hold too."""
-    left = remove_repeats(docs, length=200, keep_text=True, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
+    # The other columns travel as one, so none can clash with the operator's own.
+    packed = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+    left = remove_repeats(packed, length=200, keep_text=True, carry=["document"])
     return left.select(*(F.col("kept_text").alias("text") if c == "text" else F.length("kept_text").cast("long").alias(c)
-                         if c == "n_chars" else F.col(c) for c in docs.columns))
+                         if c == "n_chars" else F.col(f"document.{c}") for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size"))
-    copies = written(mix_sources(sized, "doc_id", "source", "size").where("copies > 0")
-                     .select("doc_id", F.expr("cast(copies AS int)").alias("_copies")), "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+    rows, row = numbered(docs, "doc_id")
+    sized = rows.select(row, "source", F.size(words(F.col("text"))).alias("size"))
+    n = unused("copies", rows)
+    taken = written(mix_sources(sized, row, "source", "size").where("copies > 0")
+                    .select(row, F.col("copies").cast("int").alias(n)), "copies")
+    return rows.join(taken, row).select(*docs.columns, F.explode(F.sequence(F.lit(1), n)).alias(n)).drop(n)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

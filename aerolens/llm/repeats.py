@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolens.llm.common import leftmost_minima, written
+from aerolens.llm.common import leftmost_minima, numbered, written
 
 GRAM = 50
 PAD = 0xFF  # never part of a UTF-8 text
@@ -199,12 +199,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """(key, n_bytes, n_removed, n_spans, kept_sha256) for every document, with ``keep_text`` also kept_text.
 
     Every byte covered by a ``length``-byte string that starts anywhere else too is
-    removed, in all its places.  A null text counts as empty.  Keys must be unique and not null.
+    removed, in all its places.  A null text counts as empty.  Rows with a repeated or null key are documents of their own.
     kept_text drops characters of which only a part is left.  ``carry`` names columns to return as they are.
     """
-    carried = docs.select(F.struct(*(carry or [key])).alias("carried")).schema
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"),
-                        F.struct(*(carry or [key])).alias("carried"))
+    rows, row = numbered(docs, key)
+    along = F.struct(*dict.fromkeys([key, *(carry or [])])).alias("carried")
+    carried = docs.select(along).schema
+    texts = rows.select(F.col(row).alias("id"), F.col(text).cast("binary").alias("text"), along)
     found = (repeated_stretches(texts.select("id", "text"), length).groupBy("id")
              .agg(F.collect_set(F.struct("start", "end")).alias("stretches")))
 
@@ -227,4 +228,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     out.fields += carried.fields
     out.names += carried.names
     return (texts.join(found, "id", "left").select("id", "text", "carried", "stretches").mapInArrow(apply, out)
-            .select(F.col("id").alias(key), *out.names[1:-1], *(f"carried.{c}" for c in carry or [])))
+            .select(f"carried.{key}", *out.names[1:-1], *(f"carried.{c}" for c in carry or [])))

@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.common import components, written
+from aerolens.llm.common import components, numbered, written
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -136,15 +136,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
                      radius: int = 3) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that of its smallest key.
 
-    Of several rows with that key, as after a repeated delivery, the one with the first text stays.
-    Rows with a null key all stay.
+    Where keys are repeated or null, every row is judged by its own text, and the row that comes first stays.
     """
-    groups = written(near_duplicates(docs, key, text, shingle, radius).select(F.col(key).alias("_key"), "component_id"), "near-duplicates")
-    dropped = groups.where("_key <> component_id").select("_key")
-    again = groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
-    same = F.col(key) == F.col("_key")
-    # Only the rows of repeated keys are sorted; the other texts stay where they are.
-    order = Window.partitionBy(key).orderBy(text)
-    repeated = (docs.join(again, same, "left_semi").withColumn("_turn", F.row_number().over(order))
-                .where("_turn = 1").drop("_turn"))
-    return docs.join(dropped.unionByName(again), same, "left_anti").unionByName(repeated)
+    rows, row = numbered(docs, key)
+    groups = near_duplicates(rows, row, text, shingle, radius)
+    dropped = written(groups.where(F.col(row) != F.col("component_id")).select(row), "near-duplicates")
+    return rows.join(dropped, row, "left_anti").select(docs.columns)

@@ -67,10 +67,14 @@ def write_lake(df: DataFrame, path: str) -> None:
 def read_lake(spark: SparkSession, path: str, added: T.StructType = T.StructType()) -> DataFrame:
     """The lake with its fixed schema (partition values stay zero-padded strings).
 
-    ``added`` declares fields that later messages gained; they are NULL in earlier rows.
+    ``added`` declares fields that later messages gained; they are NULL in earlier rows.  A lake in which
+    nothing has landed is empty.
     """
-    return (spark.read.schema(T.StructType(LAKE_SCHEMA.fields + added.fields)).option("pathGlobFilter", "*.parquet")
-            .option("basePath", path).parquet(path))
+    schema = T.StructType(LAKE_SCHEMA.fields + added.fields)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+            .option("basePath", path).parquet(path).select(*schema.fieldNames()))
 
 
 def day_folder(lake: DataFrame, day: dt.date) -> DataFrame:

@@ -1,17 +1,19 @@
 """Draining the state topic into the hour-partitioned lake.
 
-Two file-sink queries share the topic: decodable messages land as Snappy
-Parquet under ``year/month/day/hour`` of their own ingest time, undecodable
-ones go to a quarantine folder with their reason.  The file sink commits a
-batch's files and its offsets together (its ``_spark_metadata`` log), so a
-restart resumes where the last committed batch ended and adds no rows, and
-``availableNow`` stops the queries once the backlog is drained.
+One query reads the topic once.  Decodable messages land as Snappy Parquet
+under ``year/month/day/hour`` of their own ingest time, undecodable ones go to
+a quarantine folder with their reason.  Both lie in folders of their batch, and
+the topic's position moves on only when both are written: a batch that stopped
+between the two is written again in the same places.  ``availableNow`` stops the
+query once the backlog is drained.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,8 @@ from aerolens.schemas import LAKE_PARTITIONS
 from aerolens.sources.lake import lake_partitions
 from aerolens.sources.messages import classify_messages, decode_messages
 from aerolens.sources.notes import read_note, write_note
-from aerolens.streaming.tables import read_table_or_empty
+from aerolens.sources.tables import spread
+from aerolens.streaming.tables import path_exists, read_table_or_empty
 
 OFFSETS = T.StructType([T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())])
 
@@ -38,30 +41,61 @@ class DrainResult:
     quarantine_files: int
 
 
-def quarantined(stream: DataFrame) -> DataFrame:
-    """Undecodable messages with their reason (stream or batch)."""
-    return classify_messages(stream, "msg_value").where("__reason IS NOT NULL").selectExpr(
-        "msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
-        "__reason AS reason", "published_at")
+def run_clock() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat(sep=" ")
+
+
+def land_batch(batch: DataFrame, batch_id: int, lake: str, quarantine: str) -> list[tuple[str, str, str]]:
+    """Land one micro-batch in the lake and the quarantine; returns the (year, month, day) folders it touched.
+
+    Rows are appended under their hour folders with the batch id as the
+    innermost folder.  Markers note that a batch began and that it has landed: one
+    that landed isn't landed again, and one that only began has its own
+    folders overwritten.  Each row keeps its message's partition and offset, so that all can be accounted for.
+    """
+    spark = batch.sparkSession
+    marker, begun = (f"{lake}/{name}/batch_id={int(batch_id)}" for name in ("_landed", "_begun"))
+    again = path_exists(spark, begun)
+    # Rows without a readable time lie where the batch's first attempt put them.
+    clock = spark.read.parquet(begun).first()["clock"] if again else run_clock()
+    batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = (lake_partitions(decode_messages(batch, keep=["msg_partition", "msg_offset"]), f"TIMESTAMP'{clock}'")
+              .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    days = [(r["year"], r["month"], r["day"])
+            for r in landed.select("year", "month", "day").distinct().collect()]
+    if not path_exists(spark, marker):
+        note = spark.createDataFrame([(int(batch_id), clock)], "batch_id bigint, clock string").coalesce(1)
+        if not again:
+            note.write.parquet(begun)
+        # Clustering by hour folder writes one file per folder and batch.
+        (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode("overwrite" if again else "append")
+         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
+         .parquet(lake))
+        write_quarantine(batch, f"{quarantine}/batch_id={int(batch_id)}")
+        note.write.mode("overwrite").parquet(marker)
+    landed.unpersist()
+    batch.unpersist()
+    return days
+
+
+def write_quarantine(batch: DataFrame, path: str) -> None:
+    """The batch's undecodable messages with their reason; no file if there are none."""
+    bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL").selectExpr(
+        "msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key", "__reason AS reason", "published_at")
+    bad.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def start_drain(stream: DataFrame, paths: DrainPaths, available_now: bool = True,
                 processing_time: str = "1 minute"):
-    """Start the lake and quarantine queries; returns both streaming queries."""
-    # Clustering by hour folder writes one file per folder and batch.  Each row keeps its
-    # message's partition and offset, so the drain can be accounted for.
-    landed = (lake_partitions(decode_messages(stream, keep=["msg_partition", "msg_offset"]))
-              .hint("rebalance", *LAKE_PARTITIONS))
+    """Start the query that lands the topic batch by batch."""
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    lake_q = (landed.writeStream.format("parquet").outputMode("append")
-              .option("compression", "snappy")
-              .option("checkpointLocation", f"{paths.checkpoints}/lake")
-              .partitionBy(*LAKE_PARTITIONS).trigger(**trigger)
-              .start(paths.lake))
-    bad_q = (quarantined(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{paths.checkpoints}/quarantine")
-             .trigger(**trigger).start(paths.quarantine))
-    return lake_q, bad_q
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, paths.lake, paths.quarantine)
+
+    return (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{paths.checkpoints}/drain")
+            .trigger(**trigger).start())
 
 
 def _files(spark: SparkSession, path: str) -> int:
@@ -75,11 +109,10 @@ def drain_to_lake(stream: DataFrame, paths: DrainPaths) -> DrainResult:
     """
     spark = stream.sparkSession
     before = _files(spark, paths.lake), _files(spark, paths.quarantine)
-    queries = start_drain(stream, paths, available_now=True)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    query = start_drain(stream, paths, available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     result = DrainResult(_files(spark, paths.lake) - before[0], _files(spark, paths.quarantine) - before[1])
     write_note(spark, f"{paths.checkpoints}/runs", {"runs": [asdict(r) for r in [*drain_runs(spark, paths), result]]})
     return result

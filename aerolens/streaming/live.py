@@ -31,11 +31,10 @@ from aerolens.operators.quality import Check, count_failures
 from aerolens.operators.staging import stage_states
 from aerolens.plans.build import new_version, report_checks, switch_marts, write_mart
 from aerolens.plans.incremental import refresh_marts, refresh_staging
-from aerolens.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, RAW_SCHEMA
-from aerolens.sources.lake import lake_partitions, normalize_for_load, read_raw, write_raw_days
-from aerolens.sources.tables import spread
+from aerolens.schemas import LAKE_SCHEMA, RAW_SCHEMA
+from aerolens.sources.lake import normalize_for_load, read_raw, write_raw_days
+from aerolens.streaming.drain import land_batch
 from aerolens.streaming.tables import path_exists, remove_folder
-from aerolens.sources.messages import classify_messages, decode_messages
 
 LIVE_LAKE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -55,38 +54,6 @@ class LivePaths:
     checkpoint: str
 
 
-def land_batch(batch: DataFrame, batch_id: int, paths: LivePaths) -> list[tuple[str, str, str]]:
-    """Land one micro-batch in the lake; returns the (year, month, day) folders it touched.
-
-    Rows are appended under their hour folders with the batch id as the
-    innermost folder.  Markers note that a batch began and that it has landed: one
-    that landed isn't landed again, and one that only began has its own
-    folders overwritten.
-    """
-    spark = batch.sparkSession
-    marker, begun = (f"{paths.lake}/{name}/batch_id={int(batch_id)}" for name in ("_landed", "_begun"))
-    batch = spread(batch)
-    landed = (lake_partitions(decode_messages(batch))
-              .selectExpr("*", f"CAST({int(batch_id)} AS BIGINT) AS batch_id")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    days = [(r["year"], r["month"], r["day"])
-            for r in landed.select("year", "month", "day").distinct().collect()]
-    if not path_exists(spark, marker):
-        mode = "overwrite" if path_exists(spark, begun) else "append"
-        note = spark.createDataFrame([(int(batch_id), len(days))], "batch_id bigint, days int").coalesce(1)
-        note.write.mode("overwrite").parquet(begun)
-        (landed.hint("rebalance", *LAKE_PARTITIONS).write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy(*LAKE_PARTITIONS, "batch_id")
-         .parquet(paths.lake))
-        bad = classify_messages(batch, "msg_value").where("__reason IS NOT NULL")
-        (bad.selectExpr("msg_partition", "msg_offset", "CAST(msg_key AS STRING) AS msg_key",
-                        "__reason AS reason", "published_at")
-         .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={int(batch_id)}"))
-        note.write.mode("overwrite").parquet(marker)
-    landed.unpersist()
-    return days
-
-
 def reload_days(spark, days: Sequence[tuple[str, str, str]], paths: LivePaths) -> None:
     """Replace the raw partitions of the given lake days with their lake rows."""
     if not days:
@@ -103,7 +70,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, paths: LivePaths, checks: Seq
                   cfg: AirportConfig = DEFAULT_CONFIG) -> None:
     """Land, reload touched days, rebuild the marts behind the gate."""
     spark = batch.sparkSession
-    days = land_batch(batch, batch_id, paths)
+    days = land_batch(batch, batch_id, paths.lake, paths.quarantine)
     if not days:
         return
     reload_days(spark, days, paths)

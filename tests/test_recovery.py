@@ -119,11 +119,11 @@ def test_a_live_batch_that_failed_while_landing_adds_no_rows(spark, monkeypatch)
     run = tempfile.mkdtemp(prefix="live-")
     paths = live.LivePaths(*(f"{run}/{n}" for n in ["lake", "raw", "marts", "bad", "work", "ckpt"]))
     batch = spark.createDataFrame([message(i, f"a{i}", 100, "2025-03-17T08:00:00Z") for i in range(2)], TOPIC_SCHEMA)
-    classify = live.classify_messages
-    monkeypatch.setattr(live, "classify_messages", lambda *a: 1 / 0)  # the lake is written, the quarantine isn't
+    quarantine = drain.write_quarantine
+    monkeypatch.setattr(drain, "write_quarantine", lambda *a: 1 / 0)  # the lake is written, the quarantine isn't
     with pytest.raises(ZeroDivisionError):
-        live.land_batch(batch, 0, paths)
-    monkeypatch.setattr(live, "classify_messages", classify)
+        drain.land_batch(batch, 0, paths.lake, paths.quarantine)
+    monkeypatch.setattr(drain, "write_quarantine", quarantine)
     for _ in range(2):
         live.refresh_batch(batch, 0, paths, [Check(1, "raw", "icao24", "not_null")], "2025-03-17 08:05:00")
     assert lake.read_raw(spark, paths.raw).count() == 2
@@ -176,6 +176,24 @@ def test_drain_report_is_the_same_after_an_interruption(spark):
     assert drained == {(0, 3, 3, 0, 2), (1, 1, 0, 1, 7)}
 
 
+def test_a_batch_that_stops_between_lake_and_quarantine_is_landed_once(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="drain-")
+    paths = drain.DrainPaths(f"{run}/lake", f"{run}/bad", f"{run}/ckpt")
+    rows = [message(0, "a0", 100, "2025-03-17T08:00:00Z"), message(1, "a1", 100, "no time"),
+            (1, 7, bytearray(b"x"), bytearray(b"{cut"), "states", dt.datetime(2025, 3, 17))]  # deliberately damaged
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{run}/topic")
+    hours = iter(["2025-03-17 09:59:59+00:00", "2025-03-17 10:00:01+00:00"])
+    monkeypatch.setattr(drain, "run_clock", lambda: next(hours))
+    with monkeypatch.context() as lost:
+        lost.setattr(drain, "write_quarantine", lambda *a: 1 / 0)
+        with pytest.raises(Exception):
+            drain.drain_to_lake(topic.file_topic_stream(spark, f"{run}/topic"), paths)
+    assert lake.read_lake(spark, paths.lake).count() == 2
+    drain.drain_to_lake(topic.file_topic_stream(spark, f"{run}/topic"), paths)
+    assert sorted((r.icao24, r.hour) for r in lake.read_lake(spark, paths.lake).collect()) == [("a0", "08"), ("a1", "09")]
+    assert {tuple(r) for r in drain.drain_report(spark, paths).collect()} == {(0, 2, 2, 0, 1), (1, 1, 0, 1, 7)}
+
+
 def test_a_new_message_field_reaches_the_raw_table(spark, odd):
     table = jobs.load_new_field(spark, odd)
     loaded, kept = table.where("ingested_date >= '2025-03-31'"), table.where("ingested_date < '2025-03-31'")

@@ -10,8 +10,7 @@ completed across workers, and the last few pieces are packed together largest fi
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,51 +18,42 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import written
 
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long"
-TOGETHER = 1 << 20  # characters tokenised in one go, a longer text alone
-KNOWN_WORDS = 300_000  # remembered at least; twice as many at most
+# How byte-level tokenizers split a text before they join bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @lru_cache(maxsize=1)
 def token_ids(path: str):
-    """A function from a list of texts to their token ids as little-endian 32-bit integers, ``path`` being a tokenizer's JSON file.
+    """A function from a text to its token ids as little-endian 32-bit integers, ``path`` being a tokenizer's JSON file.
 
-    Splits at a space never change how a byte-level tokenizer cuts a text, unless white
-    space stands on both sides; so words are tokenised once and remembered.  The function outlives a
-    task: later tasks of the same worker process know its words.
+    The tokenizer must join pairs of bytes in a fixed order after splitting texts as ``SPLIT`` does; others
+    raise ``ValueError``.  Marks such as an end of text that stand in a text are read as plain text.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-    older: dict[str, bytes] = {}  # words not seen since ``known`` was last begun anew
-    spaced = re.compile(r"\s \s|\s \Z|\A ")
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(texts: list[str]) -> list[bytes]:
-        nonlocal known, older
-        if len(known) > KNOWN_WORDS:
-            known, older = {}, known
-        whole = [bool(spaced.search(text)) for text in texts]
-        words = [[text] if odd else text.split(" ") for text, odd in zip(texts, whole)]
-        # All that is new in these texts goes to the tokenizer at once, which takes half the time of many calls.
-        met = set().union(*(rest for _, *rest in words))
-        known.update((w, older[w]) for w in met if w not in known and w in older)
-        new = list(met.difference(known))
-        known.update(zip(new, encode([" " + w for w in new])))
-        return [first + b"".join(map(known.__getitem__, rest))
-                for first, (_, *rest) in zip(encode([first for first, *_ in words]), words)]
-
-    return ids
+    with open(path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    splits, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
+    plain = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space")
+    if not plain or tokenizer["normalizer"] or model["type"] != "BPE" or model.get("ignore_merges"):
+        raise ValueError(f"{path} is no plain byte-level tokenizer")
+    # The vocabulary writes printable bytes as themselves and all others as the characters from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    written_as = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    tokens = [*written_as, *("".join(pair) for pair in merges)]
+    order = {bytes(map(written_as.__getitem__, token)): n for n, token in enumerate(tokens)}
+    if len(order) < len(tokens):
+        raise ValueError(f"{path} makes a token in several ways")
+    numbers = np.array([model["vocab"][token] for token in tokens], dtype="<u4")
+    encoder = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=order, special_tokens={})
+    return lambda text: numbers[encoder.encode_to_numpy(text)].tobytes()
 
 
 def cuts(length: int, capacity: int, slack: float = 0.02) -> list[int]:
@@ -88,20 +78,10 @@ def tokenize_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capaci
         encode = token_ids(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
 
-        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
-            docs, texts, size = [], [], 0
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                docs.append(doc)
-                texts.append(body.as_py() or "")
-                if (size := size + len(texts[-1])) > TOGETHER:
-                    yield from zip(docs, encode(texts))
-                    docs, texts, size = [], [], 0
-            yield from zip(docs, encode(texts))
-
         for batch in batches:
             rows = []
-            for doc, ids in encoded(batch):
-                ids += end
+            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encode(body.as_py() or "") + end
                 start, total = 0, len(ids) // 4
                 for n in cuts(total, capacity):
                     rows.append((doc, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), total))

@@ -65,18 +65,19 @@ def test_flight_keeps_totals():
     assert np.dot(after, sizes) == pytest.approx(np.dot(chances, sizes))
 
 
-def test_words_are_tokenised_as_whole_texts(tokenizer):
+def test_token_ids_equal_those_of_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer)
     whole.encode_special_tokens = True
     encode = packing.token_ids(tokenizer)
     draw = random.Random(8)
-    texts = ["", " ", "  a", "a   b", "<|endoftext|> b", "it's  't"]
+    texts = ["", " ", "  a", "a   b", "<|endoftext|> b", "it's  't", "x" * 9000, " " * 9000]
+    texts += [f"a{chr(c)}b 1{chr(c)}2 {chr(c)} !{chr(c)}" for c in range(0, 0x32000, 7) if not 0xD800 <= c < 0xE000]
     texts += ["".join(draw.choices([" ", "  ", "\n", "\t", "ab", "é", "7", "'s", "!", " "], k=12)) for _ in range(300)]
     for text in texts:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        assert encode([text])[0] == ids, repr(text)
+        assert encode(text) == ids, repr(text)
 
 
 def test_packing_round_trip(spark, tokenizer):
@@ -86,7 +87,7 @@ def test_packing_round_trip(spark, tokenizer):
     pieces = pieces.toPandas().sort_values(["doc_id", "start"])
     encode = packing.token_ids(tokenizer)
     for doc, own in pieces.groupby("doc_id"):
-        ids = encode([texts[doc] or ""])[0] + (1).to_bytes(4, "little")
+        ids = encode(texts[doc] or "") + (1).to_bytes(4, "little")
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and (own["doc_tokens"] == len(ids) // 4).all()
         assert [zlib.crc32(ids[4 * s:4 * (s + n)]) for s, n in zip(own["start"], own["length"])] == own["ids_crc32"].tolist()
     assert pieces["doc_id"].nunique() == len(texts)

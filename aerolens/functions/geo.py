@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from aerolens.functions.numeric import round_half_away_sql
 
 
-def great_circle_km_sql(lat: str, lon: str, lat0: float, lon0: float,
+def great_circle_km_sql(lat: str, lon: str, lat0: float | str, lon0: float | str,
                         radius_km: float = 6371.0088) -> str:
-    """Haversine distance in km from each point to a fixed point.
+    """Haversine distance in km from each point to a fixed point, or to one in columns without NULLs.
 
     NULL when either coordinate is NULL (``least`` would otherwise skip the
     NULL and return 1).
     """
-    h = (f"pow(sin(radians({lat} - ({lat0!r}D)) / 2.0D), 2) + "
-         f"cos(radians({lat})) * cos(radians({lat0!r}D)) * "
-         f"pow(sin(radians({lon} - ({lon0!r}D)) / 2.0D), 2)")
+    lat0, lon0 = (v if isinstance(v, str) else f"{v!r}D" for v in (lat0, lon0))
+    h = (f"pow(sin(radians({lat} - ({lat0})) / 2.0D), 2) + "
+         f"cos(radians({lat})) * cos(radians({lat0})) * "
+         f"pow(sin(radians({lon} - ({lon0})) / 2.0D), 2)")
     return (f"(CASE WHEN {lat} IS NOT NULL AND {lon} IS NOT NULL THEN "
             f"{2.0 * radius_km!r}D * asin(sqrt(least({h}, 1.0D))) END)")
 

@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 from aerolens.config import DEFAULT_CONFIG
 from aerolens.operators import fleet, flights, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
-from aerolens.plans import build, incremental, loads, replay
+from aerolens.plans import build, incremental, loads, recovery, replay
 from aerolens.schemas import LAKE_SCHEMA, RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
 from aerolens.session import new_run_dir, use_utc
 from aerolens.sources import lake, messages, publish, snapshots
 from aerolens.sources.tables import read_table, spread, table_path
-from aerolens.streaming import drain, live, state, topic
+from aerolens.streaming import alerts, drain, live, state, topic
 
 # Reference time of the live-map jobs: the end of the recorded span.
 SPAN_END = "2025-04-28 00:00:00"
@@ -362,6 +362,22 @@ def replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    new_run_dir(spark, "replay_snapshots"), SPAN_END, DEFAULT_CONFIG)
 
 
+def recover_missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds to the raw table what only the lake, the topic or the stored poll responses still hold, then publishes the marts."""
+    raw = _raw(spark, tables_dir)
+    run = new_run_dir(spark, "recover_missing_reports")
+    lake.init_raw_table(raw, f"{run}/raw")
+    responses = publish.snapshot_messages(spread(read_table(spark, tables_dir, "state_snapshots")), DEFAULT_CONFIG, replay.POLL_TIME)
+    decoded = {"lake": read_table(spark, tables_dir, "lake_states"),
+               "topic": messages.decode_messages(spread(read_table(spark, tables_dir, "state_messages"))),
+               "responses": messages.decode_messages(responses, "value")}
+    sources = {name: lake.to_raw_rows(rows).where("ingested_at IS NOT NULL") for name, rows in decoded.items()}
+    found = recovery.recover_missing_reports(f"{run}/raw", sources, f"{run}/found")
+    checks = quality.declared_checks(read_table(spark, tables_dir, "declared_checks"))
+    build.publish_clean(lake.read_raw(spark, f"{run}/raw"), checks, run, SPAN_END, DEFAULT_CONFIG)
+    return found
+
+
 def flight_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every aircraft's flights, split at gaps in contact, with the hold of each."""
     return flights.flight_segments(_staged(spark, tables_dir), DEFAULT_CONFIG)
@@ -378,6 +394,21 @@ def arrival_departure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.arrival_departure_counts(_staged(spark, tables_dir), DEFAULT_CONFIG)
 
 
+def holding_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many aircraft held at the same time on each day."""
+    return flights.holding_stack(flight_segments(spark, tables_dir))
+
+
+def traffic_density_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, aircraft and flights per small map cell and altitude band."""
+    return flights.traffic_density_map(_staged(spark, tables_dir))
+
+
+def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than the usual separation minima."""
+    return flights.close_encounters(_staged(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 def checked_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,6 +472,18 @@ def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*RAW_PARTITIONED_SCHEMA.fieldNames()))
 
 
+def emergency_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for emergencies signalled by transponder code, raised batch by batch from the topic."""
+    stream = _topic(spark, tables_dir)
+    run = new_run_dir(spark, "emergency_alerts")
+    paths = alerts.AlertPaths(f"{run}/reports", f"{run}/raised", f"{run}/checkpoint")
+    q = alerts.start_alerts(stream, paths, DEFAULT_CONFIG, available_now=True)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return alerts.read_alerts(spark, paths)
+
+
 def _state_run(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]):
     stream = _topic(spark, tables_dir)
     run = new_run_dir(spark, name)

@@ -183,6 +183,12 @@ def write_raw_days(rows: DataFrame, raw_path: str) -> None:
      .partitionBy("ingested_date").parquet(raw_path))
 
 
+def append_raw_rows(rows: DataFrame, raw_path: str) -> None:
+    """Add rows to their ``ingested_date`` partitions and leave the files there as they are."""
+    _remember_columns(rows, raw_path)
+    rows.hint("rebalance", "ingested_date").write.mode("append").partitionBy("ingested_date").parquet(raw_path)
+
+
 def init_raw_table(raw: DataFrame, raw_path: str) -> None:
     """Write a raw table partitioned by the UTC date of ``ingested_at``."""
     write_raw_days(raw.selectExpr(*RAW_COLUMNS, "to_date(ingested_at) AS ingested_date"),

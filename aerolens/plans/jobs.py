@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolens.config import DEFAULT_CONFIG
-from aerolens.operators import fleet, flights, marts, quality, reports
+from aerolens.operators import fleet, flights, forecast, marts, quality, reports
 from aerolens.operators.staging import stage_states as _stage
 from aerolens.plans import build, incremental, loads, recovery, replay
 from aerolens.schemas import LAKE_SCHEMA, RAW_PARTITIONED_SCHEMA, RAW_SCHEMA
@@ -29,6 +29,9 @@ from aerolens.streaming import alerts, drain, live, state, topic
 SPAN_END = "2025-04-28 00:00:00"
 # First hour mark of the live-map replay (one hour after the span starts).
 REPLAY_START = "2025-03-03 01:00:00"
+# The week that is forecast, and the start of the history before it.
+FORECAST_START = dt.datetime(2025, 4, 21)
+HISTORY_START = dt.datetime(2025, 3, 3)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +407,18 @@ def traffic_density_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.traffic_density_map(_staged(spark, tables_dir))
 
 
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week's hourly aircraft counts forecast from the weeks before, beside their plain mean and what came."""
+    raw, weeks = _raw(spark, tables_dir), (FORECAST_START - HISTORY_START).days // 7
+    path = f"{new_run_dir(spark, 'traffic_forecast')}/model"
+    known = raw.where(F.col("ingested_at") < marts.timestamp_literal(FORECAST_START))
+    history = forecast.hourly_counts(_stage(known, DEFAULT_CONFIG), HISTORY_START, weeks).persist()
+    forecast.train_forecast(history, weeks, path)
+    came = forecast.hourly_counts(_stage(raw, DEFAULT_CONFIG), FORECAST_START, 1)
+    return came.join(forecast.forecast_week(history, weeks, path), "slot").selectExpr(
+        "traffic_hour", "aircraft AS actual_aircraft", "baseline_aircraft", "predicted_aircraft")
+
+
 def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of airborne aircraft that came closer than the usual separation minima."""
     return flights.close_encounters(_staged(spark, tables_dir))

@@ -55,8 +55,10 @@ def classify_messages(df: DataFrame, value_col: str, fields: T.StructType = MESS
     # Every field is parsed as text, so no field value can make the record unreadable.
     ddl = ", ".join(f"`{n}`: STRING" for n in fields.fieldNames())
     # As the only element of an array, an object may have nothing before or after it.
-    parsed = df.selectExpr("*", f"CAST({value_col} AS STRING) AS __text") \
-        .selectExpr("*", f"from_json(concat('[', __text, ']'), 'array<struct<{ddl}>>', {_OPTIONS_SQL}) AS __docs") \
+    # Taken out of arrays of one, text and parse are computed once a message: a filter on some
+    # fields would otherwise be moved before the parse and repeat it for every field it reads.
+    parsed = df.selectExpr("*", f"explode(array(CAST({value_col} AS STRING))) AS __text") \
+        .selectExpr("*", f"explode(array(from_json(concat('[', __text, ']'), 'array<struct<{ddl}>>', {_OPTIONS_SQL}))) AS __docs") \
         .selectExpr("* EXCEPT (__docs)", "CASE WHEN size(__docs) = 1 THEN __docs[0] END AS __doc")
     return parsed.selectExpr("*", f"{_REASON_SQL} AS __reason")
 

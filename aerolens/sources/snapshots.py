@@ -31,7 +31,8 @@ _API_TIME = "try_variant_get(__doc, '$.time', 'bigint') AS api_time"
 def _parsed(df: DataFrame) -> DataFrame:
     # As the only element of an array, a document may have nothing before or after it.
     only = "try_variant_get(try_parse_json(concat('[', payload, ']')), '$', 'array<variant>')"
-    return df.selectExpr("*", f"{only} AS __docs") \
+    # Taken out of an array of one, it is parsed once, whatever later filters read.
+    return df.selectExpr("*", f"explode(array({only})) AS __docs") \
         .selectExpr("* EXCEPT (__docs)", "CASE WHEN size(__docs) = 1 THEN __docs[0] END AS __doc")
 
 
@@ -64,11 +65,11 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     the server time of the response.
     """
     exploded = _parsed(snapshots).selectExpr(
-        "snapshot_id", "poll_timestamp", _API_TIME,
-        f"posexplode({_STATES}) AS (vector_index, __vec)")
+        "snapshot_id", "poll_timestamp", _API_TIME, f"explode(array({_STATES})) AS __states").selectExpr(
+        "snapshot_id", "poll_timestamp", "api_time", "posexplode(__states) AS (vector_index, __vec)")
     arrays = exploded.selectExpr(
         "snapshot_id", "poll_timestamp", "api_time", "vector_index",
-        "try_variant_get(__vec, '$', 'array<variant>') AS __arr") \
+        "explode(array(try_variant_get(__vec, '$', 'array<variant>'))) AS __arr") \
         .where(f"size(__arr) >= {len(VECTOR_COLUMNS)}")
     return arrays.selectExpr("snapshot_id", "CAST(vector_index AS BIGINT) AS vector_index",
                              *_vector_fields_sql("__arr"), "poll_timestamp", "api_time")

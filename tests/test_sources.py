@@ -119,6 +119,11 @@ state_values = st.fixed_dictionaries({
 })
 
 
+def test_filters_on_decoded_fields_do_not_parse_again(spark):
+    rows = messages.decode_messages(topic(spark, [b"{}"])).where("icao24 != '' AND poll_timestamp > 0 AND latitude < 50")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(state_values, min_size=1, max_size=20))
 def test_encode_then_decode_is_lossless(spark, values):
